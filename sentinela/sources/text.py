@@ -20,14 +20,9 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def write_single_text_file(lines: DataFrame, order_by: str, path: str, mode: str = "errorifexists") -> None:
     """Write ``value`` lines ordered by ``order_by`` as one text part file.
 
-    The global sort runs in parallel (range partitioning); only the final
-    write funnels into a single task, which is what a single output file
-    means.  Use this for word lists and lexicon files, not for large tables.
+    The sort is range-partitioned and runs in parallel; coalescing the sorted
+    ranges keeps their order, and only the final write funnels into a single
+    task, which is what a single output file means.  Meant for word lists
+    and lexicon files, not for large tables.
     """
-    (
-        lines.repartitionByRange(1, order_by)
-        .sortWithinPartitions(order_by)
-        .select("value")
-        .write.mode(mode)
-        .text(path)
-    )
+    lines.orderBy(order_by).coalesce(1).select("value").write.mode(mode).text(path)
