@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.text import letter_tokens, whitespace_tokens, without_words
 from sentinela.operators.lookup import collect_word_list, keyed_join
+from sentinela.session import fresh_folder
 from sentinela.sources.tables import read_table
 
 AFFECT_SCORES = ["valence_mean", "valence_sd", "arousal_mean", "arousal_sd"]
@@ -150,13 +151,14 @@ def text_annotation(spark: SparkSession, root: str) -> DataFrame:
     return annotate_text(read_table(spark, root, "clippings"), "text", polarity, affect, stops)
 
 
-def clippings_annotation(spark: SparkSession, root: str, output: str) -> DataFrame:
-    """Run the batch annotation job, store it at ``output`` and return the
-    stored table."""
+def clippings_annotation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Run the batch annotation job, store it at ``output`` (a new folder by
+    default) and return the stored table."""
+    path = output or fresh_folder(spark, "clippings_annotation")
     polarity, affect, stops = load_inputs(spark, root)
     annotated = annotate_clippings(read_table(spark, root, "clippings"), polarity, affect, stops)
-    write_annotation(annotated, output)
-    return spark.read.parquet(output)
+    write_annotation(annotated, path)
+    return spark.read.parquet(path)
 
 
 def affect_token_matches_job(spark: SparkSession, root: str) -> DataFrame:
@@ -170,6 +172,21 @@ def polarity_token_annotation_job(spark: SparkSession, root: str) -> DataFrame:
 # Reference results in DuckDB SQL over the stored tables, used by the tests.
 LETTER_TOKENS_MIN3_SQL = "regexp_extract_all(text, '[a-zA-Z'']{3,}', 0)"
 
+CLIPPINGS_ANNOTATION_SQL = """
+WITH stops AS (SELECT DISTINCT lower(value) AS w FROM stop_words),
+toks AS (
+  SELECT row_number() OVER () AS r, c.date, c.cat, c.sub_cat, c.text,
+         regexp_extract_all(c.text, '[a-zA-Z'']+', 0) AS words
+  FROM clippings c
+),
+kept AS (SELECT r, date, cat, sub_cat, text, unnest(words) AS word FROM toks)
+SELECT k.r AS doc_id, k.date, k.cat, k.sub_cat, k.text, k.word, p.negative, p.positive,
+       a.valence_mean, a.valence_sd, a.arousal_mean, a.arousal_sd
+FROM (SELECT * FROM kept WHERE lower(word) NOT IN (SELECT w FROM stops)) k
+LEFT JOIN polarity_lexicon p ON p.word = k.word
+LEFT JOIN affect_lexicon a ON a.word = k.word
+"""
+
 TEXT_ANNOTATION_SQL = """
 WITH stops AS (SELECT DISTINCT lower(value) AS w FROM stop_words),
 toks AS (

@@ -71,3 +71,22 @@ def test_output_column_collision_is_an_error(spark):
     empty_a = spark.createDataFrame([], "word string, valence_mean float, valence_sd float, arousal_mean float, arousal_sd float")
     with pytest.raises(ValueError):
         annotation.annotate_text(df, "text", empty_p, empty_a, [])
+
+
+def test_clippings_annotation_is_stored_once(spark, odd_root, scratch_dir):
+    out = scratch_dir + "/annotated"
+    got = annotation.clippings_annotation(spark, odd_root, output=out)
+    assert got.columns == [
+        "doc_id", "date", "cat", "sub_cat", "text", "word", "negative", "positive",
+        "valence_mean", "valence_sd", "arousal_mean", "arousal_sd",
+    ]
+    # New ids are per input row, so compare everything but the id, and the
+    # grouping of rows by id separately.
+    from tests.oracle import duck_rows
+
+    want = duck_rows(annotation.CLIPPINGS_ANNOTATION_SQL, odd_root)
+    rows = got.collect()
+    assert sorted(map(repr, (tuple(r)[1:] for r in rows))) == sorted(map(repr, (tuple(r)[1:] for r in want)))
+    assert len({r.doc_id for r in rows}) == len({r[0] for r in want})
+    with pytest.raises(Exception):
+        annotation.clippings_annotation(spark, odd_root, output=out)
