@@ -58,29 +58,30 @@ def matches_grammar(value: Column | str) -> Column:
 
 
 def parsed_line(value: Column | str) -> Column:
-    """Struct of the nine typed fields plus ``valid``.
+    """Struct of ``valid`` plus the nine typed fields.
 
     Two regex passes per line: one ``rlike`` and one rewrite of the matched
     prefix into space-separated groups, instead of one extraction per field.
-    Fields of invalid lines are NULL.
+    The fields are only meaningful where ``valid`` is true; readers filter on
+    it first.
     """
     v = _col(value)
     ok = matches_grammar(v)
     parts = F.split(F.regexp_replace(v, "(?s)" + LOG_PATTERN + ".*", _REWRITE), " ", 9)
-    # try_cast gives NULL past 9223372036854775807; leading zeros are fine.
-    size_long = F.when(ok, parts[7].try_cast("bigint"))
-    valid = ok & size_long.isNotNull()
+    # get() is NULL past the end of the split of an invalid line; try_cast
+    # gives NULL past 9223372036854775807, and leading zeros are fine.
+    size = F.get(parts, 7).try_cast("bigint")
     return F.struct(
-        valid.alias("valid"),
-        F.when(valid, parts[0]).alias("ip_address"),
-        F.when(valid, parts[1]).alias("client_identd"),
-        F.when(valid, parts[2]).alias("user_id"),
-        F.when(valid, parts[8]).alias("date_time"),
-        F.when(valid, parts[3]).alias("method"),
-        F.when(valid, parts[4]).alias("endpoint"),
-        F.when(valid, parts[5]).alias("protocol"),
-        F.when(valid, parts[6].cast("int")).alias("response_code"),
-        F.when(valid, size_long).alias("content_size"),
+        (ok & size.isNotNull()).alias("valid"),
+        F.get(parts, 0).alias("ip_address"),
+        F.get(parts, 1).alias("client_identd"),
+        F.get(parts, 2).alias("user_id"),
+        F.get(parts, 8).alias("date_time"),
+        F.get(parts, 3).alias("method"),
+        F.get(parts, 4).alias("endpoint"),
+        F.get(parts, 5).alias("protocol"),
+        F.get(parts, 6).try_cast("int").alias("response_code"),
+        size.alias("content_size"),
     )
 
 

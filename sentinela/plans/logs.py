@@ -22,8 +22,15 @@ from sentinela.sources.tables import read_table
 
 
 def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``_rec``: the parsed line (``valid`` plus the nine fields)."""
-    return lines.withColumn("_rec", parsed_line(F.col(value_col)))
+    """Adds ``_rec``: the parsed line (``valid`` plus the nine fields).
+
+    The struct is produced by a one-element ``explode``: a filter on a
+    generated column cannot be pushed below the generator, so each line is
+    parsed exactly once, after any redistribution of the scan, instead of
+    the optimizer inlining the regexes into an early filter and evaluating
+    them again in the projection.
+    """
+    return lines.select("*", F.explode(F.array(parsed_line(F.col(value_col)))).alias("_rec"))
 
 
 def parse_access_log(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:

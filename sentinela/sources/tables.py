@@ -15,9 +15,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` below ``root``."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of table ``name`` below ``root``.
+
+    Parquet splits by row group, so a small table stored as one row group is
+    read by a single task, and every per-row step before the first shuffle
+    (log parsing, tokenizing long texts) would run on one core.  With
+    ``spread`` such a scan is redistributed round-robin over the cluster's
+    default parallelism.  A large table already has more splits than that
+    and is left as it is, so this never adds a shuffle at scale.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def stream_table(
