@@ -20,6 +20,11 @@ from sentinela.sources.tables import read_table
 
 
 def _keyed(df: DataFrame) -> DataFrame:
+    """The rows with a ``_row`` key; a key already present (taken at the
+    scan, see ``read_table``) is kept, since only a key assigned before any
+    shuffle is the same in every branch of a plan."""
+    if "_row" in df.columns:
+        return df
     return df.withColumn("_row", F.monotonically_increasing_id())
 
 
@@ -65,7 +70,7 @@ def polarity_tf_features(clippings: DataFrame, polarity: DataFrame, num_buckets:
     size is bounded by the clipping's length) and joined to the matched
     token rows of that clipping.
     """
-    keyed = _keyed(clippings.select("date", "doc_id", "cat", "sub_cat", "text"))
+    keyed = _keyed(clippings).select("_row", "date", "doc_id", "cat", "sub_cat", "text")
     counts = hashed_term_counts(keyed, whitespace_tokens("text"), ["_row"], num_buckets, "java")
     vectors = counts.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("bucket", "tf"))).alias("_v")).select(
         "_row",
@@ -133,7 +138,8 @@ def sentence_tfidf_20(spark: SparkSession, root: str) -> DataFrame:
 
 
 def polarity_tf_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return polarity_tf_features(read_table(spark, root, "clippings"), read_table(spark, root, "polarity_lexicon"))
+    clippings = read_table(spark, root, "clippings", row_id="_row")
+    return polarity_tf_features(clippings, read_table(spark, root, "polarity_lexicon"))
 
 
 def clipping_keywords_job(spark: SparkSession, root: str) -> DataFrame:

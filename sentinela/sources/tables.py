@@ -8,6 +8,7 @@ filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -15,7 +16,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(
+    spark: SparkSession, root: str, name: str, spread: bool = True, row_id: str | None = None
+) -> DataFrame:
     """Batch read of table ``name`` below ``root``.
 
     Parquet splits by row group, so a small table stored as one row group is
@@ -24,8 +27,15 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     ``spread`` such a scan is redistributed round-robin over the cluster's
     default parallelism.  A large table already has more splits than that
     and is left as it is, so this never adds a shuffle at scale.
+
+    ``row_id`` adds a unique per-row key taken at the scan, before any
+    shuffle: it then depends only on the file splits, so every branch of a
+    plan that reads the table sees the same key for the same row (an id
+    assigned after a shuffle would depend on the order blocks are fetched).
     """
     df = spark.read.parquet(table_path(root, name))
+    if row_id:
+        df = df.withColumn(row_id, F.monotonically_increasing_id())
     if spread:
         target = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < target:
