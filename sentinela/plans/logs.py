@@ -44,6 +44,26 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return with_parsed(lines).where(~F.col("_rec.valid")).drop("_rec")
 
 
+def validate_access_logs(lines: DataFrame, mode: str = "fail") -> DataFrame:
+    """The grammar as a gate on raw lines.
+
+    ``fail``: all rows, but the job fails on the first malformed line,
+    quoting it; ``drop``: only the valid rows; ``rejects``: only the
+    malformed rows.  The last two partition the input.
+    """
+    parsed = with_parsed(lines)
+    valid = F.col("_rec.valid")
+    if mode == "fail":
+        out = fail_unless(parsed, valid, F.concat(F.lit("Cannot parse log line: "), F.col("value")))
+    elif mode == "drop":
+        out = parsed.where(valid)
+    elif mode == "rejects":
+        out = parsed.where(~valid)
+    else:
+        raise ValueError("mode must be 'fail', 'drop' or 'rejects'")
+    return out.drop("_rec")
+
+
 def size_stats(valid: DataFrame) -> list:
     """Integer average (sum div count), minimum and maximum of ``content_size``.
 

@@ -43,6 +43,15 @@ def read_table(
     return df
 
 
+def parquet_scan(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
+    """Read a stored Parquet table; with ``view``, also name it for SQL users
+    (a temporary view of this session)."""
+    df = spark.read.parquet(path)
+    if view:
+        df.createOrReplaceTempView(view)
+    return df
+
+
 def stream_table(
     spark: SparkSession,
     root: str,
@@ -76,3 +85,14 @@ def stream_folder(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def stream_json_packets(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of packets landed as JSON-lines files in ``folder``
+    (one object per packet, e.g. ``{"attributes": {...}}``), with a declared
+    schema.  The landing folder is a replayable source, so a restarted query
+    resumes from its checkpoint."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.json(folder)

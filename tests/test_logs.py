@@ -106,3 +106,12 @@ def test_ingest_is_idempotent(spark, odd_root, scratch_dir):
         "SELECT count(*) FROM (SELECT DISTINCT file, line_no FROM (" + logs.ACCESS_LOG_PARSE_SQL + "))", odd_root
     )[0][0]
     assert n1 == expected
+
+
+def test_validate_modes_partition_the_input(spark):
+    lines = _edge(spark)
+    kept = {r.line_no for r in logs.validate_access_logs(lines, "drop").collect()}
+    rejected = {r.line_no for r in logs.validate_access_logs(lines, "rejects").collect()}
+    assert kept == {1, 2, 3, 4, 12} and kept | rejected == set(range(1, len(EDGE_LINES) + 1)) and not kept & rejected
+    with pytest.raises(Exception, match="Cannot parse log line"):
+        logs.validate_access_logs(lines, "fail").collect()
