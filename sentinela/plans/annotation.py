@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.functions.text import letter_tokens, whitespace_tokens, without_words
+from sentinela.operators.explode import explode_tokens
 from sentinela.operators.lookup import collect_word_list, keyed_join
 from sentinela.session import fresh_folder
 from sentinela.sources.tables import read_table
@@ -92,7 +93,7 @@ def annotate_text(
     if clash:
         raise ValueError(f"input columns collide with annotation columns: {clash}")
     kept = without_words(letter_tokens(_q(text_col), min_length), stop_words)
-    exploded = df.select(*[_q(c) for c in df.columns], F.posexplode(kept).alias("_pos", "word"))
+    exploded = explode_tokens(df, kept, df.columns)
     joined = attach_lexicons(exploded, polarity, affect, affect_scores, salt_by=[F.col("_pos"), F.col("word")])
     return joined.select(*[_q(c) for c in df.columns], *outputs)
 
@@ -124,7 +125,7 @@ def write_annotation(annotated: DataFrame, path: str) -> None:
 def whitespace_token_rows(clippings: DataFrame, keep_text: bool = True) -> DataFrame:
     """One row per lower-cased whitespace token (``word``) of each clipping."""
     cols = ["date", "doc_id", "cat", "sub_cat"] + (["text"] if keep_text else [])
-    return clippings.select(*cols, F.posexplode(whitespace_tokens("text")).alias("_pos", "word"))
+    return explode_tokens(clippings, whitespace_tokens("text"), cols)
 
 
 def affect_token_matches(clippings: DataFrame, affect: DataFrame) -> DataFrame:

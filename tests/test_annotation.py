@@ -90,3 +90,17 @@ def test_clippings_annotation_is_stored_once(spark, odd_root, scratch_dir):
     assert len({r.doc_id for r in rows}) == len({r[0] for r in want})
     with pytest.raises(Exception):
         annotation.clippings_annotation(spark, odd_root, output=out)
+
+
+def test_chunked_explode_equals_plain_posexplode(spark):
+    from pyspark.sql import functions as F
+
+    from sentinela.operators.explode import explode_tokens
+
+    # Made-up rows: one long text, one empty, one NULL, repeated rows.
+    rows = [(1, " ".join(f"w{i}" for i in range(45))), (2, ""), (3, None), (4, "a b c"), (4, "a b c")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    tokens = F.split("text", " ")
+    plain = df.select("id", F.posexplode(F.coalesce(tokens, F.array().cast("array<string>"))).alias("_pos", "word"))
+    chunked = explode_tokens(df, F.coalesce(tokens, F.array().cast("array<string>")), ["id"], chunk_size=7)
+    assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, plain.collect()))
