@@ -22,7 +22,7 @@ from sentinela.functions.text import letter_tokens, whitespace_tokens, without_w
 from sentinela.operators.explode import explode_tokens
 from sentinela.operators.lookup import collect_word_list, keyed_join
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import read_table
+from sentinela.sources.tables import read_lookup, read_table
 
 AFFECT_SCORES = ["valence_mean", "valence_sd", "arousal_mean", "arousal_sd"]
 POLARITY_SCORES = ["negative", "positive"]
@@ -41,9 +41,9 @@ def load_stop_words(stop_words: DataFrame, column: str = "value") -> list[str]:
 
 def load_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """Polarity lexicon, affect lexicon and stop list, read from stored tables."""
-    polarity = read_table(spark, root, "polarity_lexicon")
-    affect = read_table(spark, root, "affect_lexicon")
-    stops = load_stop_words(read_table(spark, root, "stop_words"))
+    polarity = read_lookup(spark, root, "polarity_lexicon")
+    affect = read_lookup(spark, root, "affect_lexicon")
+    stops = load_stop_words(read_lookup(spark, root, "stop_words"))
     return polarity, affect, stops
 
 
@@ -163,11 +163,11 @@ def clippings_annotation(spark: SparkSession, root: str, output: str | None = No
 
 
 def affect_token_matches_job(spark: SparkSession, root: str) -> DataFrame:
-    return affect_token_matches(read_table(spark, root, "clippings"), read_table(spark, root, "affect_lexicon"))
+    return affect_token_matches(read_table(spark, root, "clippings"), read_lookup(spark, root, "affect_lexicon"))
 
 
 def polarity_token_annotation_job(spark: SparkSession, root: str) -> DataFrame:
-    return polarity_token_annotation(read_table(spark, root, "clippings"), read_table(spark, root, "polarity_lexicon"))
+    return polarity_token_annotation(read_table(spark, root, "clippings"), read_lookup(spark, root, "polarity_lexicon"))
 
 
 # Reference results in DuckDB SQL over the stored tables, used by the tests.

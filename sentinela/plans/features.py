@@ -16,7 +16,7 @@ from sentinela.operators.features import DEFAULT_BUCKETS, apply_idf, fit_idf, ha
 from sentinela.operators.lookup import keyed_join
 from sentinela.plans.annotation import load_stop_words
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import read_table
+from sentinela.sources.tables import read_lookup, read_table
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -96,7 +96,9 @@ def clipping_keywords(clippings: DataFrame, stops: list[str], k: int = 5) -> Dat
         .groupBy("_row", "doc_id", "word")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
-    df = tf.groupBy(F.col("word").alias("_dw")).agg(F.count(F.lit(1)).alias("doc_freq"))
+    # Counting tf (never NULL) keeps this branch's aggregate identical to the
+    # scored one, so both reuse one shuffle of the term counts.
+    df = tf.groupBy(F.col("word").alias("_dw")).agg(F.count("tf").alias("doc_freq"))
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     scored = keyed_join(tf, df, "word", "_dw", "inner").withColumn(
         "score", F.col("tf") * F.log((n_docs + 1).cast("double") / (F.col("doc_freq") + 1))
@@ -139,11 +141,11 @@ def sentence_tfidf_20(spark: SparkSession, root: str) -> DataFrame:
 
 def polarity_tf_features_job(spark: SparkSession, root: str) -> DataFrame:
     clippings = read_table(spark, root, "clippings", row_id="_row")
-    return polarity_tf_features(clippings, read_table(spark, root, "polarity_lexicon"))
+    return polarity_tf_features(clippings, read_lookup(spark, root, "polarity_lexicon"))
 
 
 def clipping_keywords_job(spark: SparkSession, root: str) -> DataFrame:
-    stops = load_stop_words(read_table(spark, root, "stop_words"))
+    stops = load_stop_words(read_lookup(spark, root, "stop_words"))
     return clipping_keywords(read_table(spark, root, "clippings"), stops)
 
 

@@ -23,7 +23,7 @@ from sentinela.operators.lookup import keyed_join
 from sentinela.plans.annotation import load_stop_words
 from sentinela.plans.reports import service_tokens
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import read_table
+from sentinela.sources.tables import read_lookup, read_table
 
 
 class FoldedLowerText(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -77,7 +77,7 @@ def token_cleaning_model(spark: SparkSession, root: str, model_path: str | None
     apply the reloaded unit to every sentence row."""
     path = model_path or fresh_folder(spark, "token_cleaning_model")
     sentences = read_table(spark, root, "labelled_sentences")
-    stops = load_stop_words(read_table(spark, root, "stop_words"))
+    stops = load_stop_words(read_lookup(spark, root, "stop_words"))
     token_cleaning_pipeline("sentence", stops).fit(sentences).write().save(path)
     return PipelineModel.load(path).transform(sentences).select("sentence_id", "filtered")
 
@@ -232,5 +232,5 @@ def expand_polarity_lexicon(clippings: DataFrame, polarity: DataFrame, stops: li
 
 
 def polarity_lexicon_expansion(spark: SparkSession, root: str) -> DataFrame:
-    stops = load_stop_words(read_table(spark, root, "stop_words"))
-    return expand_polarity_lexicon(read_table(spark, root, "clippings"), read_table(spark, root, "polarity_lexicon"), stops)
+    stops = load_stop_words(read_lookup(spark, root, "stop_words"))
+    return expand_polarity_lexicon(read_table(spark, root, "clippings"), read_lookup(spark, root, "polarity_lexicon"), stops)

@@ -23,7 +23,7 @@ from sentinela.functions.text import clean_label, fold_accents, letter_tokens, w
 from sentinela.operators.lookup import keyed_join
 from sentinela.operators.ranking import top_k, top_k_per_group
 from sentinela.plans.annotation import load_stop_words
-from sentinela.sources.tables import read_table
+from sentinela.sources.tables import read_lookup, read_table
 
 
 def _d(c: str) -> Column:
@@ -367,9 +367,9 @@ def lexicon_label_agreement(sentences: DataFrame, polarity: DataFrame, stops: Se
 
 
 def _inputs(spark: SparkSession, root: str):
-    polarity = read_table(spark, root, "polarity_lexicon")
-    affect = read_table(spark, root, "affect_lexicon")
-    stops = load_stop_words(read_table(spark, root, "stop_words"))
+    polarity = read_lookup(spark, root, "polarity_lexicon")
+    affect = read_lookup(spark, root, "affect_lexicon")
+    stops = load_stop_words(read_lookup(spark, root, "stop_words"))
     return read_table(spark, root, "clippings"), polarity, affect, stops
 
 
@@ -408,7 +408,7 @@ def least_frequent_valence_words_job(spark: SparkSession, root: str) -> DataFram
 
 
 def matched_word_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return matched_word_counts(read_table(spark, root, "clippings"), read_table(spark, root, "polarity_lexicon"))
+    return matched_word_counts(read_table(spark, root, "clippings"), read_lookup(spark, root, "polarity_lexicon"))
 
 
 def top_matched_words_job(spark: SparkSession, root: str) -> DataFrame:
@@ -443,13 +443,13 @@ def frequent_words_approx_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lexicon_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
-    return lexicon_key_conflicts(read_table(spark, root, "polarity_lexicon"), read_table(spark, root, "affect_lexicon"))
+    return lexicon_key_conflicts(read_lookup(spark, root, "polarity_lexicon"), read_lookup(spark, root, "affect_lexicon"))
 
 
 def lexicon_label_agreement_job(spark: SparkSession, root: str) -> DataFrame:
-    stops = load_stop_words(read_table(spark, root, "stop_words"))
+    stops = load_stop_words(read_lookup(spark, root, "stop_words"))
     return lexicon_label_agreement(
-        read_table(spark, root, "labelled_sentences"), read_table(spark, root, "polarity_lexicon"), stops
+        read_table(spark, root, "labelled_sentences"), read_lookup(spark, root, "polarity_lexicon"), stops
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentinela.functions.text import fold_accents, letter_tokens, whitespace_tokens, without_words
 from sentinela.operators.row_ids import assign_row_ids
 from sentinela.plans.annotation import load_stop_words
-from sentinela.sources.tables import read_table
+from sentinela.sources.tables import read_lookup, read_table
 
 
 def token_rows(df: DataFrame, tokens, key: str = "doc_id") -> DataFrame:
@@ -40,7 +40,7 @@ def tokenize_letters_min3(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
-    stops = load_stop_words(read_table(spark, root, "stop_words"))
+    stops = load_stop_words(read_lookup(spark, root, "stop_words"))
     kept = without_words(letter_tokens("text", 1), stops)
     return token_rows(read_table(spark, root, "clippings"), kept)
 

@@ -43,6 +43,15 @@ def read_table(
     return df
 
 
+def read_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Batch read of a lookup table (a lexicon or word list), as split.
+
+    Lookup tables are joined by broadcast or collected after a bounded check,
+    so spreading their scan would only add a shuffle.
+    """
+    return read_table(spark, root, name, spread=False)
+
+
 def parquet_scan(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
     """Read a stored Parquet table; with ``view``, also name it for SQL users
     (a temporary view of this session)."""
