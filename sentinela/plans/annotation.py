@@ -170,7 +170,7 @@ def polarity_token_annotation_job(spark: SparkSession, root: str) -> DataFrame:
     return polarity_token_annotation(read_table(spark, root, "clippings"), read_lookup(spark, root, "polarity_lexicon"))
 
 
-# Reference results in DuckDB SQL over the stored tables, used by the tests.
+# Expected results in DuckDB SQL over the stored tables, used by the tests.
 LETTER_TOKENS_MIN3_SQL = "regexp_extract_all(text, '[a-zA-Z'']{3,}', 0)"
 
 CLIPPINGS_ANNOTATION_SQL = """

@@ -150,7 +150,7 @@ def clipping_keywords_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference results in DuckDB SQL over the stored tables, used by the tests.
+# Expected results in DuckDB SQL over the stored tables, used by the tests.
 _WS_TOKENS = """CASE WHEN {t} IS NULL THEN []
      WHEN {t} = '' THEN ['']
      WHEN regexp_replace(lower({t}), '[ \\t\\n\\r\\f\\x0B]+$', '') = '' THEN []

@@ -138,7 +138,7 @@ def lexicon_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference results in DuckDB SQL over the stored tables, used by the tests.
+# Expected results in DuckDB SQL over the stored tables, used by the tests.
 
 _NORMALIZED_SQL = (
     "replace(lower(regexp_replace(strip_accents(value), '[^\\x00-\\x7F]', '', 'g')), ' ', '')"

@@ -292,7 +292,7 @@ def access_log_ingest(
 
 
 # ---------------------------------------------------------------------------
-# Reference results in DuckDB SQL over the stored tables, used by the tests.
+# Expected results in DuckDB SQL over the stored tables, used by the tests.
 
 _P = (
     "^([^ \\t\\n\\r\\f\\x0B]+) ([^ \\t\\n\\r\\f\\x0B]+) ([^ \\t\\n\\r\\f\\x0B]+) "

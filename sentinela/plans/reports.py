@@ -454,7 +454,7 @@ def lexicon_label_agreement_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference results in DuckDB SQL over the stored tables, used by the tests.
+# Expected results in DuckDB SQL over the stored tables, used by the tests.
 # They compute the row-level annotation pairs directly.
 
 _STOPS = "stops AS (SELECT DISTINCT lower(value) AS w FROM stop_words)"

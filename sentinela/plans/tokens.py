@@ -58,7 +58,7 @@ def assign_clipping_row_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference results in DuckDB SQL over the stored tables, used by the tests.
+# Expected results in DuckDB SQL over the stored tables, used by the tests.
 
 STRIP_ACCENTS_SQL = """
 SELECT doc_id, regexp_replace(strip_accents(text), '[^\\x00-\\x7F]', '', 'g') AS text_folded FROM clippings

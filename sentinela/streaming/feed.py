@@ -294,7 +294,7 @@ def batch_feed_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference results in DuckDB SQL over the stored tables, used by the tests.
+# Expected results in DuckDB SQL over the stored tables, used by the tests.
 
 _FOLD = "regexp_replace(strip_accents({}), '[^\\x00-\\x7F]', '', 'g')"
 

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run by DuckDB."""
+"""Comparison of Spark results with expected results computed by DuckDB SQL."""
 
 from __future__ import annotations
 

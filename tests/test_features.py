@@ -33,7 +33,7 @@ def test_murmur3_buckets_equal_ml_hashing(spark, small_root):
     assert all(got[w] == htf.indexOf(w) for w in words)
 
 
-def test_java_hash_equals_python_reference(spark):
+def test_java_hash_equals_utf16_computation(spark):
     # Made-up strings covering ASCII, accents, astral symbols and empty.
     words = ["", "a", "Ação", "a😀b", "日本", "x" * 50]
 
