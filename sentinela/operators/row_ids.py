@@ -28,8 +28,13 @@ def assign_row_ids(df: DataFrame, order: Sequence[Column], id_col: str = "row_id
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    # A unique tie-breaker lets the range partitioner split a large group of
+    # rows equal in every ordering column (otherwise one partition would hold
+    # it whole); such rows may take their consecutive ids in either order.
     sorted_rows = (
-        df.orderBy(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*order, F.col("_tie"))
+        .drop("_tie")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -36,10 +36,16 @@ def read_table(
     df = spark.read.parquet(table_path(root, name))
     if row_id:
         df = df.withColumn(row_id, F.monotonically_increasing_id())
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
+    return spread_if_narrow(df) if spread else df
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """``df`` redistributed round-robin over the default parallelism when it
+    has fewer partitions than that (a small file, a one-file micro-batch);
+    otherwise unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 

@@ -22,7 +22,7 @@ from sentinela.plans.annotation import annotate_text, load_inputs
 from sentinela.plans.reports import service_tokens
 from sentinela.schemas import FEED_ITEM_KEYS, FEED_PACKETS
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import read_table, stream_table
+from sentinela.sources.tables import read_table, spread_if_narrow, stream_table
 from sentinela.streaming.sinks import FEED_TRIGGER, RUN_ONCE, run, write_batch
 
 ITEM_FIELDS = [name for name, _ in FEED_ITEM_KEYS]
@@ -85,7 +85,8 @@ def start_feed_annotation(
     packets: DataFrame, tables_root: str, output_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(annotate_feed_batch(feed_items(batch), tables_root), output_root, batch_id)
+        items = feed_items(spread_if_narrow(batch))
+        write_batch(annotate_feed_batch(items, tables_root), output_root, batch_id)
 
     return (
         packets.writeStream.foreachBatch(process)

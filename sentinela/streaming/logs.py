@@ -10,7 +10,7 @@ from sentinela.functions.logs import event_time
 from sentinela.plans.logs import with_parsed
 from sentinela.schemas import ACCESS_LINES
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import stream_table
+from sentinela.sources.tables import spread_if_narrow, stream_table
 from sentinela.streaming.sinks import RUN_ONCE, run, write_batch
 
 LOG_TRIGGER = {"processingTime": "1 minute"}
@@ -63,6 +63,7 @@ def start_size_stats(lines: DataFrame, stats_root: str, quarantine: str, checkpo
     a restart replaces rather than recounts."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = spread_if_narrow(batch)
         batch.persist()
         try:
             rejected = with_parsed(batch).where(~F.col("_rec.valid")).select("file", "line_no", "value")
