@@ -303,8 +303,12 @@ def top_words_per_category(clippings: DataFrame, stops: Sequence[str], k: int =
     return ranked.select("category", "rank", "word", "n")
 
 
-def vocabulary_size_estimate(clippings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct lower-cased letter tokens."""
+def vocabulary_size_estimate(clippings: DataFrame, rsd: float = 0.0075) -> DataFrame:
+    """HyperLogLog++ estimate of distinct lower-cased letter tokens.
+
+    ``rsd`` 0.0075 gives 2^15 registers, a standard error near 0.6%, so a 2%
+    bound holds with a wide margin; every task sends one fixed-size sketch,
+    however large the vocabulary."""
     words = clippings.select(F.explode(F.transform(letter_tokens("text", 1), F.lower)).alias("w"))
     return words.agg(F.approx_count_distinct("w", rsd).cast("double").alias("distinct_words_estimate"))
 
