@@ -59,14 +59,19 @@ def keyed_join(
     takes a salt from a hash of ``salt_by`` (deterministic, so a recomputed
     task gets the same salt) and each right row is replicated once per salt,
     so a key holding a large share of the rows is spread over
-    ``salt_buckets`` tasks.  The right key column is dropped from the result.
+    ``salt_buckets`` tasks (``salt_by`` defaults to every left column).  The
+    right key column is dropped from the result.
     """
     if how not in ("left", "inner"):
         raise ValueError("keyed_join supports inner and left joins")
     if has_at_most(right, broadcast_max_rows):
         joined = left.join(F.broadcast(right), left[left_key] == right[right_key], how)
         return joined.drop(right[right_key])
-    salt_cols = list(salt_by) if salt_by else [F.col(left_key)]
+    # Without explicit salt columns the whole left row is hashed, so rows that
+    # share a hot key still differ in salt unless they are identical.
+    salt_cols = list(salt_by) if salt_by else [
+        F.col(f"`{c}`") for c, t in left.dtypes if not t.startswith("map")
+    ]
     salted_left = left.withColumn(
         "_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)).cast("int")
     )

@@ -10,6 +10,7 @@ the lines (a crawler) is pre-reduced in every task before the shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -190,30 +191,34 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, table: str, quarant
     lines are merged the same way into the quarantine table.
     """
     once = lines.dropDuplicates(["file", "line_no"])
-    parsed = with_parsed(once)
-    valid = parsed.where(F.col("_rec.valid")).select(
-        "file", "line_no", *[F.col("_rec." + f).alias(f) for f in LOG_FIELDS]
-    )
-    records = valid.withColumn("event_time", event_time("date_time")).withColumn(
-        "event_date", utc_date("event_time")
-    )
-    stored = _read_existing(spark, table, "file string, line_no bigint, event_date date").select(
-        "file", "line_no", "event_date"
-    )
-    fresh = records.join(
-        stored,
-        (records["file"] == stored["file"])
-        & (records["line_no"] == stored["line_no"])
-        & records["event_date"].eqNullSafe(stored["event_date"]),
-        "left_anti",
-    )
-    fresh.write.mode("append").partitionBy("event_date").parquet(table)
+    # The batch of lines being ingested is parsed once and feeds both writes.
+    parsed = with_parsed(once).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = parsed.where(F.col("_rec.valid")).select(
+            "file", "line_no", *[F.col("_rec." + f).alias(f) for f in LOG_FIELDS]
+        )
+        records = valid.withColumn("event_time", event_time("date_time")).withColumn(
+            "event_date", utc_date("event_time")
+        )
+        stored = _read_existing(spark, table, "file string, line_no bigint, event_date date").select(
+            "file", "line_no", "event_date"
+        )
+        fresh = records.join(
+            stored,
+            (records["file"] == stored["file"])
+            & (records["line_no"] == stored["line_no"])
+            & records["event_date"].eqNullSafe(stored["event_date"]),
+            "left_anti",
+        )
+        fresh.write.mode("append").partitionBy("event_date").parquet(table)
 
-    bad = parsed.where(~F.col("_rec.valid")).select("file", "line_no", "value")
-    stored_bad = _read_existing(spark, quarantine, "file string, line_no bigint, value string").select(
-        "file", "line_no"
-    )
-    bad.join(stored_bad, ["file", "line_no"], "left_anti").write.mode("append").parquet(quarantine)
+        bad = parsed.where(~F.col("_rec.valid")).select("file", "line_no", "value")
+        stored_bad = _read_existing(spark, quarantine, "file string, line_no bigint, value string").select(
+            "file", "line_no"
+        )
+        bad.join(stored_bad, ["file", "line_no"], "left_anti").write.mode("append").parquet(quarantine)
+    finally:
+        parsed.unpersist()
 
 
 # ---------------------------------------------------------------------------

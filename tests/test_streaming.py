@@ -136,3 +136,13 @@ def test_hourly_stream_counts_finalized_hours_exactly(spark, odd_root):
         )
     }
     assert {(r.window_start, r.requests, r.bytes) for r in got} <= exact
+
+
+def test_recent_window_keeps_last_four_minutes(spark):
+    import datetime
+
+    stamps = ["10:05:59", "10:06:00", "10:09:59", "10:10:00"]
+    rows = [(i, datetime.datetime.fromisoformat(f"2026-03-01T{s}"), {}) for i, s in enumerate(stamps)]
+    packets = spark.createDataFrame(rows, "packet_id long, received_at timestamp, attributes map<string,string>")
+    got = {(r.window_start.strftime("%H:%M"), r.items) for r in feed.recent_item_counts(packets).collect()}
+    assert got == {("10:00", 2)}

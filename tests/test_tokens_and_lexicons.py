@@ -101,3 +101,23 @@ def test_lexicon_csv_to_parquet(spark, odd_root, scratch_dir):
     with pytest.raises(Exception):
         lexicons.lexicon_csv_to_parquet(spark, odd_root, file="lexicons/polarity_update.csv", output=scratch_dir + "/u")
     assert not os.path.exists(scratch_dir + "/u") or not any(f.endswith(".parquet") for f in os.listdir(scratch_dir + "/u"))
+
+
+def test_whitespace_and_letter_token_examples(spark):
+    from sentinela.functions.text import letter_tokens, whitespace_tokens, without_words
+
+    texts = ["Bom  Dia, sol ", " a", "", "  ", None, "Ação d'agua bem-vindo R2D2 Sol", "x y\tz\u000bw"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(
+        whitespace_tokens("t").alias("ws"), letter_tokens("t", 1).alias("l1"), letter_tokens("t", 3).alias("l3")
+    ).collect()
+    assert rows[0].ws == ["bom", "", "dia,", "sol"]
+    assert rows[1].ws == ["", "a"] and rows[2].ws == [""] and rows[3].ws == [] and rows[4].ws == []
+    assert rows[5].l1 == ["A", "o", "d'agua", "bem", "vindo", "R", "D", "Sol"]
+    assert rows[5].l3 == ["d'agua", "bem", "vindo", "Sol"]
+    # A no-break space is not whitespace; tab and vertical tab are.
+    assert rows[6].ws == ["x y", "z", "w"]
+    kept = spark.createDataFrame([("Nao, sol, sol, NAO, Mar",)], "t string").select(
+        without_words(letter_tokens("t", 1), ["nao"]).alias("k")
+    )
+    assert kept.collect()[0].k == ["sol", "sol", "Mar"]
