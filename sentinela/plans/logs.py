@@ -362,3 +362,12 @@ ACCESS_LOG_DAILY_TRAFFIC_SQL = _over_parsed(
     "SELECT day, count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS bytes, "
     "count(DISTINCT ip_address) AS clients FROM valid WHERE day IS NOT NULL GROUP BY 1"
 )
+
+ACCESS_LOG_INGEST_SQL = _over_parsed(
+    """SELECT DISTINCT file, line_no, ip_address, client_identd, user_id, date_time, method, endpoint, protocol,
+       response_code, content_size,
+       timezone('UTC', try_strptime(regexp_replace(date_time, '[ \\t\\n\\r\\f\\x0B]', ' '), '%d/%b/%Y:%H:%M:%S %z'))
+         AS event_time,
+       day AS event_date
+FROM valid"""
+)

@@ -234,3 +234,15 @@ def expand_polarity_lexicon(clippings: DataFrame, polarity: DataFrame, stops: li
 def polarity_lexicon_expansion(spark: SparkSession, root: str) -> DataFrame:
     stops = load_stop_words(read_lookup(spark, root, "stop_words"))
     return expand_polarity_lexicon(read_table(spark, root, "clippings"), read_lookup(spark, root, "polarity_lexicon"), stops)
+
+
+# ---------------------------------------------------------------------------
+# Expected results in DuckDB SQL over the stored tables, used by the tests.
+
+TOKEN_CLEANING_MODEL_SQL = """
+WITH stops AS (SELECT list(DISTINCT lower(value)) AS s FROM stop_words)
+SELECT sentence_id,
+       list_filter(regexp_extract_all(coalesce(sentence, ''), '[a-zA-Z'']{3,}', 0),
+                   lambda x: NOT list_contains(stops.s, lower(x))) AS filtered
+FROM labelled_sentences, stops
+"""

@@ -102,10 +102,7 @@ def test_ingest_is_idempotent(spark, odd_root, scratch_dir):
     again = logs.access_log_ingest(spark, odd_root, table=table, quarantine=quarantine)
     assert again.count() == n1
     assert spark.read.parquet(quarantine).count() == spark.read.parquet(quarantine).select("file", "line_no").distinct().count()
-    expected = duck_rows(
-        "SELECT count(*) FROM (SELECT DISTINCT file, line_no FROM (" + logs.ACCESS_LOG_PARSE_SQL + "))", odd_root
-    )[0][0]
-    assert n1 == expected
+    assert_same_rows(again, logs.ACCESS_LOG_INGEST_SQL, odd_root)
 
 
 def test_validate_modes_partition_the_input(spark):

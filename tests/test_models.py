@@ -16,7 +16,9 @@ def test_token_cleaning_unit_round_trips(spark, odd_root, scratch_dir):
     before = sorted(map(tuple, fitted.transform(sentences).select("sentence_id", "filtered").collect()), key=repr)
     after = sorted(map(tuple, models.token_cleaning_model(spark, odd_root, model_path=scratch_dir + "/m").collect()), key=repr)
     assert before == after
-    assert len(after) == sentences.count()
+    from tests.oracle import assert_same_rows
+
+    assert_same_rows(models.token_cleaning_model(spark, odd_root, model_path=scratch_dir + "/m2"), models.TOKEN_CLEANING_MODEL_SQL, odd_root)
 
 
 def test_token_cleaning_examples(spark):
