@@ -85,6 +85,31 @@ def parsed_line(value: Column | str) -> Column:
     )
 
 
+# Prefixes of the grammar, each extending the previous one, with the reason
+# a line is rejected when it matches one prefix but not the next.
+_STEPS = [
+    ("leading_whitespace", f"^[^ \\t\\n\\r\\f\\x0B]"),
+    ("fields", f"^{_NB} {_NB} {_NB} "),
+    ("timestamp", f"^{_NB} {_NB} {_NB} \\[[A-Za-z0-9_:/]+{_WS}[+\\-][0-9]{{4}}\\] "),
+    ("request", f'^{_NB} {_NB} {_NB} \\[[A-Za-z0-9_:/]+{_WS}[+\\-][0-9]{{4}}\\] "{_NB} {_NB} {_NB}" '),
+    ("status", f'^{_NB} {_NB} {_NB} \\[[A-Za-z0-9_:/]+{_WS}[+\\-][0-9]{{4}}\\] "{_NB} {_NB} {_NB}" [0-9]{{3}} '),
+    ("size", LOG_PATTERN),
+]
+REJECT_REASONS = ["empty", *[name for name, _ in _STEPS], "size_overflow"]
+
+
+def reject_reason(value: Column | str) -> Column:
+    """Why a line breaks the grammar: the first rule it fails, in line order
+    (``empty``, ``leading_whitespace``, ``fields``, ``timestamp``,
+    ``request``, ``status``, ``size``, ``size_overflow``); NULL for a valid
+    line."""
+    v = _col(value)
+    reason = F.when(F.coalesce(v, F.lit("")) == "", F.lit("empty"))
+    for name, pattern in _STEPS:
+        reason = reason.when(~v.rlike(pattern), F.lit(name))
+    return reason.when(~parsed_line(v).getField("valid"), F.lit("size_overflow"))
+
+
 def event_time(date_time: Column | str) -> Column:
     """The log timestamp (``dd/MMM/yyyy:HH:mm:ss`` plus numeric offset) as a
     UTC instant; NULL when it is not a real date."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sentinela.functions.logs import LOG_FIELDS, event_time, parsed_line, utc_date
+from sentinela.functions.logs import LOG_FIELDS, event_time, parsed_line, reject_reason, utc_date
 from sentinela.operators.guards import fail_unless
 from sentinela.operators.ranking import top_k
 from sentinela.session import fresh_folder
@@ -173,6 +173,29 @@ def size_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def reject_reasons(lines: DataFrame) -> DataFrame:
+    """``reason, lines``: rejected rows counted by the first grammar rule they
+    break, to triage a quarantine.  Only rejected rows reach the reason
+    checks."""
+    rejected = with_parsed(lines).where(~F.col("_rec.valid")).select("value")
+    return rejected.groupBy(reject_reason(F.col("value")).alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def lateness_by_written_day(parsed: DataFrame, day_pattern: str = "access-([0-9]{8})") -> DataFrame:
+    """How late lines reach the files: per day written (taken from the file
+    name by ``day_pattern``, ``yyyyMMdd``), the valid lines with a real
+    timestamp, how many belong to an earlier UTC event day, and the largest
+    gap in days.  The answer bounds the watermark delay of a log stream."""
+    written = F.try_to_date(F.regexp_extract("file", day_pattern, 1), "yyyyMMdd")
+    dated = with_event_day(parsed).where(F.col("day").isNotNull()).withColumn("written_date", written)
+    late = F.datediff(F.col("written_date"), F.col("day"))
+    return dated.groupBy("written_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(late > 0).alias("late_lines"),
+        F.greatest(F.max(late), F.lit(0)).alias("max_days_late"),
+    )
+
+
 def _read_existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -283,6 +306,14 @@ def access_log_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return size_quantiles(_valid(spark, root))
 
 
+def access_log_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return reject_reasons(_lines(spark, root))
+
+
+def access_log_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return lateness_by_written_day(_valid(spark, root))
+
+
 def access_log_ingest(
     spark: SparkSession, root: str, table: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
@@ -371,3 +402,28 @@ ACCESS_LOG_INGEST_SQL = _over_parsed(
        day AS event_date
 FROM valid"""
 )
+
+_NB_SQL = "[^ \\t\\n\\r\\f\\x0B]+"
+_TS_SQL = "\\[[A-Za-z0-9_:/]+[ \\t\\n\\r\\f\\x0B][+\\-][0-9]{4}\\] "
+_REQ_SQL = f'"{_NB_SQL} {_NB_SQL} {_NB_SQL}" '
+
+ACCESS_LOG_REJECT_REASONS_SQL = _over_parsed(
+    f"""SELECT CASE
+  WHEN value = '' THEN 'empty'
+  WHEN NOT regexp_matches(value, '^[^ \\t\\n\\r\\f\\x0B]') THEN 'leading_whitespace'
+  WHEN NOT regexp_matches(value, '^{_NB_SQL} {_NB_SQL} {_NB_SQL} ') THEN 'fields'
+  WHEN NOT regexp_matches(value, '^{_NB_SQL} {_NB_SQL} {_NB_SQL} {_TS_SQL}') THEN 'timestamp'
+  WHEN NOT regexp_matches(value, '^{_NB_SQL} {_NB_SQL} {_NB_SQL} {_TS_SQL}{_REQ_SQL}') THEN 'request'
+  WHEN NOT regexp_matches(value, '^{_NB_SQL} {_NB_SQL} {_NB_SQL} {_TS_SQL}{_REQ_SQL}[0-9]{{3}} ') THEN 'status'
+  WHEN NOT regexp_matches(value, '{_P}') THEN 'size'
+  ELSE 'size_overflow' END AS reason, count(*) AS lines
+FROM lines WHERE NOT valid GROUP BY 1"""
+)
+
+ACCESS_LOG_LATENESS_SQL = _over_parsed(
+    """SELECT CAST(try_strptime(regexp_extract(file, 'access-([0-9]{8})', 1), '%Y%m%d') AS DATE) AS written_date,
+       count(*) AS lines,
+       count(*) FILTER (WHERE date_diff('day', day, CAST(try_strptime(regexp_extract(file, 'access-([0-9]{8})', 1), '%Y%m%d') AS DATE)) > 0) AS late_lines,
+       greatest(max(date_diff('day', day, CAST(try_strptime(regexp_extract(file, 'access-([0-9]{8})', 1), '%Y%m%d') AS DATE))), 0) AS max_days_late
+FROM valid WHERE day IS NOT NULL GROUP BY 1"""
+)

@@ -92,10 +92,12 @@ def access_log_stream_stats(
 # Hourly traffic, finalized by a watermark.
 
 
-def hourly_traffic(lines: DataFrame, lateness: str = "2 days") -> DataFrame:
+def hourly_traffic(lines: DataFrame, lateness: str = "4 days") -> DataFrame:
     """Requests and bytes per event-time hour of the valid lines.  An hour is
     final once the watermark (latest event time seen minus ``lateness``) has
-    passed its end; lines later than that are not counted."""
+    passed its end; lines later than that are not counted.  The default
+    covers lines written up to three calendar days after their event, the
+    most ``plans.logs.access_log_lateness`` finds in the stored logs."""
     parsed = with_parsed(lines).where(F.col("_rec.valid"))
     timed = parsed.select(
         event_time(F.col("_rec.date_time")).alias("event_time"), F.col("_rec.content_size").alias("content_size")
@@ -108,7 +110,7 @@ def hourly_traffic(lines: DataFrame, lateness: str = "2 days") -> DataFrame:
     )
 
 
-def start_hourly_traffic(lines: DataFrame, table: str, checkpoint: str, lateness: str = "2 days", trigger: dict | None = None) -> StreamingQuery:
+def start_hourly_traffic(lines: DataFrame, table: str, checkpoint: str, lateness: str = "4 days", trigger: dict | None = None) -> StreamingQuery:
     return (
         hourly_traffic(lines, lateness)
         .writeStream.format("parquet")

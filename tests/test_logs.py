@@ -112,3 +112,27 @@ def test_validate_modes_partition_the_input(spark):
     assert kept == {1, 2, 3, 4, 12} and kept | rejected == set(range(1, len(EDGE_LINES) + 1)) and not kept & rejected
     with pytest.raises(Exception, match="Cannot parse log line"):
         logs.validate_access_logs(lines, "fail").collect()
+
+
+def test_reject_reasons_of_edge_lines(spark):
+    got = {r.reason: r.lines for r in logs.reject_reasons(_edge(spark)).collect()}
+    assert got == {
+        "size": 1,  # size '-'
+        "request": 1,  # request of two parts
+        "timestamp": 1,  # no offset
+        "size_overflow": 2,  # 20 digits, and 2^63
+        "empty": 1,
+        "leading_whitespace": 1,
+        "fields": 1,  # doubled space
+    }
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (logs.access_log_reject_reasons, logs.ACCESS_LOG_REJECT_REASONS_SQL),
+        (logs.access_log_lateness, logs.ACCESS_LOG_LATENESS_SQL),
+    ],
+)
+def test_triage_jobs_match_sql(spark, odd_root, job, sql):
+    assert_same_rows(job(spark, odd_root), sql, odd_root)
