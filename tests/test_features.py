@@ -2,7 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentinela.functions.hashing import java_bucket, murmur3_bucket
-from sentinela.operators.features import apply_idf, fit_idf, hashed_term_counts
 from sentinela.plans import features
 from tests.oracle import assert_same_rows
 
