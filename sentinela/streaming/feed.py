@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sentinela.functions.text import fold_accents
+from sentinela.operators.lookup import keyed_join
 from sentinela.plans.annotation import annotate_text, load_inputs
 from sentinela.plans.reports import service_tokens
 from sentinela.schemas import FEED_ITEM_KEYS, FEED_PACKETS
@@ -156,11 +157,12 @@ def valence_word_counts_stream(packets: DataFrame, polarity: DataFrame, affect:
         .agg(F.count(F.lit(1)).alias("a_rows"))
     )
     weights = aff.join(pol, aff["_aw"] == pol["_pw"], "left").select(
-        F.col("_aw").alias("word"), (F.col("a_rows") * F.coalesce(F.col("p_rows"), F.lit(1))).alias("weight")
+        F.col("_aw").alias("_ww"), (F.col("a_rows") * F.coalesce(F.col("p_rows"), F.lit(1))).alias("weight")
     )
     description = fold_accents(F.col("attributes").getItem("descricao"))
-    tokens = packets.select(F.explode(service_tokens(description, stops)).alias("word"))
-    return tokens.join(F.broadcast(weights), "word").groupBy("word").agg(F.sum("weight").alias("n"))
+    tokens = packets.select("packet_id", F.posexplode(service_tokens(description, stops)).alias("_pos", "word"))
+    scored = keyed_join(tokens, weights, "word", "_ww", "inner", salt_by=[F.col("packet_id"), F.col("_pos")])
+    return scored.groupBy("word").agg(F.sum("weight").alias("n"))
 
 
 def feed_stream_word_counts(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
