@@ -24,7 +24,7 @@ from sentinela.plans.reports import service_tokens
 from sentinela.schemas import FEED_ITEM_KEYS, FEED_PACKETS
 from sentinela.session import fresh_folder
 from sentinela.sources.tables import read_table, spread_if_narrow, stream_table
-from sentinela.streaming.sinks import FEED_TRIGGER, RUN_ONCE, run, write_batch
+from sentinela.streaming.sinks import FEED_TRIGGER, RUN_ONCE, latest_per_key, run, write_batch
 
 ITEM_FIELDS = [name for name, _ in FEED_ITEM_KEYS]
 FOLDED_FIELDS = ("title", "description")
@@ -118,17 +118,20 @@ def recent_item_counts(packets: DataFrame, length: str = "10 minutes", recent: s
     )
 
 
-def start_complete_table(result: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in complete mode and replace the table
-    with the full result after every micro-batch.  The aggregation state
-    lives in the checkpoint, so a restart continues the counts."""
+def start_change_log(result: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run a streaming aggregation in update mode: after every micro-batch the
+    groups whose values changed are written to that batch's own partition
+    of ``root``.  The aggregation state lives in the checkpoint, so a restart
+    continues the counts; the current result is the latest row per group
+    (``latest_per_key``), and storage grows with changes, not with the
+    number of triggers times the result size."""
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, root, batch_id)
 
     return (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(replace)
+        result.writeStream.outputMode("update")
+        .foreachBatch(record)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or FEED_TRIGGER))
         .start()
@@ -137,9 +140,9 @@ def start_complete_table(result: DataFrame, table: str, checkpoint: str, trigger
 
 def feed_window_recent_items(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
     work = fresh_folder(spark, "feed_recent_items")
-    out = table or work + "/counts"
-    run(start_complete_table(recent_item_counts(_source(spark, root, None)), out, checkpoint or work + "/checkpoint", RUN_ONCE))
-    return spark.read.parquet(out)
+    out = table or work + "/changes"
+    run(start_change_log(recent_item_counts(_source(spark, root, None)), out, checkpoint or work + "/checkpoint", RUN_ONCE))
+    return latest_per_key(spark.read.parquet(out), ["window_start"]).select("window_start", "window_end", "items")
 
 
 def valence_word_counts_stream(packets: DataFrame, polarity: DataFrame, affect: DataFrame, stops: list[str]) -> DataFrame:
@@ -167,11 +170,11 @@ def valence_word_counts_stream(packets: DataFrame, polarity: DataFrame, affect:
 
 def feed_stream_word_counts(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
     work = fresh_folder(spark, "feed_word_counts")
-    out = table or work + "/counts"
+    out = table or work + "/changes"
     polarity, affect, stops = load_inputs(spark, root)
     counts = valence_word_counts_stream(_source(spark, root, None), polarity, affect, stops)
-    run(start_complete_table(counts, out, checkpoint or work + "/checkpoint", RUN_ONCE))
-    return spark.read.parquet(out)
+    run(start_change_log(counts, out, checkpoint or work + "/checkpoint", RUN_ONCE))
+    return latest_per_key(spark.read.parquet(out), ["word"])
 
 
 # ---------------------------------------------------------------------------

@@ -29,6 +29,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     )
 
 
+def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The current value of every key from a log of per-batch changes: for
+    each key, the row of the highest ``batch_id``."""
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
+
+
 def run(query: StreamingQuery) -> None:
     """Block until a stream started with ``availableNow`` has drained its
     input, and surface its failure if it failed."""

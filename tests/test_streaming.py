@@ -80,7 +80,7 @@ def test_feed_jobs_survive_restart(spark, odd_root, scratch_dir):
     source = lambda: stream_folder(spark, landing, FEED_PACKETS, 1)
     starts = [
         lambda: feed.start_feed_ingest(source(), work + "/items", work + "/c1", RUN_ONCE),
-        lambda: feed.start_complete_table(feed.recent_item_counts(source()), work + "/recent", work + "/c2", RUN_ONCE),
+        lambda: feed.start_change_log(feed.recent_item_counts(source()), work + "/recent", work + "/c2", RUN_ONCE),
         lambda: feed.start_partials(source(), feed.outlet_hour_partials, work + "/hourly", work + "/c3", RUN_ONCE),
     ]
     _land(staged[:2], landing)
@@ -90,7 +90,10 @@ def test_feed_jobs_survive_restart(spark, odd_root, scratch_dir):
     for s in starts:
         run(s())
     assert_same_rows(spark.read.parquet(work + "/items"), feed.FEED_INGEST_SQL, odd_root)
-    assert_same_rows(spark.read.parquet(work + "/recent"), feed.FEED_WINDOW_RECENT_ITEMS_SQL, odd_root)
+    from sentinela.streaming.sinks import latest_per_key
+
+    recent = latest_per_key(spark.read.parquet(work + "/recent"), ["window_start"])
+    assert_same_rows(recent.select("window_start", "window_end", "items"), feed.FEED_WINDOW_RECENT_ITEMS_SQL, odd_root)
     assert_same_rows(
         feed.outlet_hourly_from_partials(spark.read.parquet(work + "/hourly")), feed.FEED_STREAM_OUTLET_HOURLY_SQL, odd_root
     )
