@@ -64,6 +64,8 @@ def keyed_join(
     """
     if how not in ("left", "inner"):
         raise ValueError("keyed_join supports inner and left joins")
+    if "_salt" in left.columns or "_salt" in right.columns:
+        raise ValueError("the column name _salt is reserved for the salted join")
     if has_at_most(right, broadcast_max_rows):
         joined = left.join(F.broadcast(right), left[left_key] == right[right_key], how)
         return joined.drop(right[right_key])

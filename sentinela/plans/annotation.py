@@ -89,7 +89,8 @@ def annotate_text(
     ``positive`` and the affect scores.  Rows without tokens vanish.
     """
     outputs = ["word", *POLARITY_SCORES, *affect_scores]
-    clash = [c for c in df.columns if c in outputs or c.startswith("_lex_") or c == "_pos"]
+    reserved = {"_pos", "_salt", "_tokens", "_chunk", "_no", "_p"}
+    clash = [c for c in df.columns if c in outputs or c.startswith("_lex_") or c in reserved]
     if clash:
         raise ValueError(f"input columns collide with annotation columns: {clash}")
     kept = without_words(letter_tokens(_q(text_col), min_length), stop_words)
