@@ -226,53 +226,61 @@ def feed_stream_outlet_hourly(spark: SparkSession, root: str, partials: str | No
 # Deduplication of redelivered packets.
 
 DEDUP_OUTPUT = "packet_id long, received_at timestamp, outlet string, title string"
-DEDUP_STATE = "first_seen timestamp"
+DEDUP_STATE = "ids array<bigint>, first_seen_ms array<bigint>"
 
 # Seen packet ids are kept for one hour of received_at past their first copy.
 _KEEP_MS = 60 * 60 * 1000
 
-
-def _keep_first_copy(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a packet at its first micro-batch (its earliest copy there); drop
-    later copies while the packet is remembered; forget it once the
-    watermark passes its expiry."""
-    if state.hasTimedOut:
+# Packet ids are grouped into this many hash buckets: one stateful call per
+# bucket and micro-batch handles all its packets with vectorized pandas.
+DEDUP_BUCKETS = 256
+
+
+def _first_copies(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One bucket of packet ids: emit each id not seen within its expiry, at
+    its earliest copy of this micro-batch; remember it until the watermark
+    passes one hour after that copy."""
+    watermark = state.getCurrentWatermarkMs()
+    seen: dict[int, int] = {}
+    if state.exists:
+        ids, first_ms = state.get
+        seen = {int(i): int(t) for i, t in zip(ids, first_ms) if t + _KEEP_MS > watermark}
+    if not state.hasTimedOut:
+        rows = pd.concat(list(batches), ignore_index=True)
+        if not rows.empty:
+            rows = rows.sort_values(["packet_id", "received_at"], kind="stable")
+            first = rows.drop_duplicates("packet_id", keep="first")
+            fresh = first[~first["packet_id"].isin(list(seen))]
+            if not fresh.empty:
+                stamps = fresh["received_at"].astype("datetime64[ms]").astype("int64")
+                seen.update(zip(fresh["packet_id"].astype("int64").tolist(), stamps.tolist()))
+                yield fresh[["packet_id", "received_at", "outlet", "title"]]
+    if not seen:
         state.remove()
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values("received_at", kind="stable").iloc[0]
-    first_seen = pd.Timestamp(first["received_at"])
-    state.update((first_seen.to_pydatetime(),))
-    expiry = int(first_seen.timestamp() * 1000) + _KEEP_MS
-    state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(
-        {
-            "packet_id": [int(key[0])],
-            "received_at": [first_seen],
-            "outlet": [first["outlet"]],
-            "title": [first["title"]],
-        }
-    )
+    state.update((list(seen), list(seen.values())))
+    state.setTimeoutTimestamp(max(min(seen.values()) + _KEEP_MS, watermark + 1))
 
 
-def distinct_packets(packets: DataFrame, lateness: str = "2 hours") -> DataFrame:
+def distinct_packets(packets: DataFrame, lateness: str = "2 hours", buckets: int = DEDUP_BUCKETS) -> DataFrame:
     """One row per packet id at its first arrival: earliest ``received_at``
     and the outlet and title attributes (exact keys, unfolded).
 
     Packets arrive roughly in ``received_at`` order and redeliveries follow
     within half an hour.  A packet id is remembered until the watermark (the
     latest ``received_at`` seen minus ``lateness``) passes one hour after its
-    first copy; rows older than the watermark are treated as late."""
+    first copy; rows older than the watermark are treated as late.  The
+    state of a bucket holds only the ids of its last hour or so of packets.
+    """
     rows = packets.select(
+        F.pmod(F.xxhash64("packet_id"), F.lit(buckets)).alias("_bucket"),
         "packet_id",
         "received_at",
         F.col("attributes").getItem("nomePeriodico").alias("outlet"),
         F.col("attributes").getItem("titulo").alias("title"),
     ).withWatermark("received_at", lateness)
-    return rows.groupBy("packet_id").applyInPandasWithState(
-        _keep_first_copy, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    return rows.groupBy("_bucket").applyInPandasWithState(
+        _first_copies, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
