@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sentinela.plans import logs
 from tests.oracle import assert_same_rows, duck_rows
@@ -135,3 +137,57 @@ def test_reject_reasons_of_edge_lines(spark):
 )
 def test_triage_jobs_match_sql(spark, odd_root, job, sql):
     assert_same_rows(job(spark, odd_root), sql, odd_root)
+
+
+# Generated lines: a well-formed line from random parts, then optionally
+# perturbed (made-up values, not real traffic).
+_FIELD = st.text(alphabet=st.sampled_from(list("abz09.-:/_\"[]")), min_size=1, max_size=6)
+_PERTURB = st.sampled_from(["none", "size_dash", "no_offset", "two_part", "double_space", "tab", "big", "tail", "cut"])
+
+
+@st.composite
+def _log_line(draw):
+    ip, ident, user = draw(_FIELD), draw(_FIELD), draw(_FIELD)
+    method, endpoint, proto = draw(_FIELD), draw(_FIELD), draw(_FIELD)
+    status = draw(st.integers(100, 999))
+    size = draw(st.integers(0, 10**12))
+    ts = "05/Mar/2024:10:00:00 " + draw(st.sampled_from(["+0000", "-0300", "+12"]))
+    line = f'{ip} {ident} {user} [{ts}] "{method} {endpoint} {proto}" {status} {size}'
+    kind = draw(_PERTURB)
+    if kind == "size_dash":
+        line = line.rsplit(" ", 1)[0] + " -"
+    elif kind == "no_offset":
+        line = line.replace(ts, "05/Mar/2024:10:00:00")
+    elif kind == "two_part":
+        line = line.replace(f" {proto}\"", "\"")
+    elif kind == "double_space":
+        line = line.replace(" ", "  ", 1)
+    elif kind == "tab":
+        line = "\t" + line
+    elif kind == "big":
+        line = line.rsplit(" ", 1)[0] + " 99999999999999999999"
+    elif kind == "tail":
+        line = line + draw(st.sampled_from(["kb", ' "-" "agent"', "\t\n"]))
+    elif kind == "cut":
+        line = line[: draw(st.integers(0, max(0, len(line) - 1)))]
+    return line
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(_log_line(), min_size=1, max_size=30))
+def test_parser_equals_python_regex(spark, lines):
+    import re
+
+    from sentinela.functions.logs import LOG_PATTERN
+
+    pattern = re.compile(LOG_PATTERN.replace("\\x0B", "\\x0b"))
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "file string, line_no bigint, value string")
+    got = {r.line_no: r for r in logs.parse_access_log(df).collect()}
+    for i, v in enumerate(lines):
+        m = pattern.match(v)
+        ok = m is not None and int(m.group(9)) <= 9223372036854775807
+        assert (i in got) == ok, v
+        if ok:
+            r = got[i]
+            assert (r.ip_address, r.client_identd, r.user_id, r.date_time, r.method, r.endpoint, r.protocol) == m.groups()[:7]
+            assert (r.response_code, r.content_size) == (int(m.group(8)), int(m.group(9)))
