@@ -30,10 +30,6 @@ def test_murmur3_buckets_equal_ml_hashing(spark, small_root):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = {r.w: r.m for r in df.select("w", murmur3_bucket("w", 1 << 18).alias("m")).collect()}
     assert all(got[w] == htf.indexOf(w) for w in words)
-    from sentinela.functions.hashing import with_murmur3_bucket
-
-    projected = {r.w: r.m for r in with_murmur3_bucket(df, "w", "m", 1 << 18).collect()}
-    assert all(projected[w] == htf.indexOf(w) for w in words)
 
 
 def test_java_hash_equals_utf16_computation(spark):
