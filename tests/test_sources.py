@@ -54,3 +54,17 @@ def test_json_packet_landing_folder(spark, scratch_dir):
     run(feed.start_feed_ingest(stream_json_packets(spark, landing, FEED_PACKETS), out, os.path.join(scratch_dir, "c"), RUN_ONCE))
     rows = sorted(spark.read.parquet(out).collect(), key=lambda r: r.packet_id)
     assert rows[0].title == "Acao" and rows[0].description is None and rows[1].description == "Pao"
+
+
+def test_spread_only_narrow_scans(spark, scratch_dir):
+    from sentinela.sources.tables import read_table
+
+    parallelism = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 10_000).repartition(parallelism * 2)
+    wide.write.parquet(os.path.join(scratch_dir, "wide.parquet"))
+    spark.range(0, 10).coalesce(1).write.parquet(os.path.join(scratch_dir, "narrow.parquet"))
+    wide_plan = read_table(spark, scratch_dir, "wide")._jdf.queryExecution().executedPlan().toString()
+    narrow = read_table(spark, scratch_dir, "narrow")
+    assert "Exchange" not in wide_plan
+    assert "RoundRobinPartitioning" in narrow._jdf.queryExecution().executedPlan().toString()
+    assert narrow.rdd.getNumPartitions() == parallelism
