@@ -121,3 +121,17 @@ def test_whitespace_and_letter_token_examples(spark):
         without_words(letter_tokens("t", 1), ["nao"]).alias("k")
     )
     assert kept.collect()[0].k == ["sol", "sol", "Mar"]
+
+
+def test_line_csv_parser_equals_file_csv_reader(spark, odd_root, scratch_dir):
+    from sentinela.schemas import POLARITY_LEXICON
+    from sentinela.sources.csv import read_typed_csv
+
+    lines = lexicons.file_lines(spark.read.parquet(os.path.join(odd_root, "term_lines.parquet")), lexicons.POLARITY_CSV)
+    ordered = [r.value for r in lines.orderBy("line_no").collect()]
+    path = os.path.join(scratch_dir, "polarity.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(ordered) + "\n")
+    from_file = sorted(map(tuple, read_typed_csv(spark, path, POLARITY_LEXICON).collect()), key=repr)
+    from_lines = sorted(map(tuple, lexicons.parse_csv_lines(lines, POLARITY_LEXICON).collect()), key=repr)
+    assert from_file == from_lines
