@@ -191,3 +191,17 @@ def test_parser_equals_python_regex(spark, lines):
             r = got[i]
             assert (r.ip_address, r.client_identd, r.user_id, r.date_time, r.method, r.endpoint, r.protocol) == m.groups()[:7]
             assert (r.response_code, r.content_size) == (int(m.group(8)), int(m.group(9)))
+
+
+def test_ingest_overlapping_runs_add_each_line_once(spark, odd_root, scratch_dir):
+    from pyspark.sql import functions as F
+
+    table, quarantine = scratch_dir + "/requests", scratch_dir + "/quarantine"
+    lines = logs._lines(spark, odd_root)
+    files = sorted(r.file for r in lines.select("file").distinct().collect())
+    first = lines.where(F.col("file").isin(files[: len(files) // 2 + 1]))
+    logs.ingest_access_log(spark, first, table, quarantine)
+    logs.ingest_access_log(spark, lines, table, quarantine)
+    stored = spark.read.parquet(table)
+    assert stored.count() == stored.select("file", "line_no").distinct().count()
+    assert_same_rows(stored.select("file", "line_no", *logs.LOG_FIELDS, "event_time", "event_date"), logs.ACCESS_LOG_INGEST_SQL, odd_root)
