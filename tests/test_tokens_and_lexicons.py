@@ -135,3 +135,18 @@ def test_line_csv_parser_equals_file_csv_reader(spark, odd_root, scratch_dir):
     from_file = sorted(map(tuple, read_typed_csv(spark, path, POLARITY_LEXICON).collect()), key=repr)
     from_lines = sorted(map(tuple, lexicons.parse_csv_lines(lines, POLARITY_LEXICON).collect()), key=repr)
     assert from_file == from_lines
+
+
+def test_row_ids_with_a_hot_group_of_identical_rows(spark):
+    from sentinela.operators.row_ids import assign_row_ids
+
+    # Made-up rows: a third of them identical, the rest distinct.
+    rows = [(5, "same")] * 3000 + [(i, f"t{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "k long, t string").repartition(6)
+    out = assign_row_ids(df, [F.col("k").asc(), F.col("t").asc()]).withColumn("_p", F.spark_partition_id())
+    got = out.collect()
+    assert sorted(r.row_id for r in got) == list(range(len(rows)))
+    ordered = sorted(got, key=lambda r: r.row_id)
+    assert [(r.k, r.t) for r in ordered] == sorted(rows)
+    hot_ids = sorted(r.row_id for r in got if r.t == "same")
+    assert hot_ids == list(range(hot_ids[0], hot_ids[0] + 3000))
