@@ -194,7 +194,8 @@ def near_duplicates(
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     place_type = "array<struct<block: bigint, low: int, high: int>>"
-    sets = map_texts(texts.join(placed, "id"), expand, f"id bigint, shingles array<bigint>, places {place_type}")
+    # The ids grow with the corpus, so they are not to be broadcast.
+    sets = map_texts(texts.join(placed.hint("merge"), "id"), expand, f"id bigint, shingles array<bigint>, places {place_type}")
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.drop_duplicates("id").sort_values("id")
