@@ -12,6 +12,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def _status(spark: SparkSession, path: str):
+    """Hadoop's status of ``path``, or None if nothing is there."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(hadoop_path) if system.exists(hadoop_path) else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a job has written to ``path``; no rows if it had none to write."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -39,6 +62,13 @@ def read_table(
     return spread_if_narrow(df) if spread else df
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with a ``_row`` key.  A key that is already there is kept: only one
+    taken at the scan (``read_table(..., row_id="_row")``) is the same in every
+    branch of a plan and in every attempt of a task."""
+    return df if "_row" in df.columns else df.withColumn("_row", F.monotonically_increasing_id())
+
+
 def spread_if_narrow(df: DataFrame) -> DataFrame:
     """``df`` redistributed round-robin over the default parallelism when it
     has fewer partitions than that (a small file, a one-file micro-batch);
@@ -76,14 +106,14 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of the Parquet files of table ``name`` below ``root``.
 
-    A file stream source needs a folder, so the folder is watched with a file
-    name filter; new files matching the table name are picked up as they land.
-    The schema is declared, as stream sources require.
+    A table stored as a folder of part files is watched itself, so files that
+    land in it later are picked up.  A table stored as one file is watched
+    through its parent folder with a file name filter, because a file stream
+    source needs a folder.  The schema is declared, as stream sources require.
     """
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    if is_folder(spark, table_path(root, name)):
+        return stream_folder(spark, table_path(root, name), schema, max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)

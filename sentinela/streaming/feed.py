@@ -8,14 +8,9 @@ it left off without losing or repeating input.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sentinela.functions.text import fold_accents
 from sentinela.operators.lookup import keyed_join
@@ -23,8 +18,8 @@ from sentinela.plans.annotation import annotate_text, load_inputs
 from sentinela.plans.reports import service_tokens
 from sentinela.schemas import FEED_ITEM_KEYS, FEED_PACKETS
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import read_table, spread_if_narrow, stream_table
-from sentinela.streaming.sinks import FEED_TRIGGER, RUN_ONCE, latest_per_key, run, write_batch
+from sentinela.sources.tables import read_table, read_written, spread_if_narrow, stream_table
+from sentinela.streaming.sinks import FEED_TRIGGER, RUN_ONCE, latest_per_key, read_batches, run, write_batch
 
 ITEM_FIELDS = [name for name, _ in FEED_ITEM_KEYS]
 FOLDED_FIELDS = ("title", "description")
@@ -67,8 +62,9 @@ def start_feed_ingest(packets: DataFrame, table: str, checkpoint: str, trigger:
 
 def feed_ingest(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
     work = fresh_folder(spark, "feed_ingest")
-    run(start_feed_ingest(_source(spark, root, None), table or work + "/items", checkpoint or work + "/checkpoint", RUN_ONCE))
-    return spark.read.parquet(table or work + "/items")
+    source = _source(spark, root, None)
+    run(start_feed_ingest(source, table or work + "/items", checkpoint or work + "/checkpoint", RUN_ONCE))
+    return read_written(spark, table or work + "/items", feed_items(source).schema)
 
 
 # ---------------------------------------------------------------------------
@@ -101,7 +97,8 @@ def feed_stream_annotation(spark: SparkSession, root: str, output: str | None =
     work = fresh_folder(spark, "feed_annotation")
     out = output or work + "/batches"
     run(start_feed_annotation(_source(spark, root, None), root, out, checkpoint or work + "/checkpoint", RUN_ONCE))
-    return spark.read.parquet(out).drop("batch_id")
+    annotated = annotate_feed_batch(feed_items(spark.createDataFrame([], FEED_PACKETS)), root)
+    return read_batches(spark, out, annotated.schema).drop("batch_id")
 
 
 # ---------------------------------------------------------------------------
@@ -141,8 +138,9 @@ def start_change_log(result: DataFrame, root: str, checkpoint: str, trigger: dic
 def feed_window_recent_items(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
     work = fresh_folder(spark, "feed_recent_items")
     out = table or work + "/changes"
-    run(start_change_log(recent_item_counts(_source(spark, root, None)), out, checkpoint or work + "/checkpoint", RUN_ONCE))
-    return latest_per_key(spark.read.parquet(out), ["window_start"]).select("window_start", "window_end", "items")
+    counts = recent_item_counts(_source(spark, root, None))
+    run(start_change_log(counts, out, checkpoint or work + "/checkpoint", RUN_ONCE))
+    return latest_per_key(read_batches(spark, out, counts.schema), ["window_start"]).select("window_start", "window_end", "items")
 
 
 def valence_word_counts_stream(packets: DataFrame, polarity: DataFrame, affect: DataFrame, stops: list[str]) -> DataFrame:
@@ -174,7 +172,7 @@ def feed_stream_word_counts(spark: SparkSession, root: str, table: str | None =
     polarity, affect, stops = load_inputs(spark, root)
     counts = valence_word_counts_stream(_source(spark, root, None), polarity, affect, stops)
     run(start_change_log(counts, out, checkpoint or work + "/checkpoint", RUN_ONCE))
-    return latest_per_key(spark.read.parquet(out), ["word"])
+    return latest_per_key(read_batches(spark, out, counts.schema), ["word"])
 
 
 # ---------------------------------------------------------------------------
@@ -218,88 +216,67 @@ def start_partials(
 def feed_stream_outlet_hourly(spark: SparkSession, root: str, partials: str | None = None, checkpoint: str | None = None) -> DataFrame:
     work = fresh_folder(spark, "feed_outlet_hourly")
     out = partials or work + "/partials"
-    run(start_partials(_source(spark, root, None), outlet_hour_partials, out, checkpoint or work + "/checkpoint", RUN_ONCE))
-    return outlet_hourly_from_partials(spark.read.parquet(out))
+    source = _source(spark, root, None)
+    run(start_partials(source, outlet_hour_partials, out, checkpoint or work + "/checkpoint", RUN_ONCE))
+    return outlet_hourly_from_partials(read_batches(spark, out, outlet_hour_partials(source).schema))
 
 
 # ---------------------------------------------------------------------------
 # Deduplication of redelivered packets.
 
-DEDUP_OUTPUT = "packet_id long, received_at timestamp, outlet string, title string"
-DEDUP_STATE = "ids array<bigint>, first_seen_ms array<bigint>"
-
-# Seen packet ids are kept for one hour of received_at past their first copy.
-_KEEP_MS = 60 * 60 * 1000
-
-# Packet ids are grouped into this many hash buckets: one stateful call per
-# bucket and micro-batch handles all its packets with vectorized pandas.
-DEDUP_BUCKETS = 256
-
-
-def _first_copies(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One bucket of packet ids: emit each id not seen within its expiry, at
-    its earliest copy of this micro-batch; remember it until the watermark
-    passes one hour after that copy."""
-    watermark = state.getCurrentWatermarkMs()
-    seen: dict[int, int] = {}
-    if state.exists:
-        ids, first_ms = state.get
-        seen = {int(i): int(t) for i, t in zip(ids, first_ms) if t + _KEEP_MS > watermark}
-    if not state.hasTimedOut:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if not rows.empty:
-            rows = rows.sort_values(["packet_id", "received_at"], kind="stable")
-            first = rows.drop_duplicates("packet_id", keep="first")
-            fresh = first[~first["packet_id"].isin(list(seen))]
-            if not fresh.empty:
-                stamps = fresh["received_at"].astype("datetime64[ms]").astype("int64")
-                seen.update(zip(fresh["packet_id"].astype("int64").tolist(), stamps.tolist()))
-                yield fresh[["packet_id", "received_at", "outlet", "title"]]
-    if not seen:
-        state.remove()
-        return
-    state.update((list(seen), list(seen.values())))
-    state.setTimeoutTimestamp(max(min(seen.values()) + _KEEP_MS, watermark + 1))
-
-
-def distinct_packets(packets: DataFrame, lateness: str = "2 hours", buckets: int = DEDUP_BUCKETS) -> DataFrame:
-    """One row per packet id at its first arrival: earliest ``received_at``
-    and the outlet and title attributes (exact keys, unfolded).
-
-    Packets arrive roughly in ``received_at`` order and redeliveries follow
-    within half an hour.  A packet id is remembered until the watermark (the
-    latest ``received_at`` seen minus ``lateness``) passes one hour after its
-    first copy; rows older than the watermark are treated as late.  The
-    state of a bucket holds only the ids of its last hour or so of packets.
-    """
+# Copies of a packet are recognized up to this long before it.
+DEDUP_KEEP = "1 day"
+
+
+def first_copies(packets: DataFrame) -> DataFrame:
+    """``packet_id, received_at, outlet, title``: each packet id at its earliest
+    ``received_at`` (outlet and title by exact key, unfolded)."""
     rows = packets.select(
-        F.pmod(F.xxhash64("packet_id"), F.lit(buckets)).alias("_bucket"),
-        "packet_id",
-        "received_at",
-        F.col("attributes").getItem("nomePeriodico").alias("outlet"),
-        F.col("attributes").getItem("titulo").alias("title"),
-    ).withWatermark("received_at", lateness)
-    return rows.groupBy("_bucket").applyInPandasWithState(
-        _first_copies, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        "packet_id", "received_at",
+        F.struct(F.col("attributes").getItem("nomePeriodico").alias("outlet"), F.col("attributes").getItem("titulo").alias("title")).alias("item"),
     )
+    first = rows.groupBy("packet_id").agg(F.min("received_at").alias("received_at"), F.min_by("item", "received_at").alias("item"))
+    return first.select("packet_id", "received_at", "item.outlet", "item.title")
+
+
+def start_feed_dedup(
+    packets: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, keep: str = DEDUP_KEEP
+) -> StreamingQuery:
+    """Append each packet once, at its first arrival.
+
+    A micro-batch keeps the earliest copy of each id and drops the ids that
+    earlier batches have stored within ``keep`` before it.  The stored table is
+    the only state, so no packet is dropped for being late; a replayed batch
+    does not look at what its first attempt stored.  Only packets from ``keep``
+    before the batch's oldest one on are read back, which the row groups'
+    statistics narrow down.
+    """
+    before = F.expr(f"INTERVAL {keep}")
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        first = first_copies(batch)
+        oldest = batch.agg((F.min("received_at") - before).alias("t")).first().t
+        stored = read_batches(batch.sparkSession, table, first.schema).where(F.col("batch_id") != batch_id)
+        if oldest is not None:
+            stored = stored.where(F.col("received_at") >= F.lit(oldest))
+        seen = stored.select(F.col("packet_id").alias("_id"), F.col("received_at").alias("_at"))
+        known = (F.col("packet_id") == F.col("_id")) & (F.col("_at") >= F.col("received_at") - before)
+        write_batch(first.join(seen, known, "left_anti"), table, batch_id)
 
-def start_feed_dedup(packets: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     return (
-        distinct_packets(packets)
-        .writeStream.format("parquet")
-        .outputMode("append")
+        packets.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or FEED_TRIGGER))
-        .start(table)
+        .start()
     )
 
 
 def feed_stream_dedup(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
     work = fresh_folder(spark, "feed_dedup")
     out = table or work + "/packets"
-    run(start_feed_dedup(_source(spark, root, None), out, checkpoint or work + "/checkpoint", RUN_ONCE))
-    return spark.read.parquet(out)
+    source = _source(spark, root, None)
+    run(start_feed_dedup(source, out, checkpoint or work + "/checkpoint", RUN_ONCE))
+    return read_batches(spark, out, first_copies(source).schema).drop("batch_id")
 
 
 def batch_feed_items(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,8 @@ from sentinela.functions.logs import event_time
 from sentinela.plans.logs import with_parsed
 from sentinela.schemas import ACCESS_LINES
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import spread_if_narrow, stream_table
-from sentinela.streaming.sinks import RUN_ONCE, run, write_batch
+from sentinela.sources.tables import read_written, spread_if_narrow, stream_table
+from sentinela.streaming.sinks import RUN_ONCE, read_batches, run, write_batch
 
 LOG_TRIGGER = {"processingTime": "1 minute"}
 
@@ -84,8 +84,9 @@ def access_log_stream_stats(
     spark: SparkSession, root: str, work: str | None = None
 ) -> DataFrame:
     folder = work or fresh_folder(spark, "access_log_stream_stats")
-    run(start_size_stats(_source(spark, root), folder + "/stats", folder + "/quarantine", folder + "/checkpoint", RUN_ONCE))
-    return merge_size_partials(spark.read.parquet(folder + "/stats"))
+    source = _source(spark, root)
+    run(start_size_stats(source, folder + "/stats", folder + "/quarantine", folder + "/checkpoint", RUN_ONCE))
+    return merge_size_partials(read_batches(spark, folder + "/stats", batch_size_partial(source).schema))
 
 
 # ---------------------------------------------------------------------------
@@ -122,6 +123,9 @@ def start_hourly_traffic(lines: DataFrame, table: str, checkpoint: str, lateness
 
 
 def access_log_hourly_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The finalized hours of the stored lines.  The last days, which late lines
+    may still change, are not among them."""
     folder = work or fresh_folder(spark, "access_log_hourly")
-    run(start_hourly_traffic(_source(spark, root), folder + "/hours", folder + "/checkpoint", trigger=RUN_ONCE))
-    return spark.read.parquet(folder + "/hours")
+    source = _source(spark, root)
+    run(start_hourly_traffic(source, folder + "/hours", folder + "/checkpoint", trigger=RUN_ONCE))
+    return read_written(spark, folder + "/hours", hourly_traffic(source).schema)

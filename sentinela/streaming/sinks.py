@@ -8,9 +8,12 @@ without rows writes no folder at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
+
+from sentinela.sources.tables import exists, read_written
 
 # Processing-time trigger of the feed jobs: one micro-batch every 10 minutes.
 FEED_TRIGGER = {"processingTime": "10 minutes"}
@@ -19,7 +22,12 @@ RUN_ONCE = {"availableNow": True}
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Replace partition ``batch_id=<batch_id>`` of the Parquet table at
-    ``root`` with ``df``; nothing is written when ``df`` is empty."""
+    ``root`` with ``df``.  An empty batch writes nothing, unless it replays one
+    that had rows: then the partition is emptied."""
+    partition = f"{root}/batch_id={batch_id}"
+    if exists(df.sparkSession, partition):
+        df.write.mode("overwrite").parquet(partition)
+        return
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -29,6 +37,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     )
 
 
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All batches that ``write_batch`` has stored, with their ``batch_id``."""
+    return read_written(spark, root, StructType([*schema.fields]).add("batch_id", LongType()))
+
+
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The current value of every key from a log of per-batch changes: for
     each key, the row of the highest ``batch_id``."""

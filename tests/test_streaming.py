@@ -107,7 +107,7 @@ def test_dedup_survives_restart(spark, odd_root, scratch_dir):
     run(start())
     _land(staged[2:], landing)
     run(start())
-    assert_same_rows(spark.read.parquet(work + "/dedup"), feed.FEED_STREAM_DEDUP_SQL, odd_root)
+    assert_same_rows(spark.read.parquet(work + "/dedup").drop("batch_id"), feed.FEED_STREAM_DEDUP_SQL, odd_root)
 
 
 def test_annotation_batches_are_idempotent_and_skip_empty(spark, small_root, scratch_dir):
@@ -149,3 +149,57 @@ def test_recent_window_keeps_last_four_minutes(spark):
     packets = spark.createDataFrame(rows, "packet_id long, received_at timestamp, attributes map<string,string>")
     got = {(r.window_start.strftime("%H:%M"), r.items) for r in feed.recent_item_counts(packets).collect()}
     assert got == {("10:00", 2)}
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (feed.feed_ingest, feed.FEED_INGEST_SQL),
+        (feed.feed_stream_annotation, feed.FEED_STREAM_ANNOTATION_SQL),
+        (feed.feed_window_recent_items, feed.FEED_WINDOW_RECENT_ITEMS_SQL),
+        (feed.feed_stream_word_counts, feed.FEED_STREAM_WORD_COUNTS_SQL),
+        (feed.feed_stream_outlet_hourly, feed.FEED_STREAM_OUTLET_HOURLY_SQL),
+        (feed.feed_stream_dedup, feed.FEED_STREAM_DEDUP_SQL),
+        (logs.access_log_stream_stats, batch_logs.ACCESS_LOG_CONTENT_STATS_SQL),
+        (logs.access_log_hourly_stream, None),
+    ],
+)
+def test_streams_read_tables_of_part_files_and_empty_ones(spark, odd_root, scratch_dir, job, sql):
+    for name in ("feed_packets", "access_lines"):
+        table = spark.read.parquet(f"{odd_root}/{name}.parquet")
+        table.repartition(4).write.parquet(f"{scratch_dir}/parts/{name}.parquet")
+        table.limit(0).write.parquet(f"{scratch_dir}/none/{name}.parquet")
+    for name in ("polarity_lexicon", "affect_lexicon", "stop_words"):
+        for folder in ("parts", "none"):
+            spark.read.parquet(f"{odd_root}/{name}.parquet").write.parquet(f"{scratch_dir}/{folder}/{name}.parquet")
+    got = job(spark, f"{scratch_dir}/parts")
+    if sql:
+        assert_same_rows(got, sql, odd_root)
+    else:
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, job(spark, odd_root).collect()))
+    empty = job(spark, f"{scratch_dir}/none")
+    assert empty.columns == got.columns
+    assert empty.count() == (1 if job is logs.access_log_stream_stats else 0)
+
+
+def test_dedup_keeps_late_packets_and_replays_alike(spark, scratch_dir):
+    import datetime
+
+    # Made-up packets: the second file arrives three hours late and repeats one.
+    at = lambda hour: datetime.datetime(2026, 3, 1, hour)
+    rows = [[(1, at(9), {"titulo": "a"}), (2, at(12), {"titulo": "b"})], [(3, at(9), {"titulo": "c"}), (2, at(12), {"titulo": "b"})]]
+    start = lambda: feed.start_feed_dedup(stream_folder(spark, scratch_dir + "/in", FEED_PACKETS, 1), scratch_dir + "/out", scratch_dir + "/c", RUN_ONCE)
+    for part in rows:
+        spark.createDataFrame(part, FEED_PACKETS).coalesce(1).write.mode("append").parquet(scratch_dir + "/in")
+        run(start())
+    assert sorted(r.packet_id for r in spark.read.parquet(scratch_dir + "/out").collect()) == [1, 2, 3]
+
+
+def test_an_empty_replay_empties_its_partition(spark, scratch_dir):
+    from sentinela.streaming.sinks import read_batches, write_batch
+
+    rows = spark.range(3)
+    write_batch(rows, scratch_dir + "/t", 0)
+    write_batch(rows, scratch_dir + "/t", 1)
+    write_batch(rows.where("id < 0"), scratch_dir + "/t", 1)
+    assert [r.batch_id for r in read_batches(spark, scratch_dir + "/t", rows.schema).collect()] == [0, 0, 0]
