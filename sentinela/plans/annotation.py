@@ -22,7 +22,7 @@ from sentinela.functions.text import letter_tokens, whitespace_tokens, without_w
 from sentinela.operators.explode import explode_tokens
 from sentinela.operators.lookup import collect_word_list, keyed_join
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import read_lookup, read_table
+from sentinela.sources.tables import read_lookup, read_table, with_row_key
 
 AFFECT_SCORES = ["valence_mean", "valence_sd", "arousal_mean", "arousal_sd"]
 POLARITY_SCORES = ["negative", "positive"]
@@ -89,7 +89,7 @@ def annotate_text(
     ``positive`` and the affect scores.  Rows without tokens vanish.
     """
     outputs = ["word", *POLARITY_SCORES, *affect_scores]
-    reserved = {"_pos", "_salt", "_tokens", "_chunk", "_no", "_p"}
+    reserved = {"_pos", "_salt", "_tokens", "_chunk", "_no", "_p", "_row"}
     clash = [c for c in df.columns if c in outputs or c.startswith("_lex_") or c in reserved]
     if clash:
         raise ValueError(f"input columns collide with annotation columns: {clash}")
@@ -111,8 +111,8 @@ def annotate_clippings(
     its token rows; the supplier id is dropped), tokens of any length are
     kept, and all four affect scores are attached.
     """
-    renumbered = clippings.select(
-        F.monotonically_increasing_id().alias("doc_id"), "date", "cat", "sub_cat", "text"
+    renumbered = with_row_key(clippings).select(
+        F.col("_row").alias("doc_id"), "date", "cat", "sub_cat", "text"
     )
     annotated = annotate_text(renumbered, "text", polarity, affect, stop_words, 1, AFFECT_SCORES)
     return annotated.select("doc_id", "date", "cat", "sub_cat", "text", "word", *POLARITY_SCORES, *AFFECT_SCORES)
@@ -158,7 +158,7 @@ def clippings_annotation(spark: SparkSession, root: str, output: str | None = No
     default) and return the stored table."""
     path = output or fresh_folder(spark, "clippings_annotation")
     polarity, affect, stops = load_inputs(spark, root)
-    annotated = annotate_clippings(read_table(spark, root, "clippings"), polarity, affect, stops)
+    annotated = annotate_clippings(read_table(spark, root, "clippings", row_id="_row"), polarity, affect, stops)
     write_annotation(annotated, path)
     return spark.read.parquet(path)
 

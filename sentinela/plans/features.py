@@ -16,16 +16,7 @@ from sentinela.operators.features import DEFAULT_BUCKETS, apply_idf, fit_idf, ha
 from sentinela.operators.lookup import keyed_join
 from sentinela.plans.annotation import load_stop_words
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import read_lookup, read_table
-
-
-def _keyed(df: DataFrame) -> DataFrame:
-    """The rows with a ``_row`` key; a key already present (taken at the
-    scan, see ``read_table``) is kept, since only a key assigned before any
-    shuffle is the same in every branch of a plan."""
-    if "_row" in df.columns:
-        return df
-    return df.withColumn("_row", F.monotonically_increasing_id())
+from sentinela.sources.tables import read_lookup, read_table, with_row_key
 
 
 def term_counts(
@@ -36,7 +27,7 @@ def term_counts(
     hashing: str = "java",
 ) -> DataFrame:
     """``_row, carry..., bucket, tf`` over lower-cased whitespace tokens."""
-    keyed = _keyed(documents)
+    keyed = with_row_key(documents)
     return hashed_term_counts(keyed, whitespace_tokens(text_col), ["_row", *carry], num_buckets, hashing)
 
 
@@ -70,7 +61,7 @@ def polarity_tf_features(clippings: DataFrame, polarity: DataFrame, num_buckets:
     size is bounded by the clipping's length) and joined to the matched
     token rows of that clipping.
     """
-    keyed = _keyed(clippings).select("_row", "date", "doc_id", "cat", "sub_cat", "text")
+    keyed = with_row_key(clippings).select("_row", "date", "doc_id", "cat", "sub_cat", "text")
     counts = hashed_term_counts(keyed, whitespace_tokens("text"), ["_row"], num_buckets, "java")
     vectors = counts.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("bucket", "tf"))).alias("_v")).select(
         "_row",
@@ -89,7 +80,7 @@ def clipping_keywords(clippings: DataFrame, stops: list[str], k: int = 5) -> Dat
     """The ``k`` highest word-level TF-IDF words of each distinct
     (doc_id, text) document, ranked by score then word."""
     docs = clippings.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
-    docs = _keyed(docs.dropDuplicates(["doc_id", "text"]))
+    docs = docs.dropDuplicates(["doc_id", "text"]).withColumn("_row", F.xxhash64("text"))
     tokens = without_words(F.transform(letter_tokens("text", 3), F.lower), stops)
     tf = (
         docs.select("_row", "doc_id", F.explode(tokens).alias("word"))
@@ -104,7 +95,7 @@ def clipping_keywords(clippings: DataFrame, stops: list[str], k: int = 5) -> Dat
         "score", F.col("tf") * F.log((n_docs + 1).cast("double") / (F.col("doc_freq") + 1))
     )
     # A window per document: its size is bounded by the document's vocabulary.
-    w = Window.partitionBy("_row").orderBy(F.col("score").desc(), F.col("word").asc())
+    w = Window.partitionBy("_row", "doc_id").orderBy(F.col("score").desc(), F.col("word").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("doc_id", "rank", "word", F.col("score").cast("double").alias("score"))
 
@@ -114,28 +105,28 @@ def clipping_keywords(clippings: DataFrame, stops: list[str], k: int = 5) -> Dat
 
 
 def hashing_tf_java(spark: SparkSession, root: str) -> DataFrame:
-    counts = term_counts(read_table(spark, root, "clippings"), "text", ("doc_id",), DEFAULT_BUCKETS, "java")
+    counts = term_counts(read_table(spark, root, "clippings", row_id="_row"), "text", ("doc_id",), DEFAULT_BUCKETS, "java")
     return counts.select("doc_id", "bucket", "tf")
 
 
 def hashing_tf_murmur3(spark: SparkSession, root: str) -> DataFrame:
-    counts = term_counts(read_table(spark, root, "clippings"), "text", ("doc_id",), DEFAULT_BUCKETS, "murmur3")
+    counts = term_counts(read_table(spark, root, "clippings", row_id="_row"), "text", ("doc_id",), DEFAULT_BUCKETS, "murmur3")
     return counts.select("doc_id", "bucket", "tf")
 
 
 def idf_weights_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Fit the clippings' IDF weights, store them for reuse, return the store."""
     path = output or fresh_folder(spark, "idf_weights")
-    idf_weights(read_table(spark, root, "clippings"), "text").write.mode("errorifexists").parquet(path)
+    idf_weights(read_table(spark, root, "clippings", row_id="_row"), "text").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def clippings_tfidf(spark: SparkSession, root: str) -> DataFrame:
-    return tfidf(read_table(spark, root, "clippings"), "text", ("doc_id",))
+    return tfidf(read_table(spark, root, "clippings", row_id="_row"), "text", ("doc_id",))
 
 
 def sentence_tfidf_20(spark: SparkSession, root: str) -> DataFrame:
-    out = tfidf(read_table(spark, root, "labelled_sentences"), "sentence", ("sentence_id", "label"), 20)
+    out = tfidf(read_table(spark, root, "labelled_sentences", row_id="_row"), "sentence", ("sentence_id", "label"), 20)
     return out.select("sentence_id", "label", "bucket", "tf", "tfidf")
 
 
@@ -146,7 +137,7 @@ def polarity_tf_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 def clipping_keywords_job(spark: SparkSession, root: str) -> DataFrame:
     stops = load_stop_words(read_lookup(spark, root, "stop_words"))
-    return clipping_keywords(read_table(spark, root, "clippings"), stops)
+    return clipping_keywords(read_table(spark, root, "clippings", row_id="_row"), stops)
 
 
 # ---------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover, Word2Vec
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -158,24 +158,44 @@ def embedding_tokens(clippings: DataFrame) -> DataFrame:
     return clippings.select(F.transform(letter_tokens(F.lower(fold_accents("text")), 1), F.lower).alias("tokens"))
 
 
-def fit_word_embeddings(
-    tokens: DataFrame, vector_size: int = 50, min_count: int = 5, window: int = 5, partitions: int = 8, seed: int = 42
-):
-    """Skip-gram Word2Vec over the token lists, trained in ``partitions``
-    parallel shards; words rarer than ``min_count`` get no vector."""
-    w2v = Word2Vec(
-        vectorSize=vector_size, minCount=min_count, windowSize=window, numPartitions=partitions,
-        maxIter=1, seed=seed, inputCol="tokens", outputCol="_v",
-    )
-    return w2v.fit(tokens)
-
+def context_vectors(tokens: DataFrame, size: int = 100, window: int = 4) -> DataFrame:
+    """``word, vector`` for every word of the token lists.
 
-def word_embeddings(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """``word, vector`` learned from the clippings; the model is saved."""
-    path = model_path or fresh_folder(spark, "word_embeddings")
-    model = fit_word_embeddings(embedding_tokens(read_table(spark, root, "clippings")))
-    model.write().save(path)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    Each word near an occurrence adds a sign in one of ``size`` places, both
+    given by its hash, so words used alike get alike sums (random indexing).
+    What the overall frequency of the neighbours would add is subtracted, and
+    vectors have length 1.  A word that never has a neighbour gets zeros.
+    Sums are grouped by word and place, partly in every task; no vocabulary is
+    held in one place.
+    """
+    near = F.transform(
+        "tokens",
+        lambda word, i: F.struct(word.alias("word"), F.concat(
+            F.slice("tokens", F.greatest(i - window + 1, F.lit(1)), F.least(i, F.lit(window))),
+            F.slice("tokens", i + 2, F.lit(window)),
+        ).alias("near")),
+    )
+    words = tokens.select(F.explode(near).alias("o")).select("o.word", F.explode_outer("o.near").alias("other"))
+    hashed = F.xxhash64("other")
+    place = F.when(F.col("other").isNotNull(), F.pmod(hashed, F.lit(size))).cast("int")
+    sign = F.when(F.pmod(F.shiftright(hashed, 32), F.lit(2)) == 0, 1).otherwise(-1)
+    sums = words.groupBy("word", place.alias("place")).agg(F.sum(F.when(place.isNotNull(), sign)).alias("s"), F.count("other").alias("n"))
+    overall = sums.where("place IS NOT NULL").groupBy("place").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    overall = overall.agg(F.map_from_entries(F.collect_list(F.struct("place", "s"))).alias("all"), F.sum("n").alias("total"))
+    by_word = sums.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "s")))).alias("sums"), F.sum("n").alias("n"))
+    # One row with at most `size` sums joins every word.
+    joined = by_word.join(F.broadcast(overall))
+    value = lambda sums, at: F.coalesce(F.try_element_at(sums, at), F.lit(0)).cast("double")
+    raw = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda d: F.when(F.col("n") > 0, value(F.col("sums"), d) - F.col("n") * value(F.col("all"), d) / F.col("total")).otherwise(0.0))
+    centred = joined.select("word", raw.alias("raw"))
+    length = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda s, x: s + x * x))
+    return centred.withColumn("length", length).select("word", F.transform("raw", lambda x: F.when(F.col("length") > 0, x / F.col("length")).otherwise(0.0)).alias("vector"))
+
+
+def word_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """``word, vector`` for every word of the clippings."""
+    return context_vectors(embedding_tokens(read_table(spark, root, "clippings")))
 
 
 # ---------------------------------------------------------------------------

@@ -23,7 +23,7 @@ from sentinela.functions.text import clean_label, fold_accents, letter_tokens, w
 from sentinela.operators.lookup import keyed_join
 from sentinela.operators.ranking import top_k, top_k_per_group
 from sentinela.plans.annotation import load_stop_words
-from sentinela.sources.tables import read_lookup, read_table
+from sentinela.sources.tables import read_lookup, read_table, with_row_key
 
 
 def _d(c: str) -> Column:
@@ -287,7 +287,7 @@ def unmatched_token_counts(clippings: DataFrame, polarity: DataFrame, affect: Da
 def word_frequencies(clippings: DataFrame, stops: Sequence[str]) -> DataFrame:
     """``word, n, docs`` over lower-cased corpus tokens; every clippings row
     is its own document, repeats included."""
-    rows = clippings.select(F.monotonically_increasing_id().alias("_row"), "text")
+    rows = with_row_key(clippings).select("_row", "text")
     per_row = word_occurrences(rows, corpus_tokens(F.col("text"), stops), ["_row"])
     return per_row.groupBy("word").agg(
         F.sum("occ").alias("n"), F.count(F.lit(1)).alias("docs")
@@ -345,9 +345,8 @@ def lexicon_label_agreement(sentences: DataFrame, polarity: DataFrame, stops: Se
     """How often the sign of a sentence's summed net polarity agrees with its
     human label.  Each sentence row is one unit (repeats count); rows without
     scored tokens have no prediction."""
-    rows = sentences.where(F.col("label").isNotNull() & F.col("sentence").isNotNull()).select(
-        F.monotonically_increasing_id().alias("_row"), "label", "sentence"
-    )
+    rows = with_row_key(sentences).where(F.col("label").isNotNull() & F.col("sentence").isNotNull())
+    rows = rows.select("_row", "label", "sentence")
     folded = F.lower(fold_accents(F.col("sentence")))
     tokens = without_words(F.regexp_extract_all(folded, F.lit("[a-z']+"), 0), stops)
     exploded = rows.select("_row", "label", F.posexplode_outer(tokens).alias("_pos", "word"))
@@ -428,8 +427,8 @@ def unmatched_token_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_frequencies_job(spark: SparkSession, root: str) -> DataFrame:
-    clippings, _, _, stops = _inputs(spark, root)
-    return word_frequencies(clippings, stops)
+    stops = load_stop_words(read_lookup(spark, root, "stop_words"))
+    return word_frequencies(read_table(spark, root, "clippings", row_id="_row"), stops)
 
 
 def top_words_per_category_job(spark: SparkSession, root: str) -> DataFrame:
@@ -453,7 +452,7 @@ def lexicon_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
 def lexicon_label_agreement_job(spark: SparkSession, root: str) -> DataFrame:
     stops = load_stop_words(read_lookup(spark, root, "stop_words"))
     return lexicon_label_agreement(
-        read_table(spark, root, "labelled_sentences"), read_lookup(spark, root, "polarity_lexicon"), stops
+        read_table(spark, root, "labelled_sentences", row_id="_row"), read_lookup(spark, root, "polarity_lexicon"), stops
     )
 
 

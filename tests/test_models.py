@@ -57,19 +57,18 @@ def test_embeddings_place_interchangeable_words_together(spark, scratch_dir):
         rows.append((f"o {a} brilha forte sobre a cidade calma hoje",))
         rows.append(("o mar bate nas pedras frias do porto velho",))
     df = spark.createDataFrame(rows, "text string")
-    model = models.fit_word_embeddings(models.embedding_tokens(df), vector_size=20, min_count=1, partitions=1)
-    vec = {r.word: r.vector.toArray() for r in model.getVectors().collect()}
+    vec = {r.word: r.vector for r in models.context_vectors(models.embedding_tokens(df)).collect()}
     import numpy as np
 
     cos = lambda x, y: float(np.dot(x, y) / (np.linalg.norm(x) * np.linalg.norm(y)))
     assert cos(vec["sol"], vec["lua"]) > cos(vec["sol"], vec["mar"])
 
 
-def test_word_embeddings_job(spark, small_root, scratch_dir):
-    out = models.word_embeddings(spark, small_root, model_path=scratch_dir + "/w2v")
-    rows = out.collect()
-    assert rows and all(len(r.vector) == 50 for r in rows)
-    assert os.path.exists(scratch_dir + "/w2v")
+def test_every_word_has_a_vector(spark, small_root):
+    vectors = {r.word: r.vector for r in models.word_embeddings(spark, small_root).collect()}
+    tokens = models.embedding_tokens(spark.read.parquet(f"{small_root}/clippings.parquet"))
+    assert set(vectors) == {w for r in tokens.collect() for w in r.tokens or []}
+    assert all(len(v) == 100 for v in vectors.values())
 
 
 def test_lexicon_expansion_borrows_from_variants_and_stems(spark):
