@@ -120,3 +120,30 @@ def clean_label(col: Column | str) -> Column:
     """Category labels compared without padding or case (accents kept)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(F.btrim(c, F.lit(" ")))
+
+
+def counted(values: Column) -> Column:
+    """``value, n`` for each distinct element of an array, ascending.
+
+    Counting inside the row needs no shuffle.  The array is sorted, and each
+    value's run ends where the next one starts.
+    """
+
+    def let(value: Column, body) -> Column:
+        # Evaluates ``value`` once, however often ``body`` uses it.
+        return F.element_at(F.transform(F.array(value), body), 1)
+
+    def runs(s: Column) -> Column:
+        places = F.sequence(F.lit(0), F.greatest(F.size(s) - 1, F.lit(0)))
+        starts = F.filter(places, lambda i: (F.size(s) > 0) & ((i == 0) | ~F.get(s, i).eqNullSafe(F.get(s, i - 1))))
+        return let(
+            starts,
+            lambda at: F.transform(
+                at,
+                lambda p, j: F.struct(
+                    F.get(s, p).alias("value"), (F.coalesce(F.get(at, j + 1), F.size(s)) - p).cast("bigint").alias("n")
+                ),
+            ),
+        )
+
+    return let(F.sort_array(values), runs)

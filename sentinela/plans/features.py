@@ -1,9 +1,8 @@
 """Text features: hashed term frequencies, IDF fitting, TF-IDF and keywords.
 
 Vectors are kept in long form (one row per document and bucket).  A document
-is an input row; repeated rows stay separate documents, so each row gets a
-key from ``monotonically_increasing_id`` (stable under task retries, since it
-derives from the input split and the row's position in it).
+is an input row; repeated rows stay separate documents.  Terms are counted
+within their row, so no count is shuffled.
 """
 
 from __future__ import annotations
@@ -11,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentinela.functions.text import letter_tokens, whitespace_tokens, without_words
-from sentinela.operators.features import DEFAULT_BUCKETS, apply_idf, fit_idf, hashed_term_counts
+from sentinela.functions.text import counted, letter_tokens, whitespace_tokens, without_words
+from sentinela.operators.explode import explode_tokens
+from sentinela.operators.features import DEFAULT_BUCKETS, apply_idf, fit_idf, hashed_term_counts, java_term_counts
 from sentinela.operators.lookup import keyed_join
 from sentinela.plans.annotation import load_stop_words
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import read_lookup, read_table, with_row_key
+from sentinela.sources.tables import read_lookup, read_table
 
 
 def term_counts(
@@ -26,9 +26,8 @@ def term_counts(
     num_buckets: int = DEFAULT_BUCKETS,
     hashing: str = "java",
 ) -> DataFrame:
-    """``_row, carry..., bucket, tf`` over lower-cased whitespace tokens."""
-    keyed = with_row_key(documents)
-    return hashed_term_counts(keyed, whitespace_tokens(text_col), ["_row", *carry], num_buckets, hashing)
+    """``carry..., bucket, tf`` over lower-cased whitespace tokens."""
+    return hashed_term_counts(documents, whitespace_tokens(text_col), carry, num_buckets, hashing)
 
 
 def tfidf(
@@ -57,23 +56,19 @@ def polarity_tf_features(clippings: DataFrame, polarity: DataFrame, num_buckets:
     """Polarity-matched whitespace tokens, each with its clipping's raw term
     frequency vector (``tf_buckets`` ascending, ``tf_counts`` aligned).
 
-    The vector is built once per clipping (grouped by the row key, so its
-    size is bounded by the clipping's length) and joined to the matched
-    token rows of that clipping.
+    The vector is computed within the clipping's row and carried to its
+    tokens; those of a long clipping are spread over tasks.
     """
-    keyed = with_row_key(clippings).select("_row", "date", "doc_id", "cat", "sub_cat", "text")
-    counts = hashed_term_counts(keyed, whitespace_tokens("text"), ["_row"], num_buckets, "java")
-    vectors = counts.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("bucket", "tf"))).alias("_v")).select(
-        "_row",
-        F.col("_v.bucket").alias("tf_buckets"),
-        F.col("_v.tf").alias("tf_counts"),
+    carry = ["date", "doc_id", "cat", "sub_cat"]
+    tokens = whitespace_tokens("text")
+    counted_rows = clippings.select(*carry, "text", java_term_counts(tokens, num_buckets).alias("_v"))
+    vectors = counted_rows.select(
+        *carry, "text", F.col("_v.value").alias("tf_buckets"), F.col("_v.n").cast("array<double>").alias("tf_counts")
     )
-    tokens = keyed.select("_row", "date", "doc_id", "cat", "sub_cat", F.posexplode(whitespace_tokens("text")).alias("_pos", "word"))
+    rows = explode_tokens(vectors, tokens, [*carry, "tf_buckets", "tf_counts"])
     lexicon = polarity.select(F.col("word").alias("_lex_word"), "negative", "positive")
-    matched = keyed_join(tokens, lexicon, "word", "_lex_word", "inner", salt_by=[F.col("_row"), F.col("_pos")])
-    return matched.join(vectors, "_row").select(
-        "date", "doc_id", "cat", "sub_cat", "word", "negative", "positive", "tf_buckets", "tf_counts"
-    )
+    matched = keyed_join(rows, lexicon, "word", "_lex_word", "inner", salt_by=[F.col("doc_id"), F.col("_pos")])
+    return matched.select(*carry, "word", "negative", "positive", "tf_buckets", "tf_counts")
 
 
 def clipping_keywords(clippings: DataFrame, stops: list[str], k: int = 5) -> DataFrame:
@@ -82,16 +77,12 @@ def clipping_keywords(clippings: DataFrame, stops: list[str], k: int = 5) -> Dat
     docs = clippings.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     docs = docs.dropDuplicates(["doc_id", "text"]).withColumn("_row", F.xxhash64("text"))
     tokens = without_words(F.transform(letter_tokens("text", 3), F.lower), stops)
-    tf = (
-        docs.select("_row", "doc_id", F.explode(tokens).alias("word"))
-        .groupBy("_row", "doc_id", "word")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
-    # Counting tf (never NULL) keeps this branch's aggregate identical to the
-    # scored one, so both reuse one shuffle of the term counts.
-    df = tf.groupBy(F.col("word").alias("_dw")).agg(F.count("tf").alias("doc_freq"))
+    tf = docs.select("_row", "doc_id", F.inline(counted(tokens)).alias("word", "tf"))
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
-    scored = keyed_join(tf, df, "word", "_dw", "inner").withColumn(
+    # The vocabulary grows with the corpus, so its size decides at run time how
+    # it is joined.
+    scored = tf.join(df, "word").withColumn(
         "score", F.col("tf") * F.log((n_docs + 1).cast("double") / (F.col("doc_freq") + 1))
     )
     # A window per document: its size is bounded by the document's vocabulary.
@@ -105,39 +96,37 @@ def clipping_keywords(clippings: DataFrame, stops: list[str], k: int = 5) -> Dat
 
 
 def hashing_tf_java(spark: SparkSession, root: str) -> DataFrame:
-    counts = term_counts(read_table(spark, root, "clippings", row_id="_row"), "text", ("doc_id",), DEFAULT_BUCKETS, "java")
-    return counts.select("doc_id", "bucket", "tf")
+    return term_counts(read_table(spark, root, "clippings"), "text", ("doc_id",), DEFAULT_BUCKETS, "java")
 
 
 def hashing_tf_murmur3(spark: SparkSession, root: str) -> DataFrame:
-    counts = term_counts(read_table(spark, root, "clippings", row_id="_row"), "text", ("doc_id",), DEFAULT_BUCKETS, "murmur3")
-    return counts.select("doc_id", "bucket", "tf")
+    return term_counts(read_table(spark, root, "clippings"), "text", ("doc_id",), DEFAULT_BUCKETS, "murmur3")
 
 
 def idf_weights_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Fit the clippings' IDF weights, store them for reuse, return the store."""
     path = output or fresh_folder(spark, "idf_weights")
-    idf_weights(read_table(spark, root, "clippings", row_id="_row"), "text").write.mode("errorifexists").parquet(path)
+    idf_weights(read_table(spark, root, "clippings"), "text").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def clippings_tfidf(spark: SparkSession, root: str) -> DataFrame:
-    return tfidf(read_table(spark, root, "clippings", row_id="_row"), "text", ("doc_id",))
+    return tfidf(read_table(spark, root, "clippings"), "text", ("doc_id",))
 
 
 def sentence_tfidf_20(spark: SparkSession, root: str) -> DataFrame:
-    out = tfidf(read_table(spark, root, "labelled_sentences", row_id="_row"), "sentence", ("sentence_id", "label"), 20)
+    out = tfidf(read_table(spark, root, "labelled_sentences"), "sentence", ("sentence_id", "label"), 20)
     return out.select("sentence_id", "label", "bucket", "tf", "tfidf")
 
 
 def polarity_tf_features_job(spark: SparkSession, root: str) -> DataFrame:
-    clippings = read_table(spark, root, "clippings", row_id="_row")
+    clippings = read_table(spark, root, "clippings")
     return polarity_tf_features(clippings, read_lookup(spark, root, "polarity_lexicon"))
 
 
 def clipping_keywords_job(spark: SparkSession, root: str) -> DataFrame:
     stops = load_stop_words(read_lookup(spark, root, "stop_words"))
-    return clipping_keywords(read_table(spark, root, "clippings", row_id="_row"), stops)
+    return clipping_keywords(read_table(spark, root, "clippings"), stops)
 
 
 # ---------------------------------------------------------------------------

@@ -8,24 +8,25 @@ table of raw lines (``file``, ``line_no``, ``value``), one row per line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from sentinela.functions.formats import shortest_float_text
 from sentinela.functions.text import normalize_term
 from sentinela.operators.guards import fail_unless, force_evaluation
 from sentinela.schemas import AFFECT_CSV_HEADER, AFFECT_LEXICON, POLARITY_LEXICON
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import read_table
+from sentinela.sources.csv import as_text, is_number, with_types
+from sentinela.sources.tables import read_lookup, read_table
 from sentinela.sources.text import write_single_text_file
 
 STOP_WORDS_RAW = "lists/stopwords_raw.txt"
 AFFECT_NORMS_RAW = "norms/affect_raw.txt"
 POLARITY_CSV = "lexicons/polarity_extra.csv"
-
-# A plain decimal number: optional sign, digits with an optional fraction.
-_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+POLARITY_UPDATE_CSV = "lexicons/polarity_update.csv"
 
 
 def file_lines(term_lines: DataFrame, file: str) -> DataFrame:
@@ -58,7 +59,7 @@ def parse_affect_norms(normalized: DataFrame) -> DataFrame:
     fields = F.split(F.col("value"), ",", -1)
     ok = F.size(fields) == 5
     for i in range(1, 5):
-        ok = ok & ((fields[i] == "") | fields[i].rlike(_DECIMAL))
+        ok = ok & ((fields[i] == "") | is_number(fields[i]))
     message = F.concat(F.lit("Malformed affective-norms line "), F.col("line_no").cast("string"), F.lit(": "), F.col("value"))
     guarded = fail_unless(normalized.withColumn("_f", fields), ok, message)
     f = F.col("_f")
@@ -80,8 +81,36 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     first = lines.agg(F.min("line_no")).scalar()
     body = lines.where(F.col("line_no") > first)
     options = {"mode": "FAILFAST", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
-    parsed = body.select(F.from_csv(F.col("value"), schema.simpleString(), options).alias("_r"))
-    return parsed.select(*[F.col("_r." + field.name).alias(field.name) for field in schema.fields])
+    parsed = body.select(F.from_csv(F.col("value"), as_text(schema).simpleString(), options).alias("_r"))
+    return with_types(parsed.select("_r.*"), schema)
+
+
+def lexicon_records(lines: DataFrame, schema: StructType = POLARITY_LEXICON) -> DataFrame:
+    """``file, line_no, value, good`` and the record's fields for every CSV line
+    after its file's header (line 1).  A good record has all fields, a
+    non-empty word and numbers for scores."""
+    record = as_text(schema).add("_broken", StringType())
+    options = {"mode": "PERMISSIVE", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+    options["columnNameOfCorruptRecord"] = "_broken"
+    body = lines.where(F.col("line_no") > 1)
+    parsed = body.select("file", "line_no", "value", F.from_csv("value", record.simpleString(), options).alias("_r"))
+    word, *scores = [F.col("_r")[field.name] for field in schema.fields]
+    good = F.col("_r._broken").isNull() & word.isNotNull()
+    for score in scores:
+        good = good & is_number(score)
+    typed = [F.col("_r")[field.name].try_cast(field.dataType).alias(field.name) for field in schema.fields]
+    return parsed.select("file", "line_no", "value", F.coalesce(good, F.lit(False)).alias("good"), *typed)
+
+
+def merge_lexicon(lexicon: DataFrame, records: DataFrame, deliveries: Sequence[str]) -> DataFrame:
+    """``word, negative, positive, source``: each word's last good record (later
+    delivery, then later line), and the lexicon's rows of all other words."""
+    order = F.array_position(F.array(*[F.lit(file) for file in deliveries]), F.col("file"))
+    last = F.max(F.struct(order.alias("at"), "line_no", "negative", "positive", "file")).alias("_last")
+    updates = records.where("good").groupBy("word").agg(last)
+    kept = lexicon.join(updates, "word", "left_anti").select("word", "negative", "positive", F.lit("lexicon").alias("source"))
+    new = updates.select("word", "_last.negative", "_last.positive", F.col("_last.file").alias("source"))
+    return kept.unionByName(new)
 
 
 def write_validated_parquet(df: DataFrame, path: str) -> None:
@@ -133,6 +162,24 @@ def lexicon_csv_to_parquet(spark: SparkSession, root: str, file: str = POLARITY_
     return spark.read.parquet(path)
 
 
+def polarity_lexicon_merge(
+    spark: SparkSession,
+    root: str,
+    deliveries: Sequence[str] = (POLARITY_CSV, POLARITY_UPDATE_CSV),
+    output: str | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Store the polarity lexicon brought up to date from delivered CSV files as
+    a new table; unreadable records go to a quarantine table."""
+    path = output or fresh_folder(spark, "polarity_lexicon_merged")
+    lines = read_lookup(spark, root, "term_lines").where(F.col("file").isin(*deliveries))
+    records = lexicon_records(lines)
+    rejects = quarantine or fresh_folder(spark, "polarity_lexicon_quarantine")
+    records.where("NOT good").select("file", "line_no", "value").write.mode("errorifexists").parquet(rejects)
+    merge_lexicon(read_lookup(spark, root, "polarity_lexicon"), records, deliveries).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def lexicon_listing(spark: SparkSession, root: str) -> DataFrame:
     return listing(read_table(spark, root, "polarity_lexicon"))
 

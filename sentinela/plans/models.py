@@ -215,7 +215,7 @@ def expand_polarity_lexicon(clippings: DataFrame, polarity: DataFrame, stops: li
     """The lexicon plus scores for corpus words it lacks.
 
     A corpus word (letter run of 3+, not a stop word) without an exact
-    lexicon entry borrows the mean scores of its most similar scored words:
+    scored entry borrows the mean scores of its most similar scored words:
     first its spelling variants (same word once accents and case are folded
     away), else the scored words sharing its light stem.  Similarity keys are
     equi-join keys, so no pair of words is ever enumerated; scored words are
@@ -231,7 +231,7 @@ def expand_polarity_lexicon(clippings: DataFrame, polarity: DataFrame, stops: li
         F.avg("negative").alias("n2"), F.avg("positive").alias("p2"), F.count_distinct("word").alias("s2")
     )
     words = clippings.select(F.explode(service_tokens(F.col("text"), stops)).alias("word")).distinct()
-    listed = polarity.select(F.col("word").alias("_lw")).distinct()
+    listed = scored.select(F.col("word").alias("_lw")).distinct()
     unscored = keyed_join(words, listed.withColumn("_hit", F.lit(True)), "word", "_lw", "left").where(
         F.col("_hit").isNull()
     ).drop("_hit")

@@ -50,13 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
     When neither is set, a folder below the session's warehouse directory is
-    used, which is the session's own idea of shared storage; it is never a
-    machine-local temporary folder.
+    used, on one machine only: on a cluster that may be a local folder, so the
+    setting is required there.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     return root.rstrip("/")

@@ -28,13 +28,26 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isDirectory()
 
 
-def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """What a job has written to ``path``; no rows if it had none to write."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def same_partitions(stored: DataFrame, fresh: DataFrame, column: str, max_listed: int = 1000) -> DataFrame:
+    """The rows of ``stored`` in those partitions (by ``column``) that ``fresh``
+    has rows for, so that a merge reads no others.  More than ``max_listed``
+    distinct values are replaced by their range."""
+    values = [r[0] for r in fresh.select(column).distinct().limit(max_listed + 1).collect()]
+    if len(values) > max_listed:
+        low, high = fresh.agg(F.min(column), F.max(column)).first()
+        return stored.where(F.col(column).isNull() | F.col(column).between(low, high))
+    known = [v for v in values if v is not None]
+    keep = F.col(column).isin(known)
+    return stored.where(keep | F.col(column).isNull() if None in values else keep)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

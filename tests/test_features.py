@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sentinela.functions.hashing import java_bucket, murmur3_bucket
+from sentinela.functions.hashing import java_bucket
+from sentinela.functions.text import counted
+from sentinela.operators.features import hashed_term_counts
 from sentinela.plans import features
 from tests.oracle import assert_same_rows
 
@@ -10,26 +12,18 @@ WORDS = ["sol", "chuva", "casa", "tempestade"]
 
 def test_bucket_examples(spark):
     df = spark.createDataFrame([(w,) for w in WORDS], "w string")
-    rows = df.select(java_bucket("w", 20).alias("j"), murmur3_bucket("w", 1 << 18).alias("m")).collect()
-    assert [r.j for r in rows] == [4, 15, 8, 4]
-    assert [r.m for r in rows] == [2829, 109142, 137894, 173890]
-
-
-def test_murmur3_buckets_equal_ml_hashing(spark, small_root):
-    from pyspark.ml.feature import HashingTF
-
-    words = (
-        spark.read.parquet(small_root + "/clippings.parquet")
-        .select(F.explode(F.split("text", " ")).alias("w"))
-        .distinct()
-        .limit(300)
-        .collect()
-    )
-    words = [r.w for r in words]
-    htf = HashingTF(numFeatures=1 << 18)
-    df = spark.createDataFrame([(w,) for w in words], "w string")
-    got = {r.w: r.m for r in df.select("w", murmur3_bucket("w", 1 << 18).alias("m")).collect()}
-    assert all(got[w] == htf.indexOf(w) for w in words)
+    assert [r.j for r in df.select(java_bucket("w", 20).alias("j")).collect()] == [4, 15, 8, 4]
+    counts = hashed_term_counts(df, F.array("w", "w"), ["w"], hashing="murmur3")
+    assert [tuple(r) for r in counts.collect()] == list(zip(WORDS, [2829, 109142, 137894, 173890], [2.0] * 4))
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    df = spark.createDataFrame([(1, ["b", "a", "b"]), (2, []), (3, [None, "a"])], "id int, t array<string>")
+    rows = df.select("id", F.inline(counted(F.col("t"))).alias("w", "n"))
+    assert {(r.id, r.w, r.n) for r in rows.collect() if r.w} == {(1, "a", 1), (1, "b", 2), (3, "a", 1)}
+    for hashing in ("java", "murmur3"):
+        plan = hashed_term_counts(df, F.col("t"), ["id"], hashing=hashing)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
 
 
 def test_java_hash_equals_utf16_computation(spark):
