@@ -18,11 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.functions.text import letter_tokens, whitespace_tokens, without_words
+from sentinela.functions.dates import publication_day
+from sentinela.functions.text import fold_accents, letter_tokens, whitespace_tokens, without_words
 from sentinela.operators.explode import explode_tokens
 from sentinela.operators.lookup import collect_word_list, keyed_join
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import read_lookup, read_table, with_row_key
+from sentinela.sources.tables import read_lookup, read_table, read_written, with_row_key
 
 AFFECT_SCORES = ["valence_mean", "valence_sd", "arousal_mean", "arousal_sd"]
 POLARITY_SCORES = ["negative", "positive"]
@@ -79,13 +80,17 @@ def annotate_text(
     stop_words: Sequence[str],
     min_length: int = 3,
     affect_scores: Sequence[str] = ("valence_mean", "arousal_mean"),
+    fold: bool = False,
+    lowercase: bool = False,
 ) -> DataFrame:
     """Annotate any table's text column word by word, passing every input
     column through.
 
     Tokens are maximal runs of ASCII letters and apostrophes of at least
     ``min_length`` characters, case kept; stop words are dropped ignoring
-    case.  Output: the input columns, then ``word``, ``negative``,
+    case.  ``fold`` removes accents and ``lowercase`` capitals before the text is
+    cut into words, so that ``Ação`` is one word and meets ``acao`` in the
+    lexicons, whose words are taken as stored.  Output: the input columns, then ``word``, ``negative``,
     ``positive`` and the affect scores.  Rows without tokens vanish.
     """
     outputs = ["word", *POLARITY_SCORES, *affect_scores]
@@ -93,7 +98,8 @@ def annotate_text(
     clash = [c for c in df.columns if c in outputs or c.startswith("_lex_") or c in reserved]
     if clash:
         raise ValueError(f"input columns collide with annotation columns: {clash}")
-    kept = without_words(letter_tokens(_q(text_col), min_length), stop_words)
+    text = fold_accents(_q(text_col)) if fold else _q(text_col)
+    kept = without_words(letter_tokens(F.lower(text) if lowercase else text, min_length), stop_words)
     exploded = explode_tokens(df, kept, df.columns)
     joined = attach_lexicons(exploded, polarity, affect, affect_scores, salt_by=[F.col("_pos"), F.col("word")])
     return joined.select(*[_q(c) for c in df.columns], *outputs)
@@ -104,18 +110,20 @@ def annotate_clippings(
     polarity: DataFrame,
     affect: DataFrame,
     stop_words: Sequence[str],
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The batch annotation job.
+    """The batch annotation job; ``carry`` names further columns to keep.
 
     Each clipping row gets a new ``doc_id`` (unique per input row, shared by
     its token rows; the supplier id is dropped), tokens of any length are
     kept, and all four affect scores are attached.
     """
     renumbered = with_row_key(clippings).select(
-        F.col("_row").alias("doc_id"), "date", "cat", "sub_cat", "text"
+        F.col("_row").alias("doc_id"), "date", "cat", "sub_cat", "text", *carry
     )
     annotated = annotate_text(renumbered, "text", polarity, affect, stop_words, 1, AFFECT_SCORES)
-    return annotated.select("doc_id", "date", "cat", "sub_cat", "text", "word", *POLARITY_SCORES, *AFFECT_SCORES)
+    scores = [*POLARITY_SCORES, *AFFECT_SCORES]
+    return annotated.select("doc_id", "date", "cat", "sub_cat", "text", "word", *scores, *carry)
 
 
 def write_annotation(annotated: DataFrame, path: str) -> None:
@@ -153,6 +161,12 @@ def text_annotation(spark: SparkSession, root: str) -> DataFrame:
     return annotate_text(read_table(spark, root, "clippings"), "text", polarity, affect, stops)
 
 
+def text_annotation_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """As ``text_annotation``, with accents and capitals removed first."""
+    polarity, affect, stops = load_inputs(spark, root)
+    return annotate_text(read_table(spark, root, "clippings"), "text", polarity, affect, stops, fold=True, lowercase=True)
+
+
 def clippings_annotation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Run the batch annotation job, store it at ``output`` (a new folder by
     default) and return the stored table."""
@@ -163,6 +177,23 @@ def clippings_annotation(spark: SparkSession, root: str, output: str | None = No
     return spark.read.parquet(path)
 
 
+def clippings_annotation_by_day(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The batch annotation stored in one partition per publication day (of
+    clippings without one: NULL), so that a day's report reads that day only.
+
+    Clippings, not their many token rows, are brought together by day first;
+    each day is then written by few tasks and has few files.
+    """
+    path = output or fresh_folder(spark, "clippings_annotation_by_day")
+    polarity, affect, stops = load_inputs(spark, root)
+    clippings = read_table(spark, root, "clippings", row_id="_row", spread=False)
+    dated = clippings.withColumn("publication_day", publication_day(F.col("date")))
+    by_day = dated.repartitionByRange("publication_day", "_row")
+    annotated = annotate_clippings(by_day, polarity, affect, stops, carry=["publication_day"])
+    annotated.write.mode("errorifexists").partitionBy("publication_day").parquet(path)
+    return read_written(spark, path, annotated.schema)
+
+
 def affect_token_matches_job(spark: SparkSession, root: str) -> DataFrame:
     return affect_token_matches(read_table(spark, root, "clippings"), read_lookup(spark, root, "affect_lexicon"))
 
@@ -202,6 +233,11 @@ LEFT JOIN polarity_lexicon p ON p.word = k.word
 LEFT JOIN affect_lexicon a ON a.word = k.word
 """
 
+_FOLDED_SQL = "lower(regexp_replace(strip_accents(text), '[^\\x00-\\x7F]', '', 'g'))"
+TEXT_ANNOTATION_NORMALIZED_SQL = TEXT_ANNOTATION_SQL.replace(
+    "regexp_extract_all(c.text,", f"regexp_extract_all({_FOLDED_SQL},"
+)
+
 AFFECT_TOKEN_MATCHES_SQL = """
 WITH toks AS (
   SELECT date, doc_id, cat, sub_cat, text,

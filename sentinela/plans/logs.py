@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.window import Window
 
 from sentinela.functions.logs import LOG_FIELDS, event_time, parsed_line, reject_reason, utc_date
 from sentinela.operators.guards import fail_unless
 from sentinela.operators.ranking import top_k
 from sentinela.session import fresh_folder
-from sentinela.sources.tables import read_table
+from sentinela.sources.tables import read_table, read_written, same_partitions
 
 
 def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -196,11 +196,56 @@ def lateness_by_written_day(parsed: DataFrame, day_pattern: str = "access-([0-9]
     )
 
 
-def _read_existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+REQUESTS = (
+    "file string, line_no bigint, ip_address string, client_identd string, user_id string, date_time string, "
+    "method string, endpoint string, protocol string, response_code int, content_size bigint, "
+    "event_time timestamp, event_date date"
+)
+
+# Silence after which a client's next request starts a new visit.
+VISIT_GAP_SECONDS = 1800
+
+
+def client_visits(lines: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """``ip_address, visit_start, visit_end, requests, bytes``: each client's
+    requests, split where more than ``gap`` seconds pass between two of them.
+    Lines equal in file and position count once.
+
+    Requests within one slot of ``gap`` seconds always share a visit, so they
+    are added up first.  Only one row per client and slot is then put in
+    order, however many requests a busy client sends.
+    """
+    parsed = parse_access_log(lines).dropDuplicates(["file", "line_no"])
+    timed = parsed.withColumn("_time", event_time("date_time")).where(F.col("_time").isNotNull())
+    slots = timed.groupBy("ip_address", F.floor(F.unix_seconds("_time") / gap).alias("_slot")).agg(
+        F.min("_time").alias("_from"), F.max("_time").alias("_to"), F.count(F.lit(1)).alias("_n"), F.sum("content_size").alias("_bytes")
+    )
+    in_order = Window.partitionBy("ip_address").orderBy("_slot")
+    silence = F.unix_seconds("_from") - F.unix_seconds(F.lag("_to").over(in_order))
+    starts = slots.withColumn("_new", F.coalesce(silence > gap, F.lit(True)).cast("int"))
+    visits = starts.withColumn("_visit", F.sum("_new").over(in_order)).groupBy("ip_address", "_visit").agg(
+        F.min("_from").alias("visit_start"),
+        F.max("_to").alias("visit_end"),
+        F.sum("_n").alias("requests"),
+        F.sum("_bytes").alias("bytes"),
+    )
+    return visits.drop("_visit")
+
+
+def log_files_report(lines: DataFrame) -> DataFrame:
+    """Per log file its lines, the malformed ones and the position of the first
+    of them, and the integer average, minimum and maximum of the valid sizes."""
+    parsed = with_parsed(lines)
+    valid = F.col("_rec.valid")
+    size = F.when(valid, F.col("_rec.content_size"))
+    return parsed.groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~valid).alias("rejected_lines"),
+        F.min(F.when(~valid, F.col("line_no"))).alias("first_rejected"),
+        F.floor(F.try_divide(F.sum(size.cast("decimal(38,0)")), F.count(size))).cast("bigint").alias("avg_size"),
+        F.min(size).alias("min_size"),
+        F.max(size).alias("max_size"),
+    )
 
 
 def ingest_access_log(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> None:
@@ -209,9 +254,9 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, table: str, quarant
 
     Repeated rows collapse to one, and a line already stored (same file and
     line number, from an earlier or overlapping run) is not appended again:
-    the new rows are anti-joined with the stored keys, with the event date in
-    the join so that only the touched date partitions are read.  Invalid
-    lines are merged the same way into the quarantine table.
+    the new rows are anti-joined with the stored keys of the event dates that
+    they have; other partitions are not read.  Invalid lines, which have no
+    date, are merged into the quarantine table by all its keys.
     """
     once = lines.dropDuplicates(["file", "line_no"])
     # The batch of lines being ingested is parsed once and feeds both writes.
@@ -223,7 +268,7 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, table: str, quarant
         records = valid.withColumn("event_time", event_time("date_time")).withColumn(
             "event_date", utc_date("event_time")
         )
-        stored = _read_existing(spark, table, "file string, line_no bigint, event_date date").select(
+        stored = same_partitions(read_written(spark, table, records.schema), records, "event_date").select(
             "file", "line_no", "event_date"
         )
         fresh = records.join(
@@ -236,9 +281,7 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, table: str, quarant
         fresh.write.mode("append").partitionBy("event_date").parquet(table)
 
         bad = parsed.where(~F.col("_rec.valid")).select("file", "line_no", "value")
-        stored_bad = _read_existing(spark, quarantine, "file string, line_no bigint, value string").select(
-            "file", "line_no"
-        )
+        stored_bad = read_written(spark, quarantine, bad.schema).select("file", "line_no")
         bad.join(stored_bad, ["file", "line_no"], "left_anti").write.mode("append").parquet(quarantine)
     finally:
         parsed.unpersist()
@@ -322,9 +365,11 @@ def access_log_ingest(
     target = table or fresh_folder(spark, "access_log_requests")
     rejects = quarantine or fresh_folder(spark, "access_log_ingest_quarantine")
     ingest_access_log(spark, _lines(spark, root), target, rejects)
-    return spark.read.parquet(target).select(
-        "file", "line_no", *LOG_FIELDS, "event_time", "event_date"
-    )
+    return read_written(spark, target, REQUESTS)
+
+
+def access_log_visits(spark: SparkSession, root: str) -> DataFrame:
+    return client_visits(_lines(spark, root))
 
 
 # ---------------------------------------------------------------------------
@@ -427,3 +472,21 @@ ACCESS_LOG_LATENESS_SQL = _over_parsed(
        greatest(max(date_diff('day', day, CAST(try_strptime(regexp_extract(file, 'access-([0-9]{8})', 1), '%Y%m%d') AS DATE))), 0) AS max_days_late
 FROM valid WHERE day IS NOT NULL GROUP BY 1"""
 )
+
+ACCESS_LOG_VISITS_SQL = f"""
+WITH valid AS ({ACCESS_LOG_PARSE_SQL}),
+timed AS (
+  SELECT DISTINCT ON (file, line_no) ip_address, content_size,
+         try_strptime(date_time, '%d/%b/%Y:%H:%M:%S %z') AS t
+  FROM valid
+),
+gaps AS (
+  SELECT *, coalesce(epoch(t) - epoch(lag(t) OVER (PARTITION BY ip_address ORDER BY t)) > 1800, true) AS new
+  FROM timed WHERE t IS NOT NULL
+),
+numbered AS (
+  SELECT *, sum(CAST(new AS INT)) OVER (PARTITION BY ip_address ORDER BY t RANGE UNBOUNDED PRECEDING) AS visit FROM gaps
+)
+SELECT ip_address, min(t) AS visit_start, max(t) AS visit_end, count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS bytes
+FROM numbered GROUP BY ip_address, visit
+"""

@@ -18,8 +18,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from sentinela.functions.text import clean_label, fold_accents, letter_tokens, whitespace_tokens, without_words
+from sentinela.functions.dates import publication_day
+from sentinela.functions.text import clean_label, counted, fold_accents, letter_tokens, whitespace_tokens, without_words
 from sentinela.operators.lookup import keyed_join
 from sentinela.operators.ranking import top_k, top_k_per_group
 from sentinela.plans.annotation import load_stop_words
@@ -151,20 +153,6 @@ def category_sentiment(clippings: DataFrame, polarity: DataFrame, affect: DataFr
     return out.select(F.col("_g").alias("category"), "clippings", "token_rows", "valence_rows", "avg_valence")
 
 
-def publication_day(date: Column) -> Column:
-    """A clipping's day from its date string as delivered: ``yyyy-MM-dd``,
-    optionally with `` HH:mm:ss``, or ``dd/MM/yyyy``; NULL for other forms
-    and for impossible dates."""
-    iso = date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    iso_time = date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    dmy = date.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
-    return (
-        F.when(iso, F.try_to_date(date, "yyyy-MM-dd"))
-        .when(iso_time, F.to_date(F.try_to_timestamp(date, F.lit("yyyy-MM-dd HH:mm:ss"))))
-        .when(dmy, F.try_to_date(date, "dd/MM/yyyy"))
-    )
-
-
 def daily_valence_trend(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str]) -> DataFrame:
     dated = clippings.withColumn("_day", publication_day(F.col("date"))).where(F.col("_day").isNotNull())
     summary = sentiment_by_group(
@@ -287,11 +275,27 @@ def unmatched_token_counts(clippings: DataFrame, polarity: DataFrame, affect: Da
 def word_frequencies(clippings: DataFrame, stops: Sequence[str]) -> DataFrame:
     """``word, n, docs`` over lower-cased corpus tokens; every clippings row
     is its own document, repeats included."""
-    rows = with_row_key(clippings).select("_row", "text")
-    per_row = word_occurrences(rows, corpus_tokens(F.col("text"), stops), ["_row"])
-    return per_row.groupBy("word").agg(
-        F.sum("occ").alias("n"), F.count(F.lit(1)).alias("docs")
-    )
+    per_row = clippings.select(F.inline(counted(corpus_tokens(F.col("text"), stops))).alias("word", "occ"))
+    return per_row.groupBy("word").agg(F.sum("occ").alias("n"), F.count(F.lit(1)).alias("docs"))
+
+
+def trending_words(clippings: DataFrame, stops: Sequence[str], k: int = 20) -> DataFrame:
+    """Per week (its Monday) the ``k`` words whose clippings grew most against
+    the week before: ``growth = (docs + 1) / (previous_docs + 1)``, then more
+    docs, then the word.  Rows repeated whole count once, rows without a
+    publication day not at all."""
+    dated = clippings.distinct().withColumn("_day", publication_day(F.col("date"))).where(F.col("_day").isNotNull())
+    tokens = without_words(letter_tokens(F.lower(fold_accents("text")), 3), stops)
+    words = dated.select(F.trunc("_day", "week").alias("week"), F.explode(F.array_distinct(tokens)).alias("word"))
+    docs = words.groupBy("week", "word").agg(F.count(F.lit(1)).alias("docs"))
+    # One row per week and word is left, so a word's weeks are few.
+    last = Window.partitionBy("word").orderBy("week")
+    follows = F.date_add(F.lag("week").over(last), 7) == F.col("week")
+    previous = F.when(follows, F.lag("docs").over(last)).otherwise(F.lit(0)).cast("bigint")
+    grown = docs.withColumn("previous_docs", previous).withColumn("growth", (F.col("docs") + 1) / (F.col("previous_docs") + 1))
+    order = [F.col("growth").desc(), F.col("docs").desc(), F.col("word").asc()]
+    ranked = top_k_per_group(grown, ["week"], k, order, split_by=["word"])
+    return ranked.select("week", "rank", "word", "docs", "previous_docs", "growth")
 
 
 def top_words_per_category(clippings: DataFrame, stops: Sequence[str], k: int = 10) -> DataFrame:
@@ -426,6 +430,11 @@ def unmatched_token_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_token_counts(*_inputs(spark, root))
 
 
+def trending_words_job(spark: SparkSession, root: str) -> DataFrame:
+    stops = load_stop_words(read_lookup(spark, root, "stop_words"))
+    return trending_words(read_table(spark, root, "clippings"), stops)
+
+
 def word_frequencies_job(spark: SparkSession, root: str) -> DataFrame:
     stops = load_stop_words(read_lookup(spark, root, "stop_words"))
     return word_frequencies(read_table(spark, root, "clippings", row_id="_row"), stops)
@@ -629,3 +638,27 @@ SELECT count(*) AS sentences, count(*) FILTER (WHERE score <> 0) AS predicted,
        count(*) FILTER (WHERE (score > 0 AND label = 1) OR (score < 0 AND label = 0)) AS correct
 FROM j
 """
+
+TRENDING_WORDS_SQL = f"""
+WITH {_STOPS},
+dated AS (
+  SELECT DISTINCT *, CASE
+    WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')
+      THEN try_cast(substr(date, 1, 10) AS DATE)
+    WHEN regexp_full_match(date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE) END AS day
+  FROM clippings
+),
+words AS (
+  SELECT CAST(date_trunc('week', day) AS DATE) AS week, unnest(list_distinct(regexp_extract_all(
+           lower(regexp_replace(strip_accents(text), '[^\\x00-\\x7F]', '', 'g')), '[a-z'']{{3,}}', 0))) AS word
+  FROM dated WHERE day IS NOT NULL
+),
+n AS (SELECT week, word, count(*) AS docs FROM words WHERE word NOT IN (SELECT w FROM stops) GROUP BY ALL),
+grown AS (
+  SELECT n.week, n.word, n.docs, coalesce(p.docs, 0) AS previous_docs, (n.docs + 1) / (coalesce(p.docs, 0) + 1) AS growth
+  FROM n LEFT JOIN n p ON p.word = n.word AND p.week + 7 = n.week
+)
+SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY growth DESC, docs DESC, word) AS INT) AS rank, word,
+       docs, previous_docs, growth
+FROM grown QUALIFY rank <= 20
+"""
