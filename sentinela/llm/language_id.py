@@ -150,6 +150,11 @@ def learn_languages(docs: DataFrame, may_learn: Column | bool = True) -> Languag
         F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}"))
     order = Window.partitionBy("lang").orderBy("order", "excerpt")
     sample = labelled.select("lang", F.xxhash64("doc_id").alias("order"), F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
+    # The hashes are spread evenly, so those of twice the sample are known by
+    # their value; without this, every task would send a sample of its own.
+    sizes = F.broadcast(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")))
+    low = 2.0**64 * 2 * SAMPLE_PER_LANGUAGE / F.col("rows") - 2.0**63
+    sample = sample.join(sizes, "lang").where(F.col("order").cast("double") <= low)
     rows = sample.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PER_LANGUAGE).collect()
     rows = sorted((r.lang, r.place, r.excerpt.encode()) for r in rows if r.excerpt)
     if not rows:
