@@ -37,8 +37,9 @@ def feed_articles(packets: DataFrame) -> DataFrame:
         "text": F.col("attributes")["descricao"],
         "published": F.col("attributes")["dataPublicacao"],
     }
-    first = F.min(F.struct("received_at", *[value.alias(name) for name, value in values.items()])).alias("_first")
-    items = packets.where(F.col("received_at").isNotNull()).groupBy("packet_id").agg(first)
+    unknown = F.col("received_at").isNull().alias("unknown")  # comes last
+    first = F.min(F.struct(unknown, "received_at", *[value.alias(name) for name, value in values.items()])).alias("_first")
+    items = packets.groupBy("packet_id").agg(first)
     return items.select(
         F.lit("feed").alias("source"),
         F.col("packet_id").alias("article_id"),
