@@ -55,7 +55,7 @@ def validate_access_logs(lines: DataFrame, mode: str = "fail") -> DataFrame:
     parsed = with_parsed(lines)
     valid = F.col("_rec.valid")
     if mode == "fail":
-        out = fail_unless(parsed, valid, F.concat(F.lit("Cannot parse log line: "), F.col("value")))
+        out = fail_unless(parsed, valid, F.concat(F.lit("Malformed access-log line: "), F.col("value")))
     elif mode == "drop":
         out = parsed.where(valid)
     elif mode == "rejects":
@@ -88,7 +88,7 @@ def content_size_report(lines: DataFrame) -> DataFrame:
     The guard sits in a filter, so it is evaluated even though only the size
     column is read afterwards."""
     parsed = with_parsed(lines)
-    guarded = fail_unless(parsed, F.col("_rec.valid"), F.concat(F.lit("Cannot parse log line: "), F.col("value")))
+    guarded = fail_unless(parsed, F.col("_rec.valid"), F.concat(F.lit("Malformed access-log line: "), F.col("value")))
     sized = guarded.select(F.col("_rec.content_size").alias("content_size"))
     return sized.agg(*size_stats(sized))
 

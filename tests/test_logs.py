@@ -39,7 +39,7 @@ def test_grammar_edge_cases(spark):
 
 
 def test_report_fails_on_malformed_line_and_quotes_it(spark):
-    with pytest.raises(Exception, match="Cannot parse log line: 192.0.2.5"):
+    with pytest.raises(Exception, match="Malformed access-log line: 192.0.2.5"):
         logs.content_size_report(_edge(spark, EDGE_LINES[:5])).collect()
 
 
@@ -111,7 +111,7 @@ def test_validate_modes_partition_the_input(spark):
     kept = {r.line_no for r in logs.validate_access_logs(lines, "drop").collect()}
     rejected = {r.line_no for r in logs.validate_access_logs(lines, "rejects").collect()}
     assert kept == {1, 2, 3, 4, 12} and kept | rejected == set(range(1, len(EDGE_LINES) + 1)) and not kept & rejected
-    with pytest.raises(Exception, match="Cannot parse log line"):
+    with pytest.raises(Exception, match="Malformed access-log line"):
         logs.validate_access_logs(lines, "fail").collect()
 
 
