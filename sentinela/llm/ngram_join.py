@@ -95,6 +95,12 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, percent:
     return map_texts(texts, sign, "id bigint, n_shingles bigint, digest binary, keys array<bigint>")
 
 
+def probe(sorted_tokens: np.ndarray, wanted: np.ndarray) -> int:
+    """How many of ``wanted`` a set holds, by binary search for each."""
+    places = np.searchsorted(sorted_tokens, wanted)
+    return int((sorted_tokens[np.minimum(places, len(sorted_tokens) - 1)] == wanted).sum())
+
+
 class Links:
     """Union of numbered sets, by a label per set."""
 
@@ -145,7 +151,7 @@ def search_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
             probed = counts[candidates]
         else:
             probed = np.array(
-                [counts[c] + np.isin(long, tokens[starts[c] : starts[c + 1]], assume_unique=True).sum() for c in candidates],
+                [counts[c] + probe(tokens[starts[c] : starts[c + 1]], long) for c in candidates],
                 np.int64,
             )
         overlap = 100 * probed >= percent * (size + sizes[candidates] - probed)
