@@ -1,5 +1,5 @@
 """Fitted text models: the token-cleaning pipeline, a sentence sentiment
-classifier, word embeddings and polarity-lexicon expansion.
+classifier, topics of notes, word embeddings and polarity-lexicon expansion.
 
 All training runs on Spark ML estimators (distributed fits over the rows);
 fitted models are saved next to the job's outputs and reloaded before
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -149,6 +150,49 @@ def sentence_label_classifier(spark: SparkSession, root: str, work: str | None =
     return scored
 
 
+# ---------------------------------------------------------------------------
+# Topics of notes.
+
+
+def topic_pipeline(notes: int, text_col: str = "body", topics: int = 20, vocabulary: int = 1 << 13) -> Pipeline:
+    """Word counts as one vector column (``counts``), then latent Dirichlet
+    allocation; ``notes`` is the number of notes to learn from.
+
+    Words in over a twentieth of the notes are general ones and say nothing
+    about the topic.  Of the others, the ``vocabulary`` most frequent are
+    counted, which bounds the model.  Each of the 40 steps of the fit reads a
+    fifth of the notes.
+    """
+    return Pipeline(
+        stages=[
+            FoldedLowerText(inputCol=text_col, outputCol="_text"),
+            RegexTokenizer(inputCol="_text", outputCol="_words", pattern="[a-z']{3,}", gaps=False, toLowercase=False),
+            CountVectorizer(inputCol="_words", outputCol="counts", vocabSize=vocabulary, minDF=2.0, maxDF=max(notes / 20, 10.0)),
+            LDA(featuresCol="counts", k=topics, maxIter=40, subsamplingRate=0.2, learningOffset=10.0, seed=1),
+        ]
+    )
+
+
+def assign_topics(model: PipelineModel, notes: DataFrame) -> DataFrame:
+    """``note_id, topic, share``: every note's strongest topic.  A note without
+    a word of the vocabulary gets topic 0 with share 0."""
+    shares = model.transform(notes).select("note_id", vector_to_array("topicDistribution").alias("shares"))
+    share = F.array_max("shares")
+    return shares.select("note_id", (F.array_position("shares", share) - 1).cast("int").alias("topic"), share.alias("share"))
+
+
+def wire_note_topics(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Learn topics from the agency notes' words, save the model, reload it and
+    give each note with a text its main topic."""
+    path = model_path or fresh_folder(spark, "wire_note_topics")
+    notes = read_table(spark, root, "wire_notes").where(F.col("body").isNotNull())
+    number = notes.count()
+    if not number:
+        return notes.select("note_id", F.lit(0).alias("topic"), F.lit(0.0).alias("share"))
+    topic_pipeline(number).fit(notes).write().save(path)
+    return assign_topics(PipelineModel.load(path), notes)
+
+
 # ---------------------------------------------------------------------------
 # Word embeddings.
 

@@ -46,6 +46,17 @@ def test_classifier_saves_reloads_and_beats_chance(spark, mid_root, scratch_dir)
     assert metrics.accuracy > 0.65
 
 
+def test_topics_of_notes_follow_their_desks(spark, mid_root, odd_root, scratch_dir):
+    topics = models.wire_note_topics(spark, mid_root, model_path=scratch_dir + "/topics").cache()
+    notes = read_table(spark, mid_root, "wire_notes").where("body IS NOT NULL")
+    assert topics.count() == notes.count()
+    assert topics.where("topic NOT BETWEEN 0 AND 19 OR share NOT BETWEEN 0 AND 1").isEmpty()
+    desks = notes.where("desk IS NOT NULL").select("note_id", "desk").distinct()
+    pairs = topics.distinct().join(desks, "note_id").groupBy("topic", "desk").count().toPandas()
+    assert pairs.groupby("topic")["count"].max().sum() >= 0.6 * pairs["count"].sum()
+    assert models.wire_note_topics(spark, odd_root).count() == read_table(spark, odd_root, "wire_notes").where("body IS NOT NULL").count()
+
+
 def test_embeddings_place_interchangeable_words_together(spark, scratch_dir):
     import random
 
