@@ -13,7 +13,7 @@ import sys
 import unicodedata
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The six characters that count as whitespace in tokens and log lines:
@@ -96,14 +96,18 @@ def letter_tokens(col: Column | str, min_length: int = 1) -> Column:
     return F.coalesce(tokens, F.array().cast("array<string>"))
 
 
-def without_words(tokens: Column | str, words: Iterable[str], ignore_case: bool = True) -> Column:
+def without_words(tokens: Column | str, words: Iterable[str] | DataFrame, ignore_case: bool = True) -> Column:
     """Drop listed words from a token array, keeping order and repeats.
 
     With ``ignore_case`` a token is dropped when its lower-case form equals the
     lower-case form of a listed word.  The list is inlined as an ``IN`` set,
-    which the optimizer turns into a hash-set probe.
+    which the optimizer turns into a hash-set probe.  A list too long for that
+    comes as a table and is not applied here but by
+    ``operators.lookup.drop_listed``, once each token is a row.
     """
     t = F.col(tokens) if isinstance(tokens, str) else tokens
+    if isinstance(words, DataFrame):
+        return t
     if ignore_case:
         listed = sorted({w.lower() for w in words if w is not None})
     else:

@@ -4,12 +4,12 @@ A side is broadcast, or a list is brought to the driver, only after a
 bounded count proves it small: ``limit(bound + 1).count()`` reads at most
 ``bound + 1`` rows, whatever the table's size.  Beyond the bound the join
 falls back to a shuffle join whose hot keys are split by salting, and a word
-list that is too long is an error rather than a driver out-of-memory.
+list that is too long stays a table, whose words are dropped by an anti join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +31,30 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
-def collect_word_list(df: DataFrame, column: str, max_words: int = WORD_LIST_MAX, lower: bool = False) -> list[str]:
-    """Distinct non-NULL values of a word-list column, checked to be bounded."""
+def word_list(df: DataFrame, column: str, max_words: int | None = None, lower: bool = False) -> list[str] | DataFrame:
+    """Distinct non-NULL values of a word-list column: a list, or above
+    ``max_words`` (``WORD_LIST_MAX`` by default) a table with column ``w``."""
+    max_words = WORD_LIST_MAX if max_words is None else max_words
     c = F.lower(F.col(column)) if lower else F.col(column)
     words = df.select(c.alias("w")).where(F.col("w").isNotNull()).distinct()
     rows = words.limit(max_words + 1).collect()
     if len(rows) > max_words:
-        raise ValueError(f"word list has more than {max_words} distinct entries")
+        return words
     return sorted(r.w for r in rows)
 
 
+def drop_listed(rows: DataFrame, column: str, words: Iterable[str] | DataFrame) -> DataFrame:
+    """``rows`` without those whose ``column`` is a word of a list that is kept
+    as a table, ignoring case.
+
+    Shorter lists leave ``rows`` as they are: ``functions.text.without_words``
+    has applied them to the tokens already.
+    """
+    if not isinstance(words, DataFrame):
+        return rows
+    return rows.join(words.select(F.col("w").alias("_listed")), F.lower(column) == F.col("_listed"), "left_anti")
+
+
 def keyed_join(
     left: DataFrame,
     right: DataFrame,

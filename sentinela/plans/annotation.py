@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentinela.functions.dates import publication_day
 from sentinela.functions.text import fold_accents, letter_tokens, whitespace_tokens, without_words
 from sentinela.operators.explode import explode_tokens
-from sentinela.operators.lookup import collect_word_list, keyed_join
+from sentinela.operators.lookup import drop_listed, keyed_join, word_list
 from sentinela.session import fresh_folder
 from sentinela.sources.tables import read_lookup, read_table, read_written, with_row_key
 
@@ -35,12 +35,13 @@ def _q(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def load_stop_words(stop_words: DataFrame, column: str = "value") -> list[str]:
-    """The stop list, lower-cased, for case-insensitive removal."""
-    return collect_word_list(stop_words, column, lower=True)
+def load_stop_words(stop_words: DataFrame, column: str = "value") -> list[str] | DataFrame:
+    """The stop list, lower-cased, for case-insensitive removal; a very long
+    one stays a table."""
+    return word_list(stop_words, column, lower=True)
 
 
-def load_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def load_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str] | DataFrame]:
     """Polarity lexicon, affect lexicon and stop list, read from stored tables."""
     polarity = read_lookup(spark, root, "polarity_lexicon")
     affect = read_lookup(spark, root, "affect_lexicon")
@@ -77,7 +78,7 @@ def annotate_text(
     text_col: str,
     polarity: DataFrame,
     affect: DataFrame,
-    stop_words: Sequence[str],
+    stop_words: Sequence[str] | DataFrame,
     min_length: int = 3,
     affect_scores: Sequence[str] = ("valence_mean", "arousal_mean"),
     fold: bool = False,
@@ -100,7 +101,7 @@ def annotate_text(
         raise ValueError(f"input columns collide with annotation columns: {clash}")
     text = fold_accents(_q(text_col)) if fold else _q(text_col)
     kept = without_words(letter_tokens(F.lower(text) if lowercase else text, min_length), stop_words)
-    exploded = explode_tokens(df, kept, df.columns)
+    exploded = drop_listed(explode_tokens(df, kept, df.columns), "word", stop_words)
     joined = attach_lexicons(exploded, polarity, affect, affect_scores, salt_by=[F.col("_pos"), F.col("word")])
     return joined.select(*[_q(c) for c in df.columns], *outputs)
 
@@ -109,7 +110,7 @@ def annotate_clippings(
     clippings: DataFrame,
     polarity: DataFrame,
     affect: DataFrame,
-    stop_words: Sequence[str],
+    stop_words: Sequence[str] | DataFrame,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """The batch annotation job; ``carry`` names further columns to keep.

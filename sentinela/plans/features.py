@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentinela.functions.text import counted, letter_tokens, whitespace_tokens, without_words
 from sentinela.operators.explode import explode_tokens
 from sentinela.operators.features import DEFAULT_BUCKETS, apply_idf, fit_idf, hashed_term_counts, java_term_counts
-from sentinela.operators.lookup import keyed_join
+from sentinela.operators.lookup import drop_listed, keyed_join
 from sentinela.plans.annotation import load_stop_words
 from sentinela.session import fresh_folder
 from sentinela.sources.tables import read_lookup, read_table
@@ -71,13 +71,14 @@ def polarity_tf_features(clippings: DataFrame, polarity: DataFrame, num_buckets:
     return matched.select(*carry, "word", "negative", "positive", "tf_buckets", "tf_counts")
 
 
-def clipping_keywords(clippings: DataFrame, stops: list[str], k: int = 5) -> DataFrame:
+def clipping_keywords(clippings: DataFrame, stops: list[str] | DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest word-level TF-IDF words of each distinct
     (doc_id, text) document, ranked by score then word."""
     docs = clippings.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     docs = docs.dropDuplicates(["doc_id", "text"]).withColumn("_row", F.xxhash64("text"))
     tokens = without_words(F.transform(letter_tokens("text", 3), F.lower), stops)
     tf = docs.select("_row", "doc_id", F.inline(counted(tokens)).alias("word", "tf"))
+    tf = drop_listed(tf, "word", stops)
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     # The vocabulary grows with the corpus, so its size decides at run time how

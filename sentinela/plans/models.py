@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.functions.text import fold_accents, letter_tokens
-from sentinela.operators.lookup import keyed_join
+from sentinela.operators.lookup import drop_listed, keyed_join
 from sentinela.plans.annotation import load_stop_words
 from sentinela.plans.reports import service_tokens
 from sentinela.session import fresh_folder
@@ -79,6 +79,8 @@ def token_cleaning_model(spark: SparkSession, root: str, model_path: str | None
     path = model_path or fresh_folder(spark, "token_cleaning_model")
     sentences = read_table(spark, root, "labelled_sentences")
     stops = load_stop_words(read_lookup(spark, root, "stop_words"))
+    if isinstance(stops, DataFrame):
+        raise ValueError("the stop list is too long to be saved inside a model")
     token_cleaning_pipeline("sentence", stops).fit(sentences).write().save(path)
     return PipelineModel.load(path).transform(sentences).select("sentence_id", "filtered")
 
@@ -255,7 +257,7 @@ def light_stem(word: Column) -> Column:
     return F.when(F.length(stem) >= 3, stem).otherwise(base)
 
 
-def expand_polarity_lexicon(clippings: DataFrame, polarity: DataFrame, stops: list[str]) -> DataFrame:
+def expand_polarity_lexicon(clippings: DataFrame, polarity: DataFrame, stops: list[str] | DataFrame) -> DataFrame:
     """The lexicon plus scores for corpus words it lacks.
 
     A corpus word (letter run of 3+, not a stop word) without an exact
@@ -275,6 +277,7 @@ def expand_polarity_lexicon(clippings: DataFrame, polarity: DataFrame, stops: li
         F.avg("negative").alias("n2"), F.avg("positive").alias("p2"), F.count_distinct("word").alias("s2")
     )
     words = clippings.select(F.explode(service_tokens(F.col("text"), stops)).alias("word")).distinct()
+    words = drop_listed(words, "word", stops)
     listed = scored.select(F.col("word").alias("_lw")).distinct()
     unscored = keyed_join(words, listed.withColumn("_hit", F.lit(True)), "word", "_lw", "left").where(
         F.col("_hit").isNull()

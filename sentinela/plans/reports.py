@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from sentinela.functions.dates import publication_day
 from sentinela.functions.text import clean_label, counted, fold_accents, letter_tokens, whitespace_tokens, without_words
-from sentinela.operators.lookup import keyed_join
+from sentinela.operators.lookup import drop_listed, keyed_join
 from sentinela.operators.ranking import top_k, top_k_per_group
 from sentinela.plans.annotation import load_stop_words
 from sentinela.sources.tables import read_lookup, read_table, with_row_key
@@ -52,13 +52,17 @@ def affect_word_stats(affect: DataFrame) -> DataFrame:
     )
 
 
-def word_occurrences(df: DataFrame, tokens: Column, groups: Sequence[str] = ()) -> DataFrame:
-    """``groups..., word, occ``: occurrences of each token per group."""
-    return (
+def word_occurrences(
+    df: DataFrame, tokens: Column, groups: Sequence[str] = (), stops: Sequence[str] | DataFrame = ()
+) -> DataFrame:
+    """``groups..., word, occ``: occurrences of each token per group.  A stop
+    list kept as a table is applied to the counts."""
+    counts = (
         df.select(*groups, F.explode(tokens).alias("word"))
         .groupBy(*groups, "word")
         .agg(F.count(F.lit(1)).alias("occ"))
     )
+    return drop_listed(counts, "word", stops)
 
 
 def with_lexicon_stats(occurrences: DataFrame, polarity: DataFrame, affect: DataFrame) -> DataFrame:
@@ -87,19 +91,19 @@ def pair_measures() -> dict[str, Column]:
     }
 
 
-def service_tokens(text: Column, stops: Sequence[str]) -> Column:
+def service_tokens(text: Column, stops: Sequence[str] | DataFrame) -> Column:
     """Tokens of the streaming service: letter runs of 3+, case kept, stop
     words dropped ignoring case."""
     return without_words(letter_tokens(text, 3), stops)
 
 
-def batch_tokens(text: Column, stops: Sequence[str]) -> Column:
+def batch_tokens(text: Column, stops: Sequence[str] | DataFrame) -> Column:
     """Tokens of the batch job: letter runs of any length, case kept, stop
     words dropped ignoring case."""
     return without_words(letter_tokens(text, 1), stops)
 
 
-def corpus_tokens(text: Column, stops: Sequence[str]) -> Column:
+def corpus_tokens(text: Column, stops: Sequence[str] | DataFrame) -> Column:
     """Lower-cased letter runs of 3+ for corpus statistics, stop words dropped."""
     return without_words(F.transform(letter_tokens(text, 3), F.lower), stops)
 
@@ -114,19 +118,19 @@ def sentiment_by_group(
     text: Column,
     polarity: DataFrame,
     affect: DataFrame,
-    stops: Sequence[str],
+    stops: Sequence[str] | DataFrame,
     measures: Sequence[str],
 ) -> DataFrame:
     """``group, measures...`` over the annotation pairs of each group's rows;
     groups without pairs are absent."""
     keyed = rows.select(group.alias("_g"), text.alias("_text"))
-    occ = word_occurrences(keyed, service_tokens(F.col("_text"), stops), ["_g"])
+    occ = word_occurrences(keyed, service_tokens(F.col("_text"), stops), ["_g"], stops=stops)
     stats = with_lexicon_stats(occ, polarity, affect)
     m = pair_measures()
     return stats.groupBy("_g").agg(*[m[name].alias(name) for name in measures])
 
 
-def clipping_sentiment_summary(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str]) -> DataFrame:
+def clipping_sentiment_summary(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
     rows = clippings.where(F.col("doc_id").isNotNull())
     out = sentiment_by_group(
         rows, F.col("doc_id"), F.col("text"), polarity, affect, stops,
@@ -144,7 +148,7 @@ def _with_row_counts(summary: DataFrame, rows: DataFrame, group: Column, name: s
     return joined.fillna(fill)
 
 
-def category_sentiment(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str]) -> DataFrame:
+def category_sentiment(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
     category = clean_label("cat")
     summary = sentiment_by_group(
         clippings, category, F.col("text"), polarity, affect, stops, ["token_rows", "valence_rows", "avg_valence"]
@@ -153,7 +157,7 @@ def category_sentiment(clippings: DataFrame, polarity: DataFrame, affect: DataFr
     return out.select(F.col("_g").alias("category"), "clippings", "token_rows", "valence_rows", "avg_valence")
 
 
-def daily_valence_trend(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str]) -> DataFrame:
+def daily_valence_trend(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
     dated = clippings.withColumn("_day", publication_day(F.col("date"))).where(F.col("_day").isNotNull())
     summary = sentiment_by_group(
         dated, F.col("_day"), F.col("text"), polarity, affect, stops, ["valence_rows", "avg_valence"]
@@ -162,7 +166,7 @@ def daily_valence_trend(clippings: DataFrame, polarity: DataFrame, affect: DataF
     return out.select(F.col("_g").alias("day"), "clippings", "valence_rows", "avg_valence")
 
 
-def outlet_sentiment(packets: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str]) -> DataFrame:
+def outlet_sentiment(packets: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
     outlet = F.col("attributes").getItem("nomePeriodico")
     description = fold_accents(F.col("attributes").getItem("descricao"))
     out = sentiment_by_group(
@@ -176,9 +180,10 @@ def outlet_sentiment(packets: DataFrame, polarity: DataFrame, affect: DataFrame,
 # Scored words of the batch annotation.
 
 
-def scored_tokens(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str]) -> DataFrame:
+def scored_tokens(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
     """``word, valence_mean`` for every annotation row with a valence."""
     tokens = clippings.select(F.posexplode(batch_tokens(F.col("text"), stops)).alias("_pos", "word"))
+    tokens = drop_listed(tokens, "word", stops)
     pol = polarity.select("word")
     aff = affect.select("word", "valence_mean").where(F.col("valence_mean").isNotNull())
     with_pol = keyed_join(tokens, pol.withColumnRenamed("word", "_lex_word"), "word", "_lex_word", "left",
@@ -188,9 +193,9 @@ def scored_tokens(clippings: DataFrame, polarity: DataFrame, affect: DataFrame,
     return scored.select("word", "valence_mean")
 
 
-def valence_word_counts(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str]) -> DataFrame:
+def valence_word_counts(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
     """``word, valence_mean, n``: annotation rows per scored (word, valence)."""
-    occ = word_occurrences(clippings, batch_tokens(F.col("text"), stops))
+    occ = word_occurrences(clippings, batch_tokens(F.col("text"), stops), stops=stops)
     pol = polarity.groupBy(F.col("word").alias("_pw")).agg(F.count(F.lit(1)).alias("p_rows"))
     aff = (
         affect.where(F.col("valence_mean").isNotNull())
@@ -203,10 +208,11 @@ def valence_word_counts(clippings: DataFrame, polarity: DataFrame, affect: DataF
     )
 
 
-def valence_vocabulary(clippings: DataFrame, affect: DataFrame, stops: Sequence[str]) -> DataFrame:
+def valence_vocabulary(clippings: DataFrame, affect: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
     """Distinct scored (word, valence) pairs; the count is taken after
     removing repeats, so it is always one."""
     words = clippings.select(F.explode(batch_tokens(F.col("text"), stops)).alias("word")).distinct()
+    words = drop_listed(words, "word", stops)
     aff = affect.where(F.col("valence_mean").isNotNull()).select(F.col("word").alias("_aw"), "valence_mean").distinct()
     pairs = keyed_join(words, aff, "word", "_aw", "inner")
     return pairs.select("word", "valence_mean", F.lit(1).cast("bigint").alias("n"))
@@ -246,13 +252,13 @@ def _lexicon_words(polarity: DataFrame, affect: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences_with_coverage(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str]) -> DataFrame:
-    occ = word_occurrences(clippings, service_tokens(F.col("text"), stops))
+def _occurrences_with_coverage(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
+    occ = word_occurrences(clippings, service_tokens(F.col("text"), stops), stops=stops)
     joined = keyed_join(occ, _lexicon_words(polarity, affect), "word", "_lw", "left")
     return joined.fillna({"in_pol": False, "in_aff": False})
 
 
-def lexicon_coverage(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str]) -> DataFrame:
+def lexicon_coverage(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
     cov = _occurrences_with_coverage(clippings, polarity, affect, stops)
     hit = F.col("in_pol") | F.col("in_aff")
     occ = F.col("occ")
@@ -267,19 +273,20 @@ def lexicon_coverage(clippings: DataFrame, polarity: DataFrame, affect: DataFram
     )
 
 
-def unmatched_token_counts(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str]) -> DataFrame:
+def unmatched_token_counts(clippings: DataFrame, polarity: DataFrame, affect: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
     cov = _occurrences_with_coverage(clippings, polarity, affect, stops)
     return cov.where(~(F.col("in_pol") | F.col("in_aff"))).select("word", F.col("occ").alias("n"))
 
 
-def word_frequencies(clippings: DataFrame, stops: Sequence[str]) -> DataFrame:
+def word_frequencies(clippings: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
     """``word, n, docs`` over lower-cased corpus tokens; every clippings row
     is its own document, repeats included."""
     per_row = clippings.select(F.inline(counted(corpus_tokens(F.col("text"), stops))).alias("word", "occ"))
-    return per_row.groupBy("word").agg(F.sum("occ").alias("n"), F.count(F.lit(1)).alias("docs"))
+    words = per_row.groupBy("word").agg(F.sum("occ").alias("n"), F.count(F.lit(1)).alias("docs"))
+    return drop_listed(words, "word", stops)
 
 
-def trending_words(clippings: DataFrame, stops: Sequence[str], k: int = 20) -> DataFrame:
+def trending_words(clippings: DataFrame, stops: Sequence[str] | DataFrame, k: int = 20) -> DataFrame:
     """Per week (its Monday) the ``k`` words whose clippings grew most against
     the week before: ``growth = (docs + 1) / (previous_docs + 1)``, then more
     docs, then the word.  Rows repeated whole count once, rows without a
@@ -287,7 +294,7 @@ def trending_words(clippings: DataFrame, stops: Sequence[str], k: int = 20) -> D
     dated = clippings.distinct().withColumn("_day", publication_day(F.col("date"))).where(F.col("_day").isNotNull())
     tokens = without_words(letter_tokens(F.lower(fold_accents("text")), 3), stops)
     words = dated.select(F.trunc("_day", "week").alias("week"), F.explode(F.array_distinct(tokens)).alias("word"))
-    docs = words.groupBy("week", "word").agg(F.count(F.lit(1)).alias("docs"))
+    docs = drop_listed(words.groupBy("week", "word").agg(F.count(F.lit(1)).alias("docs")), "word", stops)
     # One row per week and word is left, so a word's weeks are few.
     last = Window.partitionBy("word").orderBy("week")
     follows = F.date_add(F.lag("week").over(last), 7) == F.col("week")
@@ -298,9 +305,9 @@ def trending_words(clippings: DataFrame, stops: Sequence[str], k: int = 20) -> D
     return ranked.select("week", "rank", "word", "docs", "previous_docs", "growth")
 
 
-def top_words_per_category(clippings: DataFrame, stops: Sequence[str], k: int = 10) -> DataFrame:
+def top_words_per_category(clippings: DataFrame, stops: Sequence[str] | DataFrame, k: int = 10) -> DataFrame:
     rows = clippings.select(clean_label("cat").alias("category"), "text")
-    counts = word_occurrences(rows, corpus_tokens(F.col("text"), stops), ["category"]).withColumnRenamed("occ", "n")
+    counts = word_occurrences(rows, corpus_tokens(F.col("text"), stops), ["category"], stops=stops).withColumnRenamed("occ", "n")
     ranked = top_k_per_group(
         counts, ["category"], k, [F.col("n").desc(), F.col("word").asc()], split_by=["word"]
     )
@@ -317,11 +324,11 @@ def vocabulary_size_estimate(clippings: DataFrame, rsd: float = 0.0075) -> DataF
     return words.agg(F.approx_count_distinct("w", rsd).cast("double").alias("distinct_words_estimate"))
 
 
-def frequent_words(clippings: DataFrame, stops: Sequence[str], share: float = 0.005) -> DataFrame:
+def frequent_words(clippings: DataFrame, stops: Sequence[str] | DataFrame, share: float = 0.005) -> DataFrame:
     """Words making up at least ``share`` of all corpus tokens, with their
     counts.  Counts are exact (a partial-aggregated word count, whose size is
     the vocabulary); the total is a scalar subquery over the same counts."""
-    counts = word_occurrences(clippings, corpus_tokens(F.col("text"), stops))
+    counts = word_occurrences(clippings, corpus_tokens(F.col("text"), stops), stops=stops)
     total = counts.agg(F.sum("occ")).scalar()
     return counts.where(F.col("occ") >= F.lit(share) * total).select(
         "word", F.col("occ").cast("double").alias("n_estimate")
@@ -345,7 +352,7 @@ def lexicon_key_conflicts(polarity: DataFrame, affect: DataFrame) -> DataFrame:
     )
 
 
-def lexicon_label_agreement(sentences: DataFrame, polarity: DataFrame, stops: Sequence[str]) -> DataFrame:
+def lexicon_label_agreement(sentences: DataFrame, polarity: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
     """How often the sign of a sentence's summed net polarity agrees with its
     human label.  Each sentence row is one unit (repeats count); rows without
     scored tokens have no prediction."""
@@ -359,6 +366,8 @@ def lexicon_label_agreement(sentences: DataFrame, polarity: DataFrame, stops: Se
         .groupBy(F.col("word").alias("_pw"))
         .agg(F.sum(_d("positive") - _d("negative")).alias("net"))
     )
+    # A sentence counts even if all its words are on the list.
+    net = drop_listed(net, "_pw", stops)
     scored = keyed_join(exploded, net, "word", "_pw", "left", salt_by=[F.col("_row"), F.col("_pos")])
     per_row = scored.groupBy("_row", "label").agg(F.coalesce(F.sum("net"), F.lit(0.0)).alias("score"))
     prediction = F.when(F.col("score") > 0, 1).when(F.col("score") < 0, 0)

@@ -7,10 +7,11 @@ and aggregated without array columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.text import fold_accents, letter_tokens, whitespace_tokens, without_words
+from sentinela.operators.lookup import drop_listed
 from sentinela.operators.row_ids import assign_row_ids
 from sentinela.plans.annotation import load_stop_words
 from sentinela.sources.tables import read_lookup, read_table
@@ -42,7 +43,13 @@ def tokenize_letters_min3(spark: SparkSession, root: str) -> DataFrame:
 def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
     stops = load_stop_words(read_lookup(spark, root, "stop_words"))
     kept = without_words(letter_tokens("text", 1), stops)
-    return token_rows(read_table(spark, root, "clippings"), kept)
+    if not isinstance(stops, DataFrame):
+        return token_rows(read_table(spark, root, "clippings"), kept)
+    clippings = read_table(spark, root, "clippings", row_id="_row")
+    rows = drop_listed(clippings.select("doc_id", "_row", F.posexplode(kept).alias("_pos", "token")), "token", stops)
+    # Positions count the tokens that are left of a clipping.
+    place = F.row_number().over(Window.partitionBy("_row").orderBy("_pos")) - 1
+    return rows.select("doc_id", place.alias("pos"), "token")
 
 
 CLIPPING_ORDER = ["doc_id", "date", "cat", "sub_cat", "text"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sentinela.functions.text import fold_accents
-from sentinela.operators.lookup import keyed_join
+from sentinela.operators.lookup import drop_listed, keyed_join
 from sentinela.plans.annotation import annotate_text, load_inputs
 from sentinela.plans.reports import service_tokens
 from sentinela.schemas import FEED_ITEM_KEYS, FEED_PACKETS
@@ -143,7 +143,7 @@ def feed_window_recent_items(spark: SparkSession, root: str, table: str | None =
     return latest_per_key(read_batches(spark, out, counts.schema), ["window_start"]).select("window_start", "window_end", "items")
 
 
-def valence_word_counts_stream(packets: DataFrame, polarity: DataFrame, affect: DataFrame, stops: list[str]) -> DataFrame:
+def valence_word_counts_stream(packets: DataFrame, polarity: DataFrame, affect: DataFrame, stops: list[str] | DataFrame) -> DataFrame:
     """Running count of annotation pairs with a valence, per description word.
 
     Each occurrence of word w yields ``max(1, polarity rows of w) * (affect
@@ -162,6 +162,7 @@ def valence_word_counts_stream(packets: DataFrame, polarity: DataFrame, affect:
     )
     description = fold_accents(F.col("attributes").getItem("descricao"))
     tokens = packets.select("packet_id", F.posexplode(service_tokens(description, stops)).alias("_pos", "word"))
+    tokens = drop_listed(tokens, "word", stops)
     scored = keyed_join(tokens, weights, "word", "_ww", "inner", salt_by=[F.col("packet_id"), F.col("_pos")])
     return scored.groupBy("word").agg(F.sum("weight").alias("n"))
 
