@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.llm.common import prepare_session, stored
+from sentinela.sources.tables import read_table
 
 # Verdict, host and path prefix.  A rule fits its host and all subdomains.
 RULES = (
@@ -110,3 +111,8 @@ def judge_pages(pages: DataFrame, links: DataFrame | None = None, rules: Sequenc
     return judged.join(distrust, "host", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", suspect).alias("verdict"), "distrust"
     )
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Verdicts on the stored pages, by the rules and the links in their HTML."""
+    return judge_pages(read_table(spark, tables, "pages", spread=False))
