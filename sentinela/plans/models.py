@@ -257,17 +257,52 @@ def light_stem(word: Column) -> Column:
     return F.when(F.length(stem) >= 3, stem).otherwise(base)
 
 
+def letter_runs(word: Column, longest: int = 12) -> Column:
+    """Distinct runs of 1 to ``longest`` consecutive letters of a word, folded
+    and lower-cased.  Their number grows with the word's length, not its square."""
+    base = F.lower(fold_accents(word))
+    ends = lambda start: F.sequence(F.lit(1), F.least(F.length(base) - start + 1, F.lit(longest)))
+    runs = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(base), F.lit(1))),
+        lambda start: F.transform(ends(start), lambda size: F.substring(base, start, size)),
+    )
+    return F.when(F.length(base) > 0, F.array_distinct(F.flatten(runs)))
+
+
+def scores_by_shared_letters(words: DataFrame, scored: DataFrame) -> DataFrame:
+    """``word, negative, positive, support`` from the scored words that share
+    the longest run of letters with each of ``words``.
+
+    A scored word that shares several runs of that length counts once for
+    each.  Scores are summed per run before the join.
+    """
+    by_run = scored.select("negative", "positive", F.explode(letter_runs(F.col("word"))).alias("_run")).groupBy("_run").agg(
+        F.sum("negative").alias("n"), F.sum("positive").alias("p"), F.count(F.lit(1)).alias("s")
+    )
+    runs = words.select("word", F.explode(letter_runs(F.col("word"))).alias("_letters"))
+    shared = keyed_join(runs, by_run, "_letters", "_run", "inner").groupBy("word", F.length("_letters").alias("size")).agg(
+        F.sum("n").alias("n"), F.sum("p").alias("p"), F.sum("s").alias("s")
+    )
+    nearest = shared.groupBy("word").agg(F.max_by(F.struct("n", "p", "s"), "size").alias("best"))
+    return nearest.select(
+        "word", (F.col("best.n") / F.col("best.s")).alias("negative"), (F.col("best.p") / F.col("best.s")).alias("positive"),
+        F.col("best.s").alias("support"),
+    )
+
+
 def expand_polarity_lexicon(clippings: DataFrame, polarity: DataFrame, stops: list[str] | DataFrame) -> DataFrame:
     """The lexicon plus scores for corpus words it lacks.
 
     A corpus word (letter run of 3+, not a stop word) without an exact
     scored entry borrows the mean scores of its most similar scored words:
     first its spelling variants (same word once accents and case are folded
-    away), else the scored words sharing its light stem.  Similarity keys are
-    equi-join keys, so no pair of words is ever enumerated; scored words are
-    aggregated per key before the join.  Output: ``word, negative, positive,
-    origin`` ('lexicon', 'variant' or 'stem') and ``support`` (scored words
-    averaged; 1 for lexicon rows).
+    away), else the scored words sharing its light stem, else those sharing the
+    longest run of letters with it.  Only a word that has no letter in common
+    with any scored word is left out.  Similarity keys are equi-join keys, so no
+    pair of words is ever enumerated; scored words are aggregated per key before
+    the join.  Output: ``word, negative, positive, origin`` ('lexicon',
+    'variant', 'stem' or 'letters') and ``support`` (scored words averaged; 1
+    for lexicon rows).
     """
     scored = polarity.where(F.col("negative").isNotNull() & F.col("positive").isNotNull())
     by_variant = scored.groupBy(F.lower(fold_accents("word")).alias("_k1")).agg(
@@ -285,17 +320,21 @@ def expand_polarity_lexicon(clippings: DataFrame, polarity: DataFrame, stops: li
     keyed = unscored.withColumn("_v", F.lower(fold_accents("word"))).withColumn("_s", light_stem(F.col("word")))
     with_variant = keyed_join(keyed, by_variant, "_v", "_k1", "left")
     with_both = keyed_join(with_variant, by_stem, "_s", "_k2", "left")
-    borrowed = with_both.where(F.col("s1").isNotNull() | F.col("s2").isNotNull()).select(
+    alike = F.col("s1").isNotNull() | F.col("s2").isNotNull()
+    borrowed = with_both.where(alike).select(
         "word",
         F.coalesce("n1", "n2").cast("float").alias("negative"),
         F.coalesce("p1", "p2").cast("float").alias("positive"),
         F.when(F.col("s1").isNotNull(), F.lit("variant")).otherwise(F.lit("stem")).alias("origin"),
         F.coalesce("s1", "s2").alias("support"),
     )
+    by_letters = scores_by_shared_letters(with_both.where(~alike).select("word"), scored).select(
+        "word", F.col("negative").cast("float"), F.col("positive").cast("float"), F.lit("letters").alias("origin"), "support"
+    )
     original = polarity.select(
         "word", "negative", "positive", F.lit("lexicon").alias("origin"), F.lit(1).cast("bigint").alias("support")
     )
-    return original.unionByName(borrowed)
+    return original.unionByName(borrowed).unionByName(by_letters)
 
 
 def polarity_lexicon_expansion(spark: SparkSession, root: str) -> DataFrame:

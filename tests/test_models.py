@@ -96,3 +96,29 @@ def test_lexicon_expansion_borrows_from_variants_and_stems(spark):
     assert out["crises"].origin == "stem" and out["crises"].negative == pytest.approx(0.9)
     assert out["govern"].origin == "stem" and out["govern"].support == 2
     assert "xyzzy" not in out
+
+
+def test_lexicon_expansion_scores_words_without_variant_or_stem(spark):
+    polarity = spark.createDataFrame(
+        [("governo", 0.2, 0.8), ("desgoverno", 0.6, 0.4), ("crise", 0.9, 0.1)],
+        "word string, negative float, positive float",
+    )
+    # Made-up clippings: a word with 'govern' of two scored words, one with
+    # 'cris', and one that repeats a letter run.
+    clippings = spark.createDataFrame([("governador criseira sososo",)], "text string")
+    out = {r.word: r for r in models.expand_polarity_lexicon(clippings, polarity, []).collect()}
+    assert out["governador"].origin == "letters" and out["governador"].support == 2
+    assert out["governador"].negative == pytest.approx(0.4) and out["governador"].positive == pytest.approx(0.6)
+    assert out["criseira"].negative == pytest.approx(0.9) and out["criseira"].support == 1
+    assert out["sososo"].origin == "letters"
+
+
+def test_lexicon_expansion_scores_every_corpus_word(spark, small_root):
+    out = models.polarity_lexicon_expansion(spark, small_root)
+    stops = models.load_stop_words(spark.read.parquet(f"{small_root}/stop_words.parquet"))
+    clippings = spark.read.parquet(f"{small_root}/clippings.parquet")
+    words = {w for r in clippings.select(models.service_tokens(clippings.text, stops).alias("t")).collect() for w in r.t or []}
+    scored = [r.word for r in out.where("negative IS NOT NULL AND positive IS NOT NULL AND origin <> 'lexicon'").collect()]
+    listed = {r.word for r in out.where("negative IS NOT NULL AND positive IS NOT NULL AND origin = 'lexicon'").collect()}
+    assert len(scored) == len(set(scored))
+    assert {w for w in words if w.strip("'")} <= set(scored) | listed
