@@ -27,8 +27,8 @@ RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-ITERATIONS = 8
 FOLLOWED = 0.85  # share of a score that links pass on; the rest returns to the seeds
+TOLERANCE = 0.001  # walks end once no host's score grows by a larger share of itself
 BLOCK_FROM = 0.5  # share of distrust
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -65,6 +65,10 @@ def host_distrust(hosts: DataFrame, links: DataFrame) -> DataFrame:
     """``host, distrust``: the share of distrust in each reached host's score.
 
     ``hosts``: ``host, trust, distrust``, the seeds' weights.
+
+    Scores add up what arrives at a host after each number of links.  The growth
+    is compared with the host's own score, so hosts far from every seed, whose
+    scores are small, are reached and settled too.
     """
     pairs = links.select(url_host(F.col("from_url")).alias("a"), url_host(F.col("to_url")).alias("b")).where("a <> b AND a <> '' AND b <> ''")
     pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
@@ -81,14 +85,17 @@ def host_distrust(hosts: DataFrame, links: DataFrame) -> DataFrame:
     )).alias("s")).select("s.*").where("score > 0")
     weights = seeds.groupBy("kind").agg(F.sum("score").alias("all"))
     seeds = stored(seeds.join(F.broadcast(weights), "kind").select("kind", "host", (F.col("score") / F.col("all")).alias("score")), "host_seeds")
-    scores = seeds
-    for step in range(1, ITERATIONS + 1):
-        passed = steps.join(scores.withColumnRenamed("host", "source"), ["kind", "source"])
-        passed = passed.select("kind", F.col("target").alias("host"), (FOLLOWED * F.col("share") * F.col("score")).alias("score"))
-        restart = seeds.withColumn("score", (1 - FOLLOWED) * F.col("score"))
-        scores = passed.unionByName(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 4 == 0:
-            scores = stored(scores, "host_scores")
+    # ``arrived`` is the part of the score that the next step passes on.
+    scores, growing = seeds.withColumn("arrived", F.col("score")), True
+    while growing:
+        for _ in range(4):
+            moving = scores.where("arrived > 0").select("kind", F.col("host").alias("source"), "arrived")
+            arrived = FOLLOWED * F.col("share") * F.col("arrived")
+            passed = steps.join(moving, ["kind", "source"]).select("kind", F.col("target").alias("host"), arrived.alias("score"), arrived.alias("arrived"))
+            settled = scores.withColumn("arrived", F.lit(0.0))
+            scores = settled.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("arrived").alias("arrived"))
+        scores = stored(scores.where("score > 0"), "host_scores")
+        growing = not scores.where(F.col("arrived") > TOLERANCE * F.col("score")).isEmpty()
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0))
     return scores.groupBy("host").agg((of("distrust") / F.sum("score")).alias("distrust"))
 

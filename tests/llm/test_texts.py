@@ -128,3 +128,31 @@ def test_page_verdicts(spark):
         6: ("bad.org", "/", None, "block"), 7: ("good.org", "/", None, "allow"), 8: ("", "", None, "allow"), 9: ("x.com", "/", "com/", "allow"),
     }
     assert url_filter.judge_pages(frame.limit(0)).count() == 0
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    # Made-up hosts: each links to the next, and the last to a blocked one.
+    chain = [f"http://h{i}.org/" for i in range(15)] + ["http://bad.net/es/"]
+    rows = [(i, url, f'<a href="{to}">x</a>') for i, (url, to) in enumerate(zip(chain, [*chain[1:], "/"]))]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.verdict for r in url_filter.judge_pages(frame).collect()} == {"block"}
+
+
+def test_distrust_equals_the_limit_of_the_walks(spark):
+    # Made-up links with a cycle, two seeds of each kind and hosts between them.
+    links = [("a", "b"), ("b", "c"), ("c", "a"), ("t", "a"), ("c", "d"), ("d", "u"), ("u", "b"), ("d", "v"), ("v", "t")]
+    names = sorted({n for link in links for n in link})
+    seeds = {"t": (1, 0), "v": (3, 0), "u": (0, 2), "d": (0, 1)}
+    step = np.zeros((len(names), len(names)))
+    for a, b in links:
+        step[names.index(b), names.index(a)] = 1
+    scores = []
+    for kind, matrix in enumerate((step, step.T)):
+        start = np.array([seeds.get(n, (0, 0))[kind] for n in names], float)
+        share = matrix / np.maximum(matrix.sum(axis=0), 1)
+        scores.append(np.linalg.solve(np.eye(len(names)) - 0.85 * share, start / start.sum()))
+    hosts = spark.createDataFrame([(n, *seeds.get(n, (0, 0))) for n in names], "host string, trust long, distrust long")
+    frame = spark.createDataFrame([(f"http://{a}/", f"http://{b}/") for a, b in links], "from_url string, to_url string")
+    got = {r.host: r.distrust for r in url_filter.host_distrust(hosts, frame).collect()}
+    assert got.keys() == set(names)
+    assert all(abs(got[n] - scores[1][i] / (scores[0][i] + scores[1][i])) < 0.01 for i, n in enumerate(names))
