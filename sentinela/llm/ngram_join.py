@@ -34,9 +34,10 @@ from pyspark.sql import functions as F
 from sentinela.llm.common import connected_components, hash_runs, hash_words, map_texts, mix, stored
 from sentinela.sources.tables import read_table
 
-# Region hashes per document.  A pair at the threshold differs in about two
-# thirds of its regions, so that all 64 differ for less than one in 10^9.
-MAX_REGIONS = 64
+# Region hashes per document and size class, at least; low thresholds need more.
+LEAST_REGIONS = 64
+# Chance that a pair at the threshold agrees on none of its regions.
+MISSED = 1e-9
 # Sizes of sets are divided into classes whose bounds grow by this factor.
 CLASS_FACTOR = 1.5
 # A block is searched by one task up to this many sets and shingles.
@@ -54,19 +55,29 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     return np.unique(hash_runs(hashes, words))
 
 
+def region_count(percent: int) -> int:
+    """Region hashes that leave a pair at the threshold unmet with a chance below
+    ``MISSED``, also for a set with half as many, as some small ones have."""
+    share, apart = percent / 100, max(1 - percent / 100, 1e-9)
+    # A region must hold common shingles and no other, with the smaller set
+    # inside the larger one and the most regions of the class.
+    agrees = math.exp(-share / CLASS_FACTOR) * -math.expm1(-share * share / (CLASS_FACTOR * apart))
+    return max(LEAST_REGIONS, math.ceil(2 * math.log(MISSED) / math.log1p(-agrees)))
+
+
 def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the regions of a set; see the module's first step.
 
     A region without shingles has no hash.  Small sets have few regions, so
     they are cut up repeatedly, each time with the shingles scrambled anew."""
-    size, keys = len(shingles), []
-    # The class of the set itself, and of the largest set that it may link to.
-    classes = {int(math.log(n) / math.log(CLASS_FACTOR) + 1e-9) for n in (size, size * 100 // percent)}
-    for number in classes:
+    size, keys, most = len(shingles), [], region_count(percent)
+    # From the class of the set itself to that of the largest set it may link to.
+    first, last = (int(math.log(n) / math.log(CLASS_FACTOR) + 1e-9) for n in (size, size * 100 // percent))
+    for number in range(first, last + 1):
         regions = int(CLASS_FACTOR ** (number + 1) * (100 - percent) / percent) + 1
-        used = min(regions, MAX_REGIONS)
+        used = min(regions, most)
         bounds = np.array([i * (1 << 64) // regions for i in range(1, used + 1)][: regions - 1], np.uint64)
-        for cutting in range(MAX_REGIONS // used if regions > 1 else 1):
+        for cutting in range(most // used if regions > 1 else 1):
             values = np.sort(mix(shingles + np.uint64(cutting))) if cutting else shingles
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(values), dtype=np.uint64)])
             cuts = np.concatenate([[0], np.searchsorted(values, bounds), [size] * (used == regions)]).astype(np.int64)

@@ -26,7 +26,7 @@ def smallest_reachable(ids, linked):
     return label
 
 
-@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
+@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80), (3, 50), (2, 30)])
 def test_near_duplicates_equal_brute_force(odd_docs, odd_rows, words, percent):
     sets = {r[0]: shingles(r[1], words) for r in odd_rows}
     near = lambda a, b: bool(sets[a] and sets[b]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
@@ -35,6 +35,15 @@ def test_near_duplicates_equal_brute_force(odd_docs, odd_rows, words, percent):
     assert got == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent,small", [(50, 30), (60, 30), (30, 16), (90, 45)])
+def test_a_set_inside_a_larger_one_shares_a_key(percent, small):
+    rng = np.random.default_rng(4)
+    for _ in range(50):
+        larger = np.sort(rng.integers(0, 1 << 63, 50).astype(np.uint64))
+        inside = np.sort(rng.choice(larger, small, replace=False))
+        assert set(ngram_join.region_keys(larger, percent)) & set(ngram_join.region_keys(inside, percent))
+
+
 def test_blocks_dealt_out_in_parts_lose_no_link(odd_docs, monkeypatch):
     whole = sorted(map(tuple, ngram_join.near_duplicates(odd_docs).collect()))
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", 2)
