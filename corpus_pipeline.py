@@ -18,6 +18,9 @@ from sentinela.llm.packing import pack_documents
 from sentinela.llm.personal_data import mask_personal_data
 from sentinela.sources.tables import read_table
 
+# Documents in one training sequence, at most: more would be scraps without context.
+SEQUENCE_DOCUMENTS = 32
+
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts in no recognizable language."""
@@ -40,8 +43,9 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs token ids into training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Packs token ids into training sequences of a bounded number of documents."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(docs, tokenizer, most_pieces=SEQUENCE_DOCUMENTS)
 
 
 STAGES = [

@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences by vector best-fit.
 
-Documents are cut into pieces of at most one sequence.  A sequence has three
+Documents are cut into pieces that fit into one sequence.  A sequence has three
 capacities: tokens, pieces and attention cost (the sum of squared lengths).
 The longest pieces come first, and each goes to the open sequence that fits it
 under every constraint and is left with the smallest weighted norm of what
@@ -12,6 +12,7 @@ leaves about one sequence partly filled, whatever the size of the corpus.
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from functools import lru_cache
@@ -104,13 +105,18 @@ def pack_documents(
     mark alone.  ``start`` counts the document's ids before the piece, and
     ``offset`` is the piece's place in its sequence.  ``most_pieces`` and
     ``most_attention`` limit a sequence further; by default only its tokens do.
+    Pieces are short enough for a sequence's attention, too.
     Rows that repeat an id are packed as separate documents.
     """
     prepare_session(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()  # travels with the tasks; executors need no copy
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-    width = 4 * tokens
+    limits = np.array([tokens, most_pieces or tokens, most_attention or float(tokens) ** 2], float)
+    longest = min(tokens, math.isqrt(int(limits[2])))
+    if longest < 1:
+        raise ValueError("most_attention must admit a piece of one token")
+    width = 4 * longest
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         known = word_tokens(tokenizer)
@@ -133,10 +139,7 @@ def pack_documents(
 
     # A text has no more ids than bytes, which bounds the number of pieces.
     size = docs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes")).first()
-    groups = 1 + (size.n + (size.bytes or 0) // tokens) // GROUP_PIECES
-    limits = np.array([tokens, most_pieces or tokens, most_attention or float(tokens) ** 2], float)
-    if limits[2] < float(tokens) ** 2:
-        raise ValueError("most_attention must admit a piece that fills a sequence")
+    groups = 1 + (size.n + (size.bytes or 0) // longest) // GROUP_PIECES
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "piece", "ids_crc32"])
@@ -148,7 +151,7 @@ def pack_documents(
     pieces = map_texts(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), cut, schema)
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     packed = dealt.groupBy("group").applyInPandas(pack, schema + ", sequence_id bigint, offset bigint")
-    columns = ["doc_id", "piece", (F.col("piece").cast("bigint") * tokens).alias("start"), "length", "ids_crc32", "sequence_id", "offset"]
+    columns = ["doc_id", "piece", (F.col("piece").cast("bigint") * longest).alias("start"), "length", "ids_crc32", "sequence_id", "offset"]
     return packed.select(*columns, *([F.col("ids").alias("input_ids")] if with_ids else []))
 
 

@@ -64,6 +64,26 @@ def test_every_capacity_holds():
         assert inside.sum() <= 200 and len(inside) <= 3 and (inside**2).sum() <= 15_000
 
 
+def test_packed_documents_keep_to_binding_limits(odd_docs):
+    free = packing.pack_documents(odd_docs, TOKENIZER, tokens=256).collect()
+    for limits in ({"most_pieces": 1}, {"most_attention": 20_000.0}):
+        inside = defaultdict(list)
+        for row in packing.pack_documents(odd_docs, TOKENIZER, tokens=256, **limits).collect():
+            inside[row.sequence_id].append(row.length)
+        assert sum(map(sum, inside.values())) == sum(r.length for r in free)
+        assert len(inside) > len({r.sequence_id for r in free})
+        for lengths in inside.values():
+            assert sum(lengths) <= 256 and len(lengths) <= limits.get("most_pieces", 256)
+            assert sum(n * n for n in lengths) <= limits.get("most_attention", 256**2)
+
+
+def test_pipeline_limits_the_documents_of_a_sequence(spark):
+    # Made-up documents of a few tokens each.
+    docs = spark.createDataFrame([(i, f"note {i}") for i in range(100)], "doc_id long, text string")
+    counts = corpus_pipeline.packing_stage(spark, docs, "").groupBy("sequence_id").count().collect()
+    assert max(r["count"] for r in counts) == corpus_pipeline.SEQUENCE_DOCUMENTS
+
+
 def test_pipeline_runs_over_odd_tables(spark, odd_root):
     packed = corpus_pipeline.run(spark, odd_root)
     assert packed.where("length > 2048").count() == 0 and packed.count() > 0
