@@ -43,7 +43,7 @@ STORED_BYTES = np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]
 # before the last space ahead of one, so texts can be cut there.
 PIECES = re.compile(r" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]")
 # White space beyond ASCII, and strings that may be special tokens.
-UNCUTTABLE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -‏ -  　﻿]|<\\|")
+UNCUTTABLE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u2064\u3000\ufeff]|<\\|")
 
 
 class PieceTokens(dict):
