@@ -1,7 +1,7 @@
 """URL filtering by rules and, where no rule fits, by the link graph.
 
-Hosts whose pages the rules allow are trusted seeds, hosts with blocked pages
-distrusted ones.  Trust follows links (personalised PageRank), distrust goes
+Hosts with more pages that the rules allow than such that they block are trusted
+seeds.  Hosts whose pages are blocked for the most part are distrusted ones.  Trust follows links (personalised PageRank), distrust goes
 against them: who links to blocked hosts becomes suspect.  A host is blocked
 if the share of distrust in its score reaches a threshold.
 
@@ -112,7 +112,12 @@ def judge_pages(pages: DataFrame, links: DataFrame | None = None, rules: Sequenc
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = urls.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
     by_rule = lambda verdict: F.count_if(F.col("found.verdict") == verdict)
-    hosts = judged.where("host <> ''").groupBy("host").agg(by_rule("allow").alias("trust"), by_rule("block").alias("distrust"))
+    hosts = judged.where("host <> ''").groupBy("host").agg(
+        by_rule("allow").alias("allowed"), by_rule("block").alias("blocked"), F.count(F.lit(1)).alias("pages"))
+    # A host's other pages weigh against its blocked ones.
+    hosts = hosts.select(
+        "host", F.greatest(F.col("allowed") - F.col("blocked"), F.lit(0)).alias("trust"),
+        F.greatest(2 * F.col("blocked") - F.col("pages"), F.lit(0)).alias("distrust"))
     distrust = host_distrust(hosts, page_links(pages) if links is None else links)
     suspect = F.when(F.col("distrust") >= BLOCK_FROM, "block").otherwise("allow")
     return judged.join(distrust, "host", "left").select(

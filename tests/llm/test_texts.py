@@ -130,6 +130,15 @@ def test_page_verdicts(spark):
     assert url_filter.judge_pages(frame.limit(0)).count() == 0
 
 
+def test_other_pages_of_a_host_weigh_against_blocked_ones(spark):
+    # Made-up hosts: one page in a hundred is blocked, and three in four; a third host links to the latter.
+    urls = [f"http://mostly-good.net/{'es' if i == 0 else 'en'}/{i}" for i in range(100)]
+    urls += [f"http://mostly-bad.net/{'en' if i == 0 else 'es'}/{i}" for i in range(4)] + ["http://linking.org/"]
+    rows = [(i, url, '<a href="http://mostly-bad.net/">x</a>' if "linking" in url else "") for i, url in enumerate(urls)]
+    verdicts = url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in verdicts if r.verdict == "block"} == {0, 100, 101, 102, 103, 104}
+
+
 def test_distrust_reaches_the_end_of_a_long_chain(spark):
     # Made-up hosts: each links to the next, and the last to a blocked one.
     chain = [f"http://h{i}.org/" for i in range(15)] + ["http://bad.net/es/"]
