@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentinela.llm.common import WHITE_SPACE, let, prepare_session, stored
+from sentinela.llm.common import WHITE_SPACE, let, prepare_session, stored, unused_name
 from sentinela.sources.tables import read_table
 
 WEIGHTS = (3, 1, 2)  # of the sources in the order of their names, repeating
@@ -60,7 +60,7 @@ def round_pair(state: Column, item: Column, seed: int) -> Column:
     rest = state["rest"]
     to_rest = F.least(rest["size"] - rest["words"], item["words"])
     to_item = F.least(item["size"] - item["words"], rest["words"])
-    chance = F.pmod(F.xxhash64(rest["row"], item["row"], F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    chance = F.pmod(F.xxhash64(rest["key"], item["key"], F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     # Each direction has the chance that keeps the expected words of both.
     moved = let(F.struct(to_rest.alias("a"), to_item.alias("b")), lambda m: F.when(chance * (m["a"] + m["b"]) < m["b"], m["a"]).otherwise(-m["b"]))
 
@@ -72,21 +72,23 @@ def round_pair(state: Column, item: Column, seed: int) -> Column:
         return F.struct(F.when(is_whole(other), one).otherwise(other).alias("rest"), F.concat(state["taken"], taken).alias("taken"))
 
     def with_words(document: Column, words: Column) -> Column:
-        return F.struct(document["row"].alias("row"), document["size"].alias("size"), words.alias("words"))
+        return F.struct(document["key"].alias("key"), document["row"].alias("row"), document["size"].alias("size"), words.alias("words"))
 
     return let(moved, lambda m: let(
         F.struct(with_words(rest, rest["words"] + m).alias("one"), with_words(item, item["words"] - m).alias("other")), settle))
 
 
 def round_fractions(documents: DataFrame, largest: int, seed: int) -> DataFrame:
-    """``row, extra``: the words taken of documents (``row, source, documents,
-    size, words``) beyond whole copies.  ``largest``: documents of a source."""
+    """``row, words``: the words taken of documents (``row, key, source,
+    documents, size, words``) beyond whole copies.  ``largest``: documents of a
+    source.  Only keys decide, which do not depend on how files are split."""
     results, level = [], 0
     while True:
         groups = F.greatest(F.ceil(F.col("documents") / GROUP ** (level + 1)), F.lit(1))
-        grouped = documents.groupBy("source", "documents", F.pmod(F.xxhash64("row", F.lit(seed + level)), groups).alias("part"))
-        items = F.sort_array(F.collect_list(F.struct("row", "size", "words")))
-        start = lambda a: F.struct(F.element_at(a, 1).alias("rest"), F.array().cast("array<bigint>").alias("taken"))
+        grouped = documents.groupBy("source", "documents", F.pmod(F.xxhash64("key", F.lit(seed + level)), groups).alias("part"))
+        items = F.sort_array(F.collect_list(F.struct("key", "size", "words", "row")))
+        first = lambda a: F.struct(*[F.element_at(a, 1)[c].alias(c) for c in ("key", "row", "size", "words")])
+        start = lambda a: F.struct(first(a).alias("rest"), F.array().cast("array<bigint>").alias("taken"))
         rounded = grouped.agg(items.alias("items")).select(
             "source", "documents",
             F.aggregate(F.slice("items", 2, F.greatest(F.size("items") - 1, F.lit(0))), start(F.col("items")), lambda s, x: round_pair(s, x, seed)).alias("state"),
@@ -113,11 +115,12 @@ def plan_mix(
     ``taken`` is the number of the document's words in the mix, repeats
     counted: whole copies, and for one document of a source also a part.
     NULL and blank texts have no words, and none are taken.  Rows without a
-    source form a source of their own, the last one.  Reruns over the same
-    files agree.
+    source form a source of their own, the last one.  Reruns agree, however the
+    files are split: chance depends on a document's id and text only.
     """
     prepare_session(docs.sparkSession)
-    sizes = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+        F.xxhash64("doc_id", "text").alias("key"), word_count(F.col("text")).alias("size"))
     sizes = stored(sizes, "mix_sizes")
     targets = stored(source_targets(sizes, weights, share, most_copies), "mix_targets")
     largest = targets.agg(F.max("documents")).first()[0] or 0
@@ -125,9 +128,9 @@ def plan_mix(
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(copies + 1e-9)
     joined = joined.withColumn("whole", whole * F.col("size")).withColumn("words", F.greatest(copies - whole, F.lit(0.0)) * F.col("size"))
-    fractions = joined.where("words > 0").select("row", "source", "documents", F.col("size").cast("double").alias("size"), "words")
+    fractions = joined.where("words > 0").select("row", "key", "source", "documents", F.col("size").cast("double").alias("size"), "words")
     extra = round_fractions(fractions, largest, seed).withColumn("rounded", F.lit(True))
-    planned = joined.drop("words").join(extra, "row", "left")
+    planned = joined.drop("words").join(extra.hint("merge"), "row", "left")
     taken = F.col("whole") + F.when(F.col("rounded"), F.coalesce(F.round("words").cast("bigint"), "size")).otherwise(0)
     return planned.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
 
@@ -138,13 +141,16 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     A last, partial copy has the document's first words.  Rows that repeat an
     id, or have none, are taken alike.
     """
-    plan = plan_mix(docs, **settings).groupBy("doc_id").agg(F.max_by(F.struct("taken", "size"), F.col("taken")).alias("_mix"))
-    plan = stored(plan.where("_mix.taken > 0").withColumnRenamed("doc_id", "_id"), "mix_plan")
-    mixed = docs.join(plan.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    copies = F.ceil(F.col("_mix.taken") / F.col("_mix.size")).cast("int")
-    mixed = mixed.withColumn("_words", F.explode(F.transform(F.sequence(F.lit(0), copies - 1), lambda i: F.col("_mix.taken") - i * F.col("_mix.size"))))
+    mix, key, count = (unused_name(docs, c) for c in ("mix", "mixed_id", "mixed_words"))
+    plan = plan_mix(docs, **settings).groupBy(F.col("doc_id").alias(key)).agg(F.max_by(F.struct("taken", "size"), F.col("taken")).alias(mix))
+    plan = stored(plan.where(F.col(mix)["taken"] > 0), "mix_plan")
+    taken, size = F.col(mix)["taken"], F.col(mix)["size"]
+    mixed = docs.join(plan.hint("merge"), F.col("doc_id").eqNullSafe(F.col(key)))
+    copies = F.sequence(F.lit(0), F.ceil(taken / size).cast("int") - 1)
+    mixed = mixed.withColumn(count, F.explode(F.transform(copies, lambda i: taken - i * size)))
     words = F.filter(F.split("text", WHITE_SPACE), lambda w: w != "")
-    text = F.when(F.col("_words") >= F.col("_mix.size"), F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), F.greatest("_words", F.lit(0)).cast("int")), " "))
+    part = F.array_join(F.slice(words, F.lit(1), F.greatest(count, F.lit(0)).cast("int")), " ")
+    text = F.when(F.col(count) >= size, F.col("text")).otherwise(part)
     changed = {"text": text.alias("text"), "n_chars": F.length(text).cast("bigint").alias("n_chars")}
     return mixed.select(*[changed.get(c, F.col(f"`{c}`")) for c in docs.columns])
 
