@@ -23,7 +23,7 @@ WORD_CACHE = 300_000
 def prepare_session(spark: SparkSession) -> None:
     """Settings these jobs rely on: Arrow batches bounded by size, since texts
     may be very long, and shuffle files removed as soon as a result is stored."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
@@ -36,6 +36,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores put before it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often it is used."""
     return F.element_at(F.transform(F.array(value), body), 1)
@@ -92,14 +100,20 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
 def map_texts(
     docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
 ) -> DataFrame:
-    """``function`` applied to every Arrow batch of ``docs``."""
+    """``function`` applied to every Arrow batch of ``docs``.
+
+    Workers outlive their tasks, so what a task remembered is given up with it."""
     prepare_session(docs.sparkSession)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            result = function(batch) if batch.num_rows else None
-            if result is not None:
-                yield result
+        try:
+            for batch in source:
+                result = function(batch) if batch.num_rows else None
+                if result is not None:
+                    yield result
+        finally:
+            _HASHES.clear()
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(batches, schema)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sentinela.llm.common import map_texts
+from sentinela.llm.common import map_texts, unused_name
 from sentinela.sources.tables import read_table
 
 HIDDEN = 8  # units in each direction
@@ -163,41 +163,52 @@ def learn_languages(docs: DataFrame, may_learn: Column | bool = True) -> Languag
     return LanguageModel(languages).train([r[2] for r in rows], np.array([languages.index(r[0]) for r in rows]))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: list[str] | None = None) -> DataFrame:
-    """``docs``, or its columns ``keep``, with ``lang_pred`` and ``score``, the
+def has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))
+
+
+def predicted(model: LanguageModel, texts: pa.Array, readable: pa.Array) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text; only ``readable`` ones are looked at."""
+    known = np.array(readable.to_pylist(), bool)
+    means = model.predict([t.as_py() if ok else b"" for t, ok in zip(texts.cast(pa.binary()), known)])
+    best = means.argmax(axis=1)
+    names = [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, known)]
+    return names, np.where(known, np.clip(means[np.arange(len(best)), best], 0, 1), 0.0)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of ``docs`` with ``lang_pred`` and ``score``, the
     language's mean probability.
 
     Texts that are NULL or hold no letter get ``und`` and 0, and so do all
     texts if there was nothing to learn from.
     """
-    wanted = set(keep or docs.columns) - {"lang_pred", "score"}
-    schema = [f for f in docs.schema if f.name in wanted]
+    kept = docs.select(*[F.col(f"`{c}`") for c in keep])
+    result = kept.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+    if model is None:
+        return result
 
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [t or b"" for t in batch.column("_bytes").to_pylist()]
-        means = model.predict(texts)
-        best = means.argmax(axis=1)
-        known = [len(t) > 0 for t in texts]
-        names = [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, known)]
-        score = np.where(known, np.clip(means[np.arange(len(best)), best], 0, 1), 0.0)
-        columns = [batch.column(f.name) for f in schema]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(names), pa.array(score)], [*[f.name for f in schema], "lang_pred", "score"])
-
-    kept = docs.select(*[F.col(f"`{f.name}`") for f in schema])
-    if model is None:
-        return kept.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
-    readable = docs.select(
-        *[F.col(f"`{f.name}`") for f in schema],
-        F.when(F.col("text").rlike("\\p{L}"), F.col("text").cast("binary")).alias("_bytes"),
-    )
-    result = kept.withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
-    return map_texts(readable, predict, result)
+        names, score = predicted(model, *batch.columns[-2:])
+        return pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(names), pa.array(score)], [*keep, "lang_pred", "score"])
+
+    texts = docs.select(*[F.col(f"`{c}`").alias(f"kept_{k}") for k, c in enumerate(keep)], "text", has_letter())
+    return map_texts(texts, predict, result.schema)
 
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
-    """``docs`` without texts in no recognizable language."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*docs.columns)
+    """``docs`` without texts in no recognizable language; all columns stay as
+    they are."""
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.lit(False))
+
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        names, score = predicted(model, batch.column("text"), batch.columns[-1])
+        kept = (np.array(names) != UNKNOWN) & (score >= least_score)
+        return pa.RecordBatch.from_arrays(batch.columns[:-1], batch.schema.names[:-1]).filter(pa.array(kept))
+
+    return map_texts(docs.withColumn(unused_name(docs, "readable"), has_letter()), choose, docs.schema)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

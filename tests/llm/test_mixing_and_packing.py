@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -87,3 +88,33 @@ def test_pipeline_limits_the_documents_of_a_sequence(spark):
 def test_pipeline_runs_over_odd_tables(spark, odd_root):
     packed = corpus_pipeline.run(spark, odd_root)
     assert packed.where("length > 2048").count() == 0 and packed.count() > 0
+
+
+@pytest.mark.parametrize("stage", corpus_pipeline.STAGES[:-1], ids=lambda s: s[0])
+def test_stages_keep_the_columns_of_the_caller(spark, stage):
+    # Made-up texts, with columns whose names the stages might use themselves.
+    names = ["score", "lang_pred", "_bytes", "_id", "_words", "_mix", "mix", "mixed_id", "mixed_words", "readable", "source_size", "row", "key"]
+    rows = [(i, f"the cat number {i} and its friend sat on the mat", "en", "s", *[f"{n} {i}" for n in names]) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    kept = stage[1](spark, docs, "")
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert rows and all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names)
+
+
+def test_the_mix_does_not_depend_on_file_splits(spark, odd_docs, scratch_dir):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', int(id % 40)) AS text", "concat('s', id % 3) AS source")
+    docs.repartition(7, "doc_id").write.parquet(f"{scratch_dir}/docs")
+    stored, plans = spark.read.parquet(f"{scratch_dir}/docs"), []
+    for size in ("128m", "8k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+        plans.append(sorted(map(tuple, mixing.plan_mix(stored).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert plans[0] == plans[1]
+
+
+def test_pipeline_runs_over_an_empty_table(spark, no_docs, scratch_dir):
+    no_docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
