@@ -5,11 +5,11 @@ over, though few runs are frequent.  So runs are counted as Rabin-Karp
 fingerprints first:
 
 1. *Count.*  Prefix polynomials over the words' hashes give the fingerprint of
-   every run.  Each batch of texts counts its own runs and sends, per
+   every run.  Each block of texts counts its own runs and sends, per
    fingerprint, the count, a check sum and a pointer to one occurrence.
 2. *Verify and materialize.*  Only runs whose fingerprint is frequent are read
    from the text at their pointer.  Where the check sums under one fingerprint
-   differ, different runs have collided: then each batch's occurrence is read,
+   differ, different runs have collided: then each block's occurrence is read,
    and the counts are divided by the text found there.
 3. *Score.*  The frequent phrases are a small table; scores, containment and
    ranks are joins and grouped aggregates over it.
@@ -17,7 +17,8 @@ fingerprints first:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,17 +27,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentinela.llm.common import WORD_CACHE, map_texts, mix, stored
+from sentinela.llm.common import WORD_CACHE, map_texts, mix, prepare_session, stored
 from sentinela.operators.ranking import top_k_per_group
 from sentinela.sources.tables import read_table
 
 # Characters that end a piece of text; no phrase reaches over them.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BREAK = b"."
+# Words whose runs are counted together before they are sent.
+BLOCK_WORDS = 2_000_000
 # Bytes of text whose runs are merged by one task, about.
 PART_BYTES = 32 << 20
 UNKNOWN = "und"
-# What a batch sends for each of its fingerprints: its occurrences, and the
+# What a block sends for each of its fingerprints: its occurrences, and the
 # document and word number of the first.
 ENTRY = np.dtype([("run", "<u8"), ("check", "<u4"), ("count", "<u4"), ("doc", "<i8"), ("place", "<u4")])
 NO_ID = -(1 << 63)  # stands for a missing document id
@@ -153,23 +156,33 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, bits: int = 64) ->
     )
     parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known, rows = WordDigests(), []
-        langs, docs, texts = batch.column(0).to_pylist(), batch.column(1).to_numpy(), batch.column(2)
-        for lang in set(langs):
-            chosen = [i for i, x in enumerate(langs) if x == lang]
-            digests = [word_digests([*split_words(texts[i].as_py()), BREAK], known) for i in chosen]
-            starts = np.cumsum([0, *map(len, digests)])[:-1]
-            digests = np.concatenate(digests)
+    def block(texts: dict[str, list[tuple[int, np.ndarray]]]) -> pa.RecordBatch:
+        rows = []
+        for lang, held in texts.items():
+            starts = np.cumsum([0, *[len(d) for _, d in held]])[:-1]
+            docs, digests = np.array([doc for doc, _ in held]), np.concatenate([d for _, d in held])
             for words in range(1, longest + 1):
-                entries = count_runs(digests, docs[chosen], starts, words, bits)
+                entries = count_runs(digests, docs, starts, words, bits)
                 part = ((entries["run"] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                 places = np.flatnonzero(np.diff(part, prepend=~part[:1]))
                 rows += [(lang, words, int(part[i]), pack(entries[i:j])) for i, j in zip(places, [*places[1:], len(part)])]
-        columns = zip(*rows) if rows else ([], [], [], [])
+        columns = zip(*rows) if rows else ([],) * 4
         types = (pa.string(), pa.int32(), pa.int64(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "words", "part", "entries"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, held, size = WordDigests(), defaultdict(list), 0
+        for batch in batches:
+            for lang, doc, text in zip(*batch.columns):
+                digests = word_digests([*split_words(text.as_py()), BREAK], known)
+                held[lang.as_py()].append((doc.as_py(), digests))
+                size += len(digests)
+                if size >= BLOCK_WORDS:
+                    yield block(held)
+                    held, size = defaultdict(list), 0
+        if held:
+            yield block(held)
+
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         words = int(group["words"].iloc[0])
         entries = np.concatenate([unpack(e) for e in group["entries"]])
@@ -181,7 +194,8 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, bits: int = 64) ->
         return found.assign(lang=group["lang"].iloc[0])
 
     schema = "lang string, words int, part bigint, entries binary"
-    counted = map_texts(texts, count, schema).groupBy("lang", "words", "part")
+    prepare_session(docs.sparkSession)
+    counted = texts.mapInArrow(count, schema).groupBy("lang", "words", "part")
     merged = stored(counted.applyInPandas(merge, "lang string, words int, run bigint, doc bigint, place bigint, f bigint"), "phrase_runs")
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
