@@ -78,7 +78,7 @@ def whitespace_tokens(col: Column | str) -> Column:
     return (
         F.when(c.isNull(), F.array().cast("array<string>"))
         .when(F.length(c) == 0, F.array(F.lit("")))
-        .when(F.length(trimmed) == 0, F.array().cast("array<string>"))
+        .when(~c.rlike("[^ \\t\\n\\r\\f\\u000B]"), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, WHITESPACE_CLASS, -1))
     )
 

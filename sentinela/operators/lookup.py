@@ -1,8 +1,8 @@
 """Size-checked small-table access: broadcast joins and driver-side word lists.
 
-A side is broadcast, or a list is brought to the driver, only after a
-bounded count proves it small: ``limit(bound + 1).count()`` reads at most
-``bound + 1`` rows, whatever the table's size.  Beyond the bound the join
+A side is broadcast, or a list is brought to the driver, only after a count
+proves it small: each task counts its own rows and sends one number, whatever
+the table's size.  Beyond the bound the join
 falls back to a shuffle join whose hot keys are split by salting, and a word
 list that is too long stays a table, whose words are dropped by an anti join.
 """
@@ -27,8 +27,8 @@ SALT_BUCKETS = 32
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads at most ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
+    """True when ``df`` has at most ``rows`` rows."""
+    return df.count() <= rows
 
 
 def word_list(df: DataFrame, column: str, max_words: int | None = None, lower: bool = False) -> list[str] | DataFrame:

@@ -101,7 +101,7 @@ def annotate_text(
         raise ValueError(f"input columns collide with annotation columns: {clash}")
     text = fold_accents(_q(text_col)) if fold else _q(text_col)
     kept = without_words(letter_tokens(F.lower(text) if lowercase else text, min_length), stop_words)
-    exploded = drop_listed(explode_tokens(df, kept, df.columns), "word", stop_words)
+    exploded = drop_listed(explode_tokens(df, _q(text_col), kept, df.columns), "word", stop_words)
     joined = attach_lexicons(exploded, polarity, affect, affect_scores, salt_by=[F.col("_pos"), F.col("word")])
     return joined.select(*[_q(c) for c in df.columns], *outputs)
 
@@ -135,7 +135,7 @@ def write_annotation(annotated: DataFrame, path: str) -> None:
 def whitespace_token_rows(clippings: DataFrame, keep_text: bool = True) -> DataFrame:
     """One row per lower-cased whitespace token (``word``) of each clipping."""
     cols = ["date", "doc_id", "cat", "sub_cat"] + (["text"] if keep_text else [])
-    return explode_tokens(clippings, whitespace_tokens("text"), cols)
+    return explode_tokens(clippings, F.col("text"), whitespace_tokens("text"), cols)
 
 
 def affect_token_matches(clippings: DataFrame, affect: DataFrame) -> DataFrame:

@@ -60,12 +60,13 @@ def polarity_tf_features(clippings: DataFrame, polarity: DataFrame, num_buckets:
     tokens; those of a long clipping are spread over tasks.
     """
     carry = ["date", "doc_id", "cat", "sub_cat"]
-    tokens = whitespace_tokens("text")
-    counted_rows = clippings.select(*carry, "text", java_term_counts(tokens, num_buckets).alias("_v"))
+    # The words are taken once, for the vector and for the rows.
+    tokenized = clippings.select(*carry, "text", whitespace_tokens("text").alias("_words"))
+    counted_rows = tokenized.select(*carry, "text", "_words", java_term_counts(F.col("_words"), num_buckets).alias("_v"))
     vectors = counted_rows.select(
-        *carry, "text", F.col("_v.value").alias("tf_buckets"), F.col("_v.n").cast("array<double>").alias("tf_counts")
+        *carry, "text", "_words", F.col("_v.value").alias("tf_buckets"), F.col("_v.n").cast("array<double>").alias("tf_counts")
     )
-    rows = explode_tokens(vectors, tokens, [*carry, "tf_buckets", "tf_counts"])
+    rows = explode_tokens(vectors, F.col("text"), F.col("_words"), [*carry, "tf_buckets", "tf_counts"])
     lexicon = polarity.select(F.col("word").alias("_lex_word"), "negative", "positive")
     matched = keyed_join(rows, lexicon, "word", "_lex_word", "inner", salt_by=[F.col("doc_id"), F.col("_pos")])
     return matched.select(*carry, "word", "negative", "positive", "tf_buckets", "tf_counts")

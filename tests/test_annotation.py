@@ -102,5 +102,14 @@ def test_chunked_explode_equals_plain_posexplode(spark):
     df = spark.createDataFrame(rows, "id long, text string")
     tokens = F.split("text", " ")
     plain = df.select("id", F.posexplode(F.coalesce(tokens, F.array().cast("array<string>"))).alias("_pos", "word"))
-    chunked = explode_tokens(df, F.coalesce(tokens, F.array().cast("array<string>")), ["id"], chunk_size=7)
+    chunked = explode_tokens(df, F.col("text"), F.coalesce(tokens, F.array().cast("array<string>")), ["id"], chunk_size=7)
     assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_each_text_is_tokenized_on_one_side_only(spark, small_root):
+    """Long and short texts are told apart before they are tokenized."""
+    for job, tokenizer in ((annotation.text_annotation, "regexp_extract_all("), (annotation.affect_token_matches_job, "split(")):
+        plan = job(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert plan.count(tokenizer) == 2 and not any(tokenizer in line for line in filters)
+        assert sum("(length(text#" in line and "8000" in line for line in filters) == 2
