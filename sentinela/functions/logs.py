@@ -85,6 +85,11 @@ def parsed_line(value: Column | str) -> Column:
     )
 
 
+def after_size(value: Column | str) -> Column:
+    """What follows the size of a valid line: referrer and agent, as a rule."""
+    return F.regexp_replace(_col(value), LOG_PATTERN, "")
+
+
 # Prefixes of the grammar, each extending the previous one, with the reason
 # a line is rejected when it matches one prefix but not the next.
 _STEPS = [

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sentinela.functions.logs import LOG_FIELDS, event_time, parsed_line, reject_reason, utc_date
+from sentinela.functions.logs import LOG_FIELDS, after_size, event_time, parsed_line, reject_reason, utc_date
 from sentinela.operators.guards import fail_unless
 from sentinela.operators.ranking import top_k
 from sentinela.session import fresh_folder
 from sentinela.sources.tables import read_table, read_written, same_partitions
+from sentinela.sources.text import read_numbered_lines
 
 
 def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -232,6 +233,37 @@ def client_visits(lines: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
     return visits.drop("_visit")
 
 
+def next_pages(lines: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """``path, next_path, steps, share``: what readers open after each page.
+
+    A view is a successful GET of a page (a path that ends in ``/`` or ``.html``)
+    by a client that is no robot, which says ``bot`` in its line's tail.  A step
+    leads from one view of a client to its next, on another page and at most
+    ``gap`` seconds later.  ``share`` is the pair's part of all steps from the
+    page.  Lines equal in file and position count once.
+
+    Only views within ``gap`` seconds can follow each other, so a client's views
+    are put in order per slot of that length, each slot with the last view of
+    the slot before it.  No task has to hold all views of a busy client.
+    """
+    parsed = with_parsed(lines.dropDuplicates(["file", "line_no"]))
+    path = F.substring_index("_rec.endpoint", "?", 1)
+    is_page = (F.col("_rec.method") == "GET") & (F.col("_rec.response_code") == 200) & (path.endswith("/") | path.endswith(".html"))
+    pages = parsed.where(F.col("_rec.valid") & is_page & ~F.contains(F.lower(after_size("value")), F.lit("bot")))
+    view = F.struct(F.unix_seconds(event_time("_rec.date_time")).alias("time"), "file", "line_no", path.alias("path"))
+    views = pages.select(F.col("_rec.ip_address").alias("client"), view.alias("view")).where(F.col("view.time").isNotNull())
+    slotted = views.withColumn("slot", F.floor(F.col("view.time") / gap))
+    last = slotted.groupBy("client", "slot").agg(F.max("view").alias("view"))
+    carried = last.select("client", "view", (F.col("slot") + 1).alias("slot"), F.lit(True).alias("carried"))
+    both = slotted.withColumn("carried", F.lit(False)).unionByName(carried)
+    before = F.lag("view").over(Window.partitionBy("client", "slot").orderBy("view"))
+    pairs = both.withColumn("before", before).where(
+        ~F.col("carried") & (F.col("view.time") - F.col("before.time") <= gap) & (F.col("view.path") != F.col("before.path")))
+    steps = pairs.groupBy(F.col("before.path").alias("path"), F.col("view.path").alias("next_path")).agg(F.count(F.lit(1)).alias("steps"))
+    totals = steps.groupBy("path").agg(F.sum("steps").alias("_all"))
+    return steps.join(totals, "path").select("path", "next_path", "steps", (F.col("steps") / F.col("_all")).alias("share"))
+
+
 def log_files_report(lines: DataFrame) -> DataFrame:
     """Per log file its lines, the malformed ones and the position of the first
     of them, and the integer average, minimum and maximum of the valid sizes."""
@@ -248,6 +280,14 @@ def log_files_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def report_log_files(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """``log_files_report`` on the text files below ``folder``.  Malformed lines are
+    stored at ``quarantine``, with their file and position."""
+    lines = read_numbered_lines(spark, folder)
+    write_quarantine(lines, quarantine)
+    return log_files_report(lines)
+
+
 def ingest_access_log(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> None:
     """Merge log lines into a table of parsed requests partitioned by
     ``event_date``, once per (file, line_no).
@@ -256,7 +296,8 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, table: str, quarant
     line number, from an earlier or overlapping run) is not appended again:
     the new rows are anti-joined with the stored keys of the event dates that
     they have; other partitions are not read.  Invalid lines, which have no
-    date, are merged into the quarantine table by all its keys.
+    date of their own, go to a quarantine table partitioned by ``written_day``,
+    the first eight digits in the file's name, and are merged in the same way.
     """
     once = lines.dropDuplicates(["file", "line_no"])
     # The batch of lines being ingested is parsed once and feeds both writes.
@@ -280,9 +321,11 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, table: str, quarant
         )
         fresh.write.mode("append").partitionBy("event_date").parquet(table)
 
-        bad = parsed.where(~F.col("_rec.valid")).select("file", "line_no", "value")
-        stored_bad = read_written(spark, quarantine, bad.schema).select("file", "line_no")
-        bad.join(stored_bad, ["file", "line_no"], "left_anti").write.mode("append").parquet(quarantine)
+        written = F.regexp_extract("file", "[0-9]{8}", 0)
+        bad = parsed.where(~F.col("_rec.valid")).select("file", "line_no", "value", F.nullif(written, F.lit("")).alias("written_day"))
+        stored_bad = same_partitions(read_written(spark, quarantine, bad.schema), bad, "written_day").select("file", "line_no")
+        new = bad.join(stored_bad, ["file", "line_no"], "left_anti")
+        new.write.mode("append").partitionBy("written_day").parquet(quarantine)
     finally:
         parsed.unpersist()
 
@@ -372,6 +415,10 @@ def access_log_visits(spark: SparkSession, root: str) -> DataFrame:
     return client_visits(_lines(spark, root))
 
 
+def access_log_next_pages(spark: SparkSession, root: str) -> DataFrame:
+    return next_pages(_lines(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Expected results in DuckDB SQL over the stored tables, used by the tests.
 
@@ -490,3 +537,19 @@ numbered AS (
 SELECT ip_address, min(t) AS visit_start, max(t) AS visit_end, count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS bytes
 FROM numbered GROUP BY ip_address, visit
 """
+
+ACCESS_LOG_NEXT_PAGES_SQL = _over_parsed(
+    f""", views AS (
+  SELECT DISTINCT ON (file, line_no) file, line_no, ip_address AS client, split_part(endpoint, '?', 1) AS path,
+         epoch(try_strptime(regexp_replace(date_time, '[ \\t\\n\\r\\f\\x0B]', ' '), '%d/%b/%Y:%H:%M:%S %z')) AS t
+  FROM valid
+  WHERE method = 'GET' AND response_code = 200 AND regexp_matches(split_part(endpoint, '?', 1), '(/|\\.html)$')
+    AND NOT contains(lower(regexp_replace(value, '{_P}', '')), 'bot')
+),
+pairs AS (
+  SELECT path AS next_path, t, lag(path) OVER w AS path, lag(t) OVER w AS before
+  FROM views WHERE t IS NOT NULL WINDOW w AS (PARTITION BY client ORDER BY t, file, line_no)
+),
+steps AS (SELECT path, next_path, count(*) AS steps FROM pairs WHERE t - before <= 1800 AND path <> next_path GROUP BY ALL)
+SELECT path, next_path, steps, steps / sum(steps) OVER (PARTITION BY path) AS share FROM steps"""
+)

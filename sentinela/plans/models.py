@@ -14,6 +14,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,13 +55,47 @@ class NullAsEmpty(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return dataset.withColumn(self.getOutputCol(), F.coalesce(F.col(self.getInputCol()), F.lit("")))
 
 
+class ListedWordsRemover(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage: a token array without the words of a stored list, ignoring
+    case; order and repeats stay.  For lists too long to be part of a model.
+
+    ``wordTable`` is the path of a Parquet table with the lower-cased words in
+    column ``w``.
+    """
+
+    wordTable = Param(Params._dummy(), "wordTable", "path of the stored word list", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, inputCol: str | None = None, outputCol: str | None = None, wordTable: str | None = None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        listed = dataset.sparkSession.read.parquet(self.getOrDefault(self.wordTable)).select(F.col("w").alias("_listed")).distinct()
+        # A row's columns travel with its first token only.
+        row = F.struct(*[F.col(f"`{c}`") for c in dataset.columns])
+        numbered = dataset.select(F.monotonically_increasing_id().alias("_row"), row.alias("_all"), F.col(self.getInputCol()).alias("_words"))
+        tokens = numbered.select("_row", "_all", F.posexplode_outer("_words").alias("_pos", "_token")).withColumn(
+            "_all", F.when(F.coalesce("_pos", F.lit(0)) == 0, F.col("_all")))
+        # No token, or one that is listed, gives NULL, which the array leaves out.
+        kept = F.when(F.col("_token").isNotNull() & F.col("_listed").isNull(), F.struct("_pos", "_token"))
+        joined = tokens.join(listed, F.lower("_token") == F.col("_listed"), "left")
+        rows = joined.groupBy("_row").agg(F.first("_all", ignorenulls=True).alias("_all"), F.array_sort(F.collect_list(kept)).alias("_kept"))
+        return rows.select("_all.*", F.col("_kept._token").alias(self.getOutputCol()))
+
+
 # ---------------------------------------------------------------------------
 # Token cleaning unit.
 
 
-def token_cleaning_pipeline(text_col: str, stop_words: list[str], min_length: int = 3) -> Pipeline:
+def token_cleaning_pipeline(text_col: str, stop_words: list[str] | str, min_length: int = 3) -> Pipeline:
     """Letter tokenizer (runs of A-Z, a-z and ``'``, case kept, shorter runs
-    dropped) followed by case-insensitive stop-word removal."""
+    dropped) followed by case-insensitive stop-word removal.  ``stop_words`` is
+    a list, or the path of a table that holds a very long one."""
+    if isinstance(stop_words, str):
+        remover = ListedWordsRemover(inputCol="words", outputCol="filtered", wordTable=stop_words)
+    else:
+        remover = StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=stop_words, caseSensitive=False)
     return Pipeline(
         stages=[
             NullAsEmpty(inputCol=text_col, outputCol="_text"),
@@ -68,21 +103,38 @@ def token_cleaning_pipeline(text_col: str, stop_words: list[str], min_length: in
                 inputCol="_text", outputCol="words", pattern="[a-zA-Z']+", gaps=False,
                 minTokenLength=min_length, toLowercase=False,
             ),
-            StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=stop_words, caseSensitive=False),
+            remover,
         ]
     )
 
 
+def save_token_cleaning(sentences: DataFrame, text_col: str, stop_words: list[str] | DataFrame, path: str) -> None:
+    """Fit the cleaning unit and save it in the new folder ``path``.  A stop list
+    that is kept as a table is stored there too, beside the model's stages."""
+    table = f"{path}/stop_words"
+    model = token_cleaning_pipeline(text_col, table if isinstance(stop_words, DataFrame) else stop_words).fit(sentences)
+    model.write().save(path)
+    if isinstance(stop_words, DataFrame):
+        stop_words.write.parquet(table)
+
+
+def load_token_cleaning(path: str) -> PipelineModel:
+    """A saved cleaning unit; its stop list is read from the folder it is in now."""
+    model = PipelineModel.load(path)
+    for stage in model.stages:
+        if isinstance(stage, ListedWordsRemover):
+            stage.set(stage.wordTable, f"{path}/stop_words")
+    return model
+
+
 def token_cleaning_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fit the cleaning unit on the labelled sentences, save it, reload it and
     apply the reloaded unit to every sentence row."""
     path = model_path or fresh_folder(spark, "token_cleaning_model")
     sentences = read_table(spark, root, "labelled_sentences")
     stops = load_stop_words(read_lookup(spark, root, "stop_words"))
-    if isinstance(stops, DataFrame):
-        raise ValueError("the stop list is too long to be saved inside a model")
-    token_cleaning_pipeline("sentence", stops).fit(sentences).write().save(path)
-    return PipelineModel.load(path).transform(sentences).select("sentence_id", "filtered")
+    save_token_cleaning(sentences, "sentence", stops, path)
+    return load_token_cleaning(path).transform(sentences).select("sentence_id", "filtered")
 
 
 # ---------------------------------------------------------------------------
@@ -156,7 +208,7 @@ def sentence_label_classifier(spark: SparkSession, root: str, work: str | None =
 # Topics of notes.
 
 
-def topic_pipeline(notes: int, text_col: str = "body", topics: int = 20, vocabulary: int = 1 << 13) -> Pipeline:
+def topic_pipeline(notes: int, text_col: str = "body", topics: int = 20, vocabulary: int = 1 << 18) -> Pipeline:
     """Word counts as one vector column (``counts``), then latent Dirichlet
     allocation; ``notes`` is the number of notes to learn from.
 

@@ -286,6 +286,42 @@ def word_frequencies(clippings: DataFrame, stops: Sequence[str] | DataFrame) ->
     return drop_listed(words, "word", stops)
 
 
+def name_sentiment(clippings: DataFrame, polarity: DataFrame, stops: Sequence[str] | DataFrame) -> DataFrame:
+    """How the press speaks of each name: ``name, clippings, sentences,
+    avg_negative, avg_positive``.
+
+    Texts are folded and cut into sentences at ``.``, ``!``, ``?`` and line feeds.
+    A name is a word of three or more letters, one capital and then small ones,
+    that does not begin its sentence.  The averages are over the polarity
+    scores of the other words in the sentences that mention it, stop words
+    left out.  Rows repeated whole count once.
+
+    A sentence's scores are added up before its names are paired with them, so
+    words are never paired with names.
+    """
+    sentences = F.split(fold_accents("text"), "[.!?\\n]")
+    rows = clippings.distinct().select(F.monotonically_increasing_id().alias("row"), sentences.alias("all"))
+    words = rows.select("row", F.posexplode("all").alias("number", "sentence")).select("row", "number", letter_tokens("sentence").alias("words"))
+    names = lambda w, i: (i > 0) & w.rlike("^[A-Z][a-z]{2,}$")
+    # Names are marked by a word that is no word, so that they score nothing.
+    marked = F.transform("words", lambda w, i: F.struct(F.when(names(w, i), w).alias("name"), F.when(~names(w, i), F.lower(w)).alias("word")))
+    with_names = words.where(F.exists("words", lambda w: w.rlike("^[A-Z][a-z]{2,}$"))).select("row", "number", F.explode(marked).alias("part"))
+    parts = with_names.select("row", "number", "part.name", "part.word")
+    if isinstance(stops, DataFrame):
+        listed = stops.select(F.col("w").alias("word"), F.lit(True).alias("stop"))
+        parts = parts.join(listed, "word", "left").withColumn("word", F.when(F.col("stop").isNull(), F.col("word")))
+    elif stops:
+        parts = parts.withColumn("word", F.when(~F.col("word").isin(*stops), F.col("word")))
+    scored = keyed_join(parts, polarity_word_stats(polarity), "word", "_pw", "left", salt_by=[F.col("row"), F.col("number")])
+    sums = [F.sum(c).alias(c) for c in ("neg_sum", "neg_n", "pos_sum", "pos_n")]
+    by_sentence = scored.groupBy("row", "number").agg(F.collect_set("name").alias("names"), *sums)
+    by_row = by_sentence.withColumn("name", F.explode("names")).groupBy("name", "row").agg(F.count(F.lit(1)).alias("sentences"), *sums)
+    mean = lambda c: F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n"))
+    return by_row.groupBy("name").agg(
+        F.count(F.lit(1)).alias("clippings"), F.sum("sentences").alias("sentences"), mean("neg").alias("avg_negative"), mean("pos").alias("avg_positive")
+    )
+
+
 def trending_words(clippings: DataFrame, stops: Sequence[str] | DataFrame, k: int = 20) -> DataFrame:
     """Per week (its Monday) the ``k`` words whose clippings grew most against
     the week before: ``growth = (docs + 1) / (previous_docs + 1)``, then more
@@ -439,6 +475,11 @@ def unmatched_token_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_token_counts(*_inputs(spark, root))
 
 
+def name_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
+    stops = load_stop_words(read_lookup(spark, root, "stop_words"))
+    return name_sentiment(read_table(spark, root, "clippings"), read_lookup(spark, root, "polarity_lexicon"), stops)
+
+
 def trending_words_job(spark: SparkSession, root: str) -> DataFrame:
     stops = load_stop_words(read_lookup(spark, root, "stop_words"))
     return trending_words(read_table(spark, root, "clippings"), stops)
@@ -671,3 +712,19 @@ SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY growth DESC, doc
        docs, previous_docs, growth
 FROM grown QUALIFY rank <= 20
 """
+
+NAME_SENTIMENT_SQL = """
+WITH stops AS (SELECT DISTINCT lower(value) AS w FROM stop_words WHERE value IS NOT NULL),
+docs AS (SELECT row_number() OVER () AS r, regexp_replace(strip_accents(text), '[^\\x00-\\x7F]', '', 'g') AS t FROM (SELECT DISTINCT * FROM clippings)),
+sentences AS (SELECT r, unnest(regexp_split_to_array(t, '[.!?\\n]')) AS s, generate_subscripts(regexp_split_to_array(t, '[.!?\\n]'), 1) AS k FROM docs),
+words AS (SELECT r, k, unnest(regexp_extract_all(s, '[a-zA-Z'']+')) AS w, generate_subscripts(regexp_extract_all(s, '[a-zA-Z'']+'), 1) AS i FROM sentences),
+marked AS (SELECT *, i > 1 AND regexp_matches(w, '^[A-Z][a-z]{2,}$') AS is_name FROM words),
+scored AS (
+  SELECT r, k, sum(p.negative::DOUBLE) AS ns, count(p.negative) AS nn, sum(p.positive::DOUBLE) AS ps, count(p.positive) AS pn
+  FROM marked m JOIN polarity_lexicon p ON p.word = lower(m.w)
+  WHERE NOT is_name AND lower(m.w) NOT IN (SELECT w FROM stops) GROUP BY ALL
+)
+SELECT n.w AS name, count(DISTINCT n.r) AS clippings, count(*) AS sentences,
+       sum(ns) / nullif(sum(nn), 0) AS avg_negative, sum(ps) / nullif(sum(pn), 0) AS avg_positive
+FROM (SELECT DISTINCT r, k, w FROM marked WHERE is_name) n LEFT JOIN scored USING (r, k) GROUP BY 1
+"""

@@ -19,6 +19,8 @@ LINE = '%s - - [02/Mar/2026:%02d:%02d:00 +0000] "GET /a HTTP/1.1" 200 %s'
     [
         (logs.access_log_visits, logs.ACCESS_LOG_VISITS_SQL),
         (reports.trending_words_job, reports.TRENDING_WORDS_SQL),
+        (reports.name_sentiment_job, reports.NAME_SENTIMENT_SQL),
+        (logs.access_log_next_pages, logs.ACCESS_LOG_NEXT_PAGES_SQL),
         (annotation.text_annotation_normalized, annotation.TEXT_ANNOTATION_NORMALIZED_SQL),
     ],
 )
@@ -54,6 +56,24 @@ def test_lines_of_text_files_are_numbered(spark, scratch_dir):
     assert report["y.log"] == (2, 1, 1, 5, 5, 5)
 
 
+def test_malformed_lines_of_files_are_kept_with_their_place(spark, scratch_dir):
+    os.makedirs(scratch_dir + "/logs")
+    assert logs.report_log_files(spark, scratch_dir + "/logs", scratch_dir + "/none").count() == 0
+    with open(scratch_dir + "/logs/y.log", "w") as f:
+        f.write("\n".join([LINE % ("a", 0, 1, 7), "bad", "", LINE % ("a", 0, 2, 8)]))
+    report = logs.report_log_files(spark, scratch_dir + "/logs", scratch_dir + "/bad").collect()
+    assert [tuple(r) for r in report] == [("y.log", 4, 2, 2, 7, 7, 8)]
+    assert sorted(map(tuple, spark.read.parquet(scratch_dir + "/bad").collect())) == [("y.log", 2, "bad"), ("y.log", 3, "")]
+
+
+def test_next_pages_of_a_busy_client_across_slots(spark):
+    # Made-up views: times in minutes, the second one just past the end of a slot.
+    views = [("a", 29, "/x/", ""), ("a", 31, "/y/", ""), ("a", 61, "/x/", ""), ("a", 92, "/y/", ""), ("b", 1, "/x/", ' "-" "aBot"'), ("b", 2, "/y/", "bot")]
+    rows = [("f", i, (LINE % (client, m // 60, m % 60, 5)).replace("/a", path) + tail) for i, (client, m, path, tail) in enumerate(views)]
+    steps = logs.next_pages(spark.createDataFrame(rows + rows, "file string, line_no long, value string")).collect()
+    assert sorted(map(tuple, steps)) == [("/x/", "/y/", 1, 1.0), ("/y/", "/x/", 1, 1.0)]
+
+
 def test_ingest_reads_only_the_days_it_has(spark, scratch_dir):
     schema = "file string, line_no long, value string"
     table, bad = scratch_dir + "/requests", scratch_dir + "/bad"
