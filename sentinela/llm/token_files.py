@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,18 +33,29 @@ END_OF_DOCUMENT = 2
 # Ids in one block, at least (but for a file's last one); documents are never cut.
 BLOCK_IDS = 1 << 20
 # Bytes of text whose ids go into one file, about.
-FILE_BYTES = 64 << 20
+FILE_BYTES = 32 << 20
 BLOCKS = (
     "part int, start bigint, docs array<bigint>, lengths array<bigint>, ids bigint, ranked binary, control binary, data binary"
 )
 # For each control byte: which of the four bytes of its four ids are stored.
 STORED_BYTES = np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)[:, :, None]
 
-# The tokenizer starts anew before every white space that follows a word and
-# before the last space ahead of one, so texts can be cut there.
-PIECES = re.compile(r" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]")
+# The tokenizer starts anew before the last space ahead of a word, and where
+# letters end and marks begin (but for an apostrophe), so texts are cut there:
+# into words, runs of marks, anything else up to white space, and white space.
+_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_MARKS = r"!-&(-/:-@\[-`{-~"
+PIECES = re.compile(
+    rf" ?[{_LETTERS}]++(?=[{_MARKS} \t-\r]|\Z)|[{_MARKS}]++(?=[ \t-\r]|\Z)| ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]"
+)
+WORD = re.compile(f" ?[{_LETTERS}]+")
 # White space beyond ASCII, and strings that may be special tokens.
 UNCUTTABLE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u2064\u3000\ufeff]|<\\|")
+# Byte-level models write a byte as the character of that number if it can be
+# seen, and the others as characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_WRITTEN = {b: 256 + k for k, b in enumerate(_HIDDEN)}
+WRITTEN = {c: c.encode().decode("latin-1").translate(_WRITTEN) for c in map(chr, range(0x250))}
 
 
 class PieceTokens(dict):
@@ -58,18 +70,16 @@ class PieceTokens(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= WORD_CACHE:
             self.clear()
-        word = piece.removeprefix(" ")
-        if len(word) > 1 and word[-1] in ".," and word[-2].isascii() and word[-2].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]  # letters and a mark are split anyway
-        elif word.isascii() and word.isalpha():  # a byte-level model writes the space as Ġ
-            ids = np.array([t.id for t in self.model.tokenize(piece.replace(" ", "Ġ"))], "<u4").tobytes()
+        if WORD.fullmatch(piece):  # the tokenizer would not split it
+            written = piece.replace(" ", WRITTEN[" "]) if piece.isascii() else "".join(map(WRITTEN.__getitem__, piece))
+            ids = array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
         else:
             ids = self.encode(piece)
         self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def of_text(self, text: str) -> bytes:
         if UNCUTTABLE.search(text):
@@ -85,17 +95,17 @@ def piece_tokens(tokenizer: str) -> PieceTokens:
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """The distinct ids by falling frequency, the control bytes and the bytes of
     each id's rank."""
-    distinct, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
+    counts = np.bincount(ids)
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), "<u4")
     rank[order] = np.arange(len(order))
-    ranks = rank[inverse]
+    ranks = rank[ids]
     sizes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)  # bytes beyond the first
     for bits in (8, 16, 24):
         sizes[: len(ids)] += ranks >= 1 << bits
     control = (sizes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     used = STORED_BYTES[control].reshape(-1, 4)[: len(ids)]
-    return distinct[order].astype("<u4").tobytes(), control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    return order.astype("<u4").tobytes(), control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
 
 
 def decode_ids(ranked: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:

@@ -26,7 +26,7 @@ def check(spark, docs, rows, path):
 def test_odd_texts_come_back(spark, odd_rows, scratch_dir, monkeypatch, block):
     """Made-up texts with white space of all kinds, and contractions."""
     monkeypatch.setattr(token_files, "BLOCK_IDS", block)
-    texts = ["it's  we'LL\n\n  x\r\n", " a", "a ", "  ", "\n \n a \n", "a\xa0 b \xa0c", "a\x1cb \x1d c", "x <|endoftext|> y", "Ab1.,b-é, ü.", "漢字 　 字", "...,", "\tb\t\tc"]
+    texts = ["it's  we'LL\n\n  x\r\n", " a", "a ", "  ", "\n \n a \n", "a\xa0 b \xa0c", "a\x1cb \x1d c", "x <|endoftext|> y", "Ab1.,b-é, ü.", "漢字 　 字", "...,", "\tb\t\tc", "dogs' x,it's a-b'll !a ab$$$ é's ÿ. ²x x² x_y, ,'s", "x\n!?\n\n y,\n"]
     rows = [(r[0], r[1]) for r in odd_rows] + [(100 + i, t) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([(t, i, "x", "y", 1) for i, t in reversed(rows)], "text string, doc_id long, ids string, row string, part int")
     check(spark, docs.repartition(3), rows, f"{scratch_dir}/files")
@@ -44,7 +44,7 @@ def test_repeated_and_missing_ids_and_no_documents(spark, scratch_dir):
 
 
 def test_frequent_ids_take_one_byte():
-    ids = np.repeat(np.arange(70_000, dtype=np.uint32) * 60_000, np.linspace(9, 1, 70_000).astype(int))
+    ids = np.repeat(np.arange(70_000, dtype=np.uint32) * 200, np.linspace(9, 1, 70_000).astype(int))
     ranked, control, data = token_files.encode_ids(ids)
     assert (token_files.decode_ids(ranked, control, data, len(ids)) == ids).all()
     assert len(data) < 2.1 * len(ids) and len(control) == -(-len(ids) // 4)
