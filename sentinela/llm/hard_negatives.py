@@ -135,7 +135,9 @@ def hard_negatives(
     rows = encode_vectors(vectors, is_anchor, id_col, vector_col, label_col)
     size = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_anchor").alias("anchors")).first()
     anchor_cells = max(1, math.ceil(size.anchors / CELL_ANCHORS))
-    row_cells = max(math.ceil(size.rows / CELL_ROWS), 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    row_cells = max(math.ceil(size.rows / CELL_ROWS), 4 * spark.sparkContext.defaultParallelism)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
 
     def cells(anchors: DataFrame) -> DataFrame:
         """Every anchor beside every row, grouped into cells."""
@@ -143,7 +145,9 @@ def hard_negatives(
         all_cells = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
         left = anchors.withColumns({"anchor": F.lit(True), "a": own.cast("int")}).withColumn("c", all_cells(row_cells))
         right = rows.drop("is_anchor").withColumns({"anchor": F.lit(False), "c": F.pmod(F.xxhash64("row"), F.lit(row_cells)).cast("int")})
-        return left.unionByName(right.withColumn("a", all_cells(anchor_cells)), allowMissingColumns=True).groupBy("a", "c")
+        both = left.unionByName(right.withColumn("a", all_cells(anchor_cells)), allowMissingColumns=True)
+        # A cell is small but takes long, so cells are not to be put together by size.
+        return both.repartition(tasks, "a", "c").groupBy("a", "c")
 
     def find_positives(group: pd.DataFrame) -> pd.DataFrame:
         found = []

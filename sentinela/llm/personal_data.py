@@ -1,11 +1,11 @@
 """Personal data in texts, found by weak supervision.
 
-Strict patterns find e-mail and IP addresses, card and phone numbers.  Looser
-patterns propose more spans, on which labelers vote: a validity check, word
-lists, the words around the span and its borders.  Expectation-maximisation
-estimates how reliable each labeler is from how the votes agree over the whole
-corpus, and a logistic classifier trained on the result decides which of the
-proposed spans count.  Strict matches always do.
+Strict patterns find e-mail and IP addresses, card and phone numbers, and looser
+patterns propose more spans.  Labelers vote on all of them: a validity check,
+word lists, the words around the span and its borders.
+Expectation-maximisation estimates how reliable each labeler is from how the
+votes agree over the whole corpus, and a logistic classifier trained on the
+result decides which of the proposed spans count.  Strict matches always do.
 
 Only the number of spans per combination of votes reaches the driver, and
 there are at most ``4 * 3**5 * 3`` combinations.
@@ -14,6 +14,7 @@ there are at most ``4 * 3**5 * 3`` combinations.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,7 +52,7 @@ OTHER_NUMBERS = re.compile(r"(?i)\b(?:isbn|issn|doi|version|order|invoice|serial
 LABELERS = 5
 
 SPANS = "array<struct<kind: int, start: int, end: int, votes: int>>"
-STRICT = -1  # in place of the votes on a span of a strict pattern
+# The votes on a span of a strict pattern are stored as -1 minus their number.
 
 
 def passes_luhn(digits: str) -> bool:
@@ -115,21 +116,33 @@ def votes_on(text: str, kind: str, start: int, end: int) -> int:
     return code
 
 
+def united(spans: list[tuple[int, int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of what the spans cover, ascending."""
+    starts, ends = [], []
+    for start, end in sorted((start, end) for _, start, end, _ in spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def find_spans(text: str | None) -> list[tuple[int, int, int, int]]:
     """Strict and proposed spans, in the order of kind and start."""
     if not text:
         return []
-    spans = [(*span, STRICT) for span in strict_spans(text)]
-    taken = sorted((start, end) for _, start, end, _ in spans)
+    spans = [(kind, start, end, -1 - votes_on(text, KINDS[kind], start, end)) for kind, start, end in strict_spans(text)]
     for kind, pattern in LOOSE:
         if not (DIGIT.search(text) if kind != "email" else "at)" in text or "at]" in text or "at}" in text):
             continue
         if kind == "ip" and text.count(":") < 7:
             continue
+        starts, ends = united(spans)
         for match in pattern.finditer(text):
             start, end = match.span()
-            if not any(a < end and start < b for a, b in taken):
-                taken.append((start, end))
+            place = bisect_right(ends, start)
+            if place == len(ends) or starts[place] >= end:
                 spans.append((KINDS.index(kind), start, end, votes_on(text, kind, start, end)))
     return sorted(spans)
 
@@ -185,7 +198,7 @@ def mark_spans(docs: DataFrame) -> DataFrame:
 
 
 def learn_votes(found: DataFrame) -> list[int]:
-    votes = found.select(F.explode("found.votes").alias("votes")).where(F.col("votes") != STRICT)
+    votes = found.select(F.explode("found.votes").alias("votes")).select(F.when(F.col("votes") < 0, -1 - F.col("votes")).otherwise(F.col("votes")).alias("votes"))
     return accepted_votes({r.votes: r.n for r in votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()})
 
 
@@ -193,20 +206,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, base, spans``: strict matches, and all spans that count, of
     every row.  NULL and empty texts have none."""
     found = stored(mark_spans(docs), "personal_data")
-    counted = [STRICT, *learn_votes(found)]
+    counted = learn_votes(found)
     return found.select(
-        "doc_id", F.filter("found", lambda s: s["votes"] == STRICT).alias("base"), F.filter("found", lambda s: s["votes"].isin(counted)).alias("spans"))
+        "doc_id", F.filter("found", lambda s: s["votes"] < 0).alias("base"), F.filter("found", lambda s: (s["votes"] < 0) | s["votes"].isin(counted)).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind, such as
     ``<EMAIL>``, and ``n_chars`` (if there) counted anew.  Other texts stay as
     they are."""
-    counted = {STRICT, *learn_votes(mark_spans(docs))}
+    counted = set(learn_votes(mark_spans(docs)))
     schema = docs.schema
 
     def masked(text: str | None) -> str | None:
-        spans = sorted((start, end, kind) for kind, start, end, votes in find_spans(text) if votes in counted)
+        spans = sorted((start, end, kind) for kind, start, end, votes in find_spans(text) if votes < 0 or votes in counted)
         parts, at = [], 0
         for start, end, kind in spans:
             if start >= at:

@@ -8,10 +8,10 @@ of known token formats count as secrets only if they look live.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentinela.llm.common import let, prepare_session, stored
+from sentinela.llm.common import prepare_session, stored
 from sentinela.sources.tables import read_table
 
 ASSIGNMENT = "((?i:password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -29,33 +29,25 @@ KINDS = (
     ("hex", "[0-9a-f]{32}", "[0-9a-f]{32,}", 0, 32, True),
     ("token", "gh[pousr]_|sk_|xox|AIza|eyJ", TOKEN_FORMATS, 0, 16, False),
 )
-# From this many distinct owners on, a value is a copied example.
-EXAMPLE_OWNERS = 3
+# A value is a copied example from so many distinct owners on, or if two owners
+# hold it in so many repositories.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 6
 
 SPAN = "struct<start: int, kind: int, end: int, value: string>"
 
 
-def kind_spans(text: Column, number: int) -> Column:
-    """Places of all matches of a kind, in characters, with a value's hash.
-
-    The text is split at the matches, and the lengths of what lies between and
-    of the matches add up to their places.
-    """
+def kind_parts(text: Column, number: int) -> Column:
+    """What lies between the matches of a kind, and the matches: ``kind, gap, size,
+    value`` with lengths in characters and the value's hash."""
     _, marker, pattern, group, least, _ = KINDS[number]
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.arrays_zip(
-        F.transform(F.split(text, pattern), lambda g: F.length(g)).alias("gap"), F.transform(matches, lambda m: F.length(m)).alias("size"), values.alias("value"))
-
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), (start + part["size"]).alias("end"), F.sha2(part["value"], 256).alias("value"))
-        kept = F.when(F.length(part["value"]) >= least, F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
-        return F.struct((start + F.coalesce(part["size"], F.lit(0))).alias("at"), F.concat(state["spans"], kept).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    found = F.aggregate(parts, start, add, lambda s: s["spans"])
-    return F.when(text.rlike(marker), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    parts = F.arrays_zip(F.split(text, pattern).alias("gap"), matches.alias("match"), values.alias("value"))
+    described = F.transform(parts, lambda p: F.struct(
+        F.lit(number).alias("kind"), F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("size"),
+        F.when(F.length(p["value"]) >= least, F.sha2(p["value"], 256)).alias("value")))
+    none = F.array().cast("array<struct<kind: int, gap: int, size: int, value: string>>")
+    return F.when(text.rlike(marker), described).otherwise(none)
 
 
 def span_list(spans: Column) -> Column:
@@ -74,28 +66,34 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFram
     """
     prepare_session(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    always = [number for number, kind in enumerate(KINDS) if kind[5]]
     found = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(owner, F.lit("")).alias("owner"), F.coalesce(repository, F.lit("")).alias("repository"),
-        F.sort_array(F.concat(*[kind_spans(text, number) for number in range(len(KINDS))])).alias("found"),
+        F.concat(*[kind_parts(text, number) for number in range(len(KINDS))]).alias("parts"),
     )
     found = stored(found, "secret_candidates")
-    holders = found.select("owner", "repository", F.explode(F.array_distinct(F.transform("found", lambda s: s["value"]))).alias("value")).distinct()
+    # The lengths of all parts up to a match add up to its end.
+    parts = found.select("row", "owner", "repository", F.posexplode("parts").alias("number", "part")).select("row", "owner", "repository", "number", "part.*")
+    end = F.sum(F.col("gap") + F.coalesce("size", F.lit(0))).over(Window.partitionBy("row", "kind").orderBy("number")).cast("int")
+    spans = parts.withColumn("end", end).where("value IS NOT NULL").select("row", "owner", "repository", (F.col("end") - F.col("size")).alias("start"), "kind", "end", "value")
+    spans = stored(spans, "secret_spans")
+
+    holders = spans.select("value", "owner", "repository").distinct()
     by_owner = holders.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
     counts = by_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
-    spans = found.select("row", F.explode("found").alias("span"))
-    judged = spans.join(counts.withColumnRenamed("value", "_value"), F.col("span.value") == F.col("_value"))
-    copied = (F.col("owners") >= EXAMPLE_OWNERS) & (F.col("repositories") >= EXAMPLE_OWNERS)
-    judged = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("span", copied.alias("copied")))).alias("judged"))
-    joined = found.select("row", "doc_id").join(judged, "row", "left").withColumn("judged", F.coalesce("judged", F.array().cast(f"array<struct<span: {SPAN}, copied: boolean>>")))
-    in_base = lambda s: s["span"]["kind"].isin(always)
-    base = F.filter("judged", in_base)
-    overlaps = lambda s: F.exists("base", lambda b: (b["span"]["start"] < s["span"]["end"]) & (s["span"]["start"] < b["span"]["end"]))
-    chosen = F.filter("judged", lambda s: in_base(s) | (~s["copied"] & ~overlaps(s)))
-    only_spans = lambda c: F.transform(c, lambda s: s["span"])
-    joined = joined.withColumn("base", base).withColumn("chosen", chosen)
-    return joined.select("doc_id", only_spans(F.col("base")).alias("base"), only_spans(F.col("chosen")).alias("spans"),
-                         only_spans(F.filter("chosen", lambda s: s["copied"])).alias("examples"))
+    copied = (F.col("owners") >= EXAMPLE_OWNERS) | ((F.col("owners") > 1) & (F.col("repositories") >= EXAMPLE_REPOSITORIES))
+    judged = spans.join(counts.select("value", copied.alias("copied")), "value")
+
+    # A token within a match that always counts is no span of its own.
+    in_base = F.col("kind").isin([number for number, kind in enumerate(KINDS) if kind[5]])
+    # Both windows grow from their first row on, which takes linear time.
+    reached = F.max(F.when(in_base, F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    following = F.min(F.when(in_base, F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")))
+    overlaps = F.coalesce(reached > F.col("start"), F.lit(False)) | F.coalesce(following < F.col("end"), F.lit(False))
+    chosen = judged.withColumn("overlaps", overlaps).where(in_base | (~F.col("copied") & ~F.col("overlaps")))
+    span = F.struct("start", "kind", "end", "value")
+    lists = {"base": in_base, "spans": F.lit(True), "examples": F.col("copied")}
+    by_row = chosen.groupBy("row").agg(*[F.sort_array(F.collect_list(F.when(chosen_here, span))).alias(name) for name, chosen_here in lists.items()])
+    return found.select("row", "doc_id").join(by_row, "row", "left").select("doc_id", *[F.coalesce(name, F.array().cast(f"array<{SPAN}>")).alias(name) for name in lists])
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:

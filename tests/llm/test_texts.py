@@ -80,6 +80,52 @@ def test_secrets_are_judged_by_their_owners(spark, no_docs):
     assert secrets.find_secrets(no_docs, F.col("source"), F.col("source")).count() == 0
 
 
+def test_secrets_that_always_count_equal_plain_patterns(spark):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(6)
+    # Made-up pieces of credentials.
+    pieces = ["token", "API_key", "passwd", "Secret", ":", "=", " ", "  ", '"', "'", "AKIA", "X" * 9, "A1B2C3D4E5F6", "0f" * 16, "abc", "é", "\n", ".-/", "longenough"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(1500)]
+    assign = re.compile("""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    want = []
+    for text in texts:
+        spans = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 8]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        want.append(sorted(spans))
+    docs = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string")
+    found = secrets.find_secrets(docs, F.lit("a"), F.lit("b")).collect()
+    assert len(found) == 3000 and sum(map(len, want)) > 500
+    assert all([(s.start, s.kind, s.end) for s in r.base] == want[r.doc_id] for r in found)
+
+
+def test_repositories_of_two_owners_can_make_an_example(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up tokens: two owners hold both, one of them in many repositories.
+    often, seldom = "ghp_" + "a1B2" * 9, "ghp_" + "Z9y8" * 9
+    rows = [(i, often, f"o{i % 2}", f"r{i}") for i in range(6)] + [(6 + i, seldom, f"o{i}", f"r{i}") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, owner string, repository string")
+    found = secrets.find_secrets(docs, F.col("owner"), F.col("repository")).collect()
+    assert {r.doc_id for r in found if r.spans} == {6, 7}
+
+
+def test_many_spans_in_one_text_take_seconds(spark):
+    from time import monotonic
+
+    from pyspark.sql import functions as F
+
+    # Made-up secrets and phone numbers.
+    text = " ".join(f"token={i:08d}x ghp_{'Z9' * 15}{i:06d} (030) 555-{i % 10_000:04d}" for i in range(50_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    start = monotonic()
+    row = secrets.find_secrets(docs, F.lit("a"), F.lit("b")).select(F.size("base"), F.size("spans")).first()
+    assert tuple(row) == (50_000, 100_000)
+    assert len(personal_data.find_spans(text)) >= 50_000
+    assert monotonic() - start < 60
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(0)
     layer = language_id.Direction(3, rng)
