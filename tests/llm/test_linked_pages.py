@@ -1,11 +1,8 @@
-"""The URL filter's query, and the filter on a graph whose links are made up."""
-
-import os
+"""The URL filter over stored pages, with their own and with made-up links."""
 
 from pyspark.sql import functions as F
 
-import __spark_entry__ as entry
-from sentinela.llm.url_filter import judge_pages, page_links
+from sentinela.llm.url_filter import judge_pages, page_links, page_verdicts
 
 
 def made_up_links(pages):
@@ -17,19 +14,18 @@ def made_up_links(pages):
     ).select("from_url", "to_url")
 
 
-def test_verdicts_of_stored_pages(spark, data_dir):
-    for sf in ("sf0.001", "odd"):
-        pages = spark.read.parquet(f"{os.path.join(data_dir, sf)}/pages.parquet")
+def test_verdicts_of_stored_pages(spark, small_root, odd_root):
+    for root in (small_root, odd_root):
+        pages = spark.read.parquet(f"{root}/pages.parquet")
         rows = judge_pages(pages, page_links(pages).unionByName(made_up_links(pages))).collect()
         assert len(rows) == pages.count()
         assert {r.verdict for r in rows if r.rule is None} == {"allow", "block"}
 
 
-def test_query_blocks_no_host_without_a_link_or_a_blocked_page(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.01")
-    pages = spark.read.parquet(f"{root}/pages.parquet")
+def test_hosts_without_links_or_blocked_pages_are_allowed(spark, mid_root):
+    pages = spark.read.parquet(f"{mid_root}/pages.parquet")
     assert page_links(pages).count() == 0
-    rows = entry.queries()["op10_url_filter"](spark, root).collect()
+    rows = page_verdicts(spark, mid_root).collect()
     assert len(rows) == pages.count()
     suspect = {r.host for r in rows if r.rule is not None and r.verdict == "block"}
     clean = [r for r in rows if r.rule is None and r.host not in suspect]
