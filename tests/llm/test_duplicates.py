@@ -109,5 +109,10 @@ def test_estimates_do_not_lose_near_pairs():
     one = vector_duplicates.unit(rng.normal(size=(400, 64)))
     both = vector_duplicates.unit(np.concatenate([one, one + rng.normal(size=one.shape) * 0.035]))
     packed, factors = vector_duplicates.codes(both)
-    a, b = vector_duplicates.near_pairs(both, packed, factors, slice(0, len(both)), 0.95)
-    assert set(zip(a, b)) == set(zip(*np.nonzero(both @ both.T >= 0.95)))
+    want = set(zip(*np.nonzero(np.triu(both @ both.T >= 0.95, 1))))
+    none, most = np.zeros((len(both), 0)), vector_duplicates.most_different_bits(64, 0.95)
+    met = [vector_duplicates.close_codes(packed, none, none, start, most, False) for start in (0, 512)]
+    assert want <= {pair for one, other in met for pair in zip(one, other)} and sum(len(one) for one, _ in met) < 4000
+    for one, other in (*met, np.triu_indices(len(both), 1)):
+        found = vector_duplicates.near_pairs(both, packed, factors, one, other, 0.95)
+        assert set(zip(*found)) == want & set(zip(one, other))
