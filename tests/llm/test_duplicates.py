@@ -65,9 +65,10 @@ def test_repeated_ids_and_rows_without_an_id(spark):
     assert repeated_passages.remove_repeats(docs).count() == 4
 
 
-def test_removed_passages_equal_brute_force(odd_docs, odd_rows, no_docs):
+def without_repeats(rows):
+    """Brute force over documents with ascending ids."""
     seen, want = set(), {}
-    for doc, text, *_ in odd_rows:
+    for doc, text, *_ in rows:
         words = (text or "").encode().split()
         covered = [False] * len(words)
         for start in range(len(words) - 19):
@@ -76,11 +77,25 @@ def test_removed_passages_equal_brute_force(odd_docs, odd_rows, no_docs):
                 covered[start : start + 20] = [True] * 20
             seen.add(window)
         want[doc] = (len(words), sum(covered), b" ".join(w for w, c in zip(words, covered) if not c).decode())
+    return want
+
+
+def test_removed_passages_equal_brute_force(odd_docs, odd_rows, no_docs):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeated_passages.remove_repeats(odd_docs).collect()}
-    assert got == want
+    assert got == without_repeats(odd_rows)
     assert repeated_passages.remove_repeats(no_docs).count() == 0
 
 
+def test_passages_whose_anchors_have_many_neighbours(spark):
+    # Made-up texts of a few phrases in any order: anchors recur beside other words.
+    rng = np.random.default_rng(5)
+    phrases = [" ".join(f"w{n}" for n in rng.integers(0, 40, size)) for size in (7, 8, 9, 11, 12, 14, 25)]
+    rows = [(i, " ".join(phrases[k] for k in rng.integers(0, 7, rng.integers(1, 9)))) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeated_passages.remove_repeats(docs).collect()}
+    assert got == without_repeats(rows)
+
+
 @pytest.mark.parametrize("most", [4000, 10])
 def test_near_vectors_equal_brute_force(spark, monkeypatch, most):
     monkeypatch.setattr(vector_duplicates, "MOST_VECTORS", most)
