@@ -15,23 +15,26 @@ join runs in three steps:
 3. *Components* of the links.
 
 A common shingle alone never brings documents together, because a region's
-hash covers all of its shingles.  Blocks over a size limit are dealt out as
-pairs of parts, so that every pair still meets and no task grows with a group.
+hash covers all of its shingles.
+
+A block over a size limit is searched in two passes, so that no task grows with
+it.  First it is cut into parts, and the block's first set joins each of them;
+this links nearly all members of a group of near copies.  Then only sets that
+are still outside the block's largest group are compared with the other parts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.llm.common import connected_components, hash_runs, hash_words, map_texts, mix, stored
+from sentinela.operators.lookup import keyed_join
 from sentinela.sources.tables import read_table
 
 # Region hashes per document and size class, at least; low thresholds need more.
@@ -113,21 +116,23 @@ def probe(sorted_tokens: np.ndarray, wanted: np.ndarray) -> int:
 
 
 class Links:
-    """Union of numbered sets, by a label per set."""
+    """Union of numbered sets, by a label per set; equal labels are linked."""
 
-    def __init__(self, count: int):
-        self.labels = np.arange(count)
+    def __init__(self, labels: np.ndarray):
+        self.labels = labels.copy()
 
     def join(self, one: int, other: int) -> None:
         a, b = sorted((self.labels[one], self.labels[other]))
         self.labels[self.labels == b] = a
 
 
-def search_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between ``sets`` that join all of them that are connected by
-    pairs with ``100 * intersection >= percent * union``.
+def search_block(
+    ids: np.ndarray, sets: list[np.ndarray], percent: int, labels: np.ndarray, queries: int
+) -> list[tuple[int, int]]:
+    """Links of the first ``queries`` of ``sets`` with any others that join all
+    that are connected by pairs with ``100 * intersection >= percent * union``.
 
-    Pairs that earlier links already connect are not examined."""
+    Pairs that equal ``labels`` or earlier links already connect are not examined."""
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)])
     tokens = np.unique(np.concatenate(sets), return_inverse=True)[1]
@@ -135,14 +140,14 @@ def search_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     by_token = owners[np.argsort(tokens, kind="stable")]
     lengths = np.bincount(tokens)
     ends = np.cumsum(lengths)
-    links, state = [], Links(len(sets))
+    links, state = [], Links(labels)
 
     def merged(lists: np.ndarray) -> np.ndarray:
         """How many of ``lists`` hold each set."""
         parts = [by_token[ends[t] - lengths[t] : ends[t]] for t in lists]
         return np.bincount(np.concatenate(parts), minlength=len(sets)) if parts else np.zeros(len(sets), np.int64)
 
-    for query in range(len(sets)):
+    for query in range(queries):
         own = tokens[starts[query] : starts[query + 1]]
         own = own[lengths[own] > 1]
         size = sizes[query]
@@ -173,6 +178,79 @@ def search_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return links
 
 
+def part_count(sets: Column, shingles: Column) -> Column:
+    """Parts of so many sets and shingles in all, of which any two fit in one task."""
+    return F.greatest(F.ceil(2 * F.greatest(sets / BLOCK_SETS, shingles / BLOCK_SHINGLES)), F.lit(1)).cast("int")
+
+
+def own_part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+
+
+def every_part(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
+
+
+def place(part: Column, other: Column) -> Column:
+    """The task that a set is sent to, and whether it only waits there for others."""
+    return F.struct(F.struct("block", part.alias("part"), other.alias("other")).alias("task"), "settled")
+
+
+def first_places(members: DataFrame, large: DataFrame) -> DataFrame:
+    """``id, label, place``: each block in one task; a large one in parts, with
+    its first set in all of them."""
+    rows = keyed_join(members, large, "block", "large", salt_by=[F.col("id")]).withColumn("settled", F.lit(False))
+    own = F.coalesce(own_part("parts"), F.lit(0))
+    parts = F.when(F.col("parts").isNotNull() & (F.col("id") == F.col("block")), every_part("parts")).otherwise(F.array(own))
+    return rows.select("id", F.col("id").alias("label"), F.explode(F.transform(parts, lambda p: place(p, p))).alias("place"))
+
+
+def further_places(members: DataFrame, large: DataFrame, components: DataFrame) -> DataFrame:
+    """``id, label, place`` for the sets of ``large`` blocks in which some are
+    not in the largest group: these meet all sets of their block."""
+    rows = keyed_join(members, large, "block", "large", how="inner", salt_by=[F.col("id")])
+    rows = rows.join(components.hint("merge"), "id", "left").withColumn("label", F.coalesce("component", "id"))
+    groups = rows.groupBy("block", "label").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("shingles"))
+    main = F.max(F.struct("sets", "label", "shingles"))
+    rest = groups.groupBy("block").agg(main.alias("main"), F.sum("sets").alias("sets"), F.sum("shingles").alias("shingles"))
+    rest = rest.where(F.col("sets") > F.col("main.sets")).select(
+        F.col("block").alias("open"),
+        F.col("main.label").alias("main"),
+        part_count(F.col("sets") - F.col("main.sets"), F.col("shingles") - F.col("main.shingles")).alias("rest_parts"),
+    )
+    rows = keyed_join(rows, stored(rest, "open_blocks"), "block", "open", how="inner", salt_by=[F.col("id")])
+    rows = rows.withColumn("settled", F.col("label") == F.col("main"))
+    waits = F.transform(every_part("rest_parts"), lambda p: place(p, own_part("parts")))
+    asks = F.transform(every_part("parts"), lambda p: place(own_part("rest_parts"), p))
+    places = F.when(F.col("settled"), waits).otherwise(F.array_union(waits, asks))
+    return rows.select("id", "label", F.explode(places).alias("place"))
+
+
+def find_links(texts: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b``: links between the sets that ``places`` brings together."""
+    placed = places.groupBy("id", "label").agg(F.collect_list("place").alias("places"))
+
+    def expand(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [shingle_set(text, words).view(np.int64) for text in batch.column("text").to_pylist()]
+        columns = [batch.column("id"), batch.column("label"), pa.array(sets, pa.list_(pa.int64())), batch.column("places")]
+        return pa.RecordBatch.from_arrays(columns, ["id", "label", "shingles", "places"])
+
+    def search(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.drop_duplicates("id").sort_values(["settled", "id"])
+        sets = [np.asarray(s).view(np.uint64) for s in block["shingles"]]
+        found = search_block(block["id"].to_numpy(), sets, percent, block["label"].to_numpy(), int((~block["settled"]).sum()))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    place_type = placed.schema["places"].dataType.simpleString()
+    # The ids grow with the corpus, so they are not to be broadcast.
+    sets = map_texts(
+        texts.join(placed.hint("merge"), "id"), expand, f"id bigint, label bigint, shingles array<bigint>, places {place_type}"
+    )
+    dealt = sets.select("id", "label", "shingles", F.explode("places").alias("place"))
+    dealt = dealt.select("id", "label", "shingles", "place.task", "place.settled")
+    return dealt.groupBy("task").applyInPandas(search, "a bigint, b bigint")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -191,37 +269,21 @@ def near_duplicates(
     keyed = leaders.select("id", "n_shingles", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("block"), F.max("id").alias("last")).where("block < last")
     members = stored(keyed.join(shared, "key").select("block", "id", "n_shingles").distinct(), "shingle_blocks")
-    sizes = members.groupBy("block").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("shingles"))
-    fill = F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)
-    parts = sizes.select("block", F.when(fill <= 1, 1).otherwise(F.ceil(2 * fill)).cast("int").alias("parts"))
-    # A set of part p goes to the pairs (p, 0) ... (p, parts - 1).
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    places = F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1),
-        lambda other: F.struct("block", F.least(own, other).alias("low"), F.greatest(own, other).alias("high")),
+    sizes = members.groupBy(F.col("block").alias("large")).agg(
+        F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("shingles")
     )
-    placed = members.join(parts, "block").select("id", F.explode(places).alias("place"))
-    placed = placed.groupBy("id").agg(F.collect_list("place").alias("places"))
-
-    def expand(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [shingle_set(text, words).view(np.int64) for text in batch.column(1).to_pylist()]
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sets, pa.list_(pa.int64())), batch.column(2)], ["id", "shingles", "places"]
-        )
+    large = sizes.where((F.col("sets") > BLOCK_SETS) | (F.col("shingles") > BLOCK_SHINGLES))
+    large = stored(large.select("large", part_count(F.col("sets"), F.col("shingles")).alias("parts")), "large_blocks")
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    place_type = "array<struct<block: bigint, low: int, high: int>>"
-    # The ids grow with the corpus, so they are not to be broadcast.
-    sets = map_texts(texts.join(placed.hint("merge"), "id"), expand, f"id bigint, shingles array<bigint>, places {place_type}")
-
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates("id").sort_values("id")
-        found = search_block(block["id"].to_numpy(), [np.asarray(s).view(np.uint64) for s in block["shingles"]], percent)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    dealt = sets.select("id", "shingles", F.explode("places").alias("place"))
-    links = dealt.groupBy("place").applyInPandas(search, "a bigint, b bigint")
-    components = connected_components(links, "a", "b").withColumnRenamed("id", "leader")
+    components = connected_components(find_links(texts, first_places(members, large), words, percent), "a", "b")
+    if not large.isEmpty():
+        places = stored(further_places(members, large, components), "further_places")
+        if not places.isEmpty():
+            links = find_links(texts, places, words, percent)
+            known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+            components = connected_components(links.unionByName(known), "a", "b")
+    components = components.withColumnRenamed("id", "leader")
     grouped = classes.join(components, "leader", "left").select("digest", F.coalesce("component", "leader").alias("component"))
     return signed.join(grouped, "digest", "left").select(
         "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")

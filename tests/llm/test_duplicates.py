@@ -50,6 +50,34 @@ def test_blocks_dealt_out_in_parts_lose_no_link(odd_docs, monkeypatch):
     assert sorted(map(tuple, ngram_join.near_duplicates(odd_docs).collect())) == whole
 
 
+def test_large_blocks_with_several_groups_lose_no_link(spark, monkeypatch):
+    # Made-up texts: a chain in which only neighbours are near, and two groups of copies with a common first half.
+    rng = np.random.default_rng(6)
+    words = [f"w{n}" for n in range(400)]
+    chain = [" ".join(words[8 * i : 8 * i + 100]) for i in range(30)]
+    copies = [" ".join([*words[:70], f"x{i}", *words[start : start + 30]]) for start in (70, 300) for i in range(40)]
+    texts = [(chain + copies)[k] for k in rng.permutation(110)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 3)
+    dealt, find = [], ngram_join.find_links
+    monkeypatch.setattr(ngram_join, "find_links", lambda texts, places, *rest: dealt.append(places.count()) or find(texts, places, *rest))
+    got = {r.id: r.component for r in ngram_join.near_duplicates(docs).collect()}
+    sets = [shingles(t, 5) for t in texts]
+    assert got == smallest_reachable(range(110), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    assert len(dealt) == 2
+
+
+def test_a_group_of_near_copies_is_dealt_out_once(spark, monkeypatch):
+    # Made-up texts that differ in one word each.
+    words = [f"w{n}" for n in range(100)]
+    docs = spark.createDataFrame([(i, " ".join([*words[:50], f"x{i}", *words[50:]])) for i in range(300)], "doc_id long, text string")
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 20)
+    dealt, find = [], ngram_join.find_links
+    monkeypatch.setattr(ngram_join, "find_links", lambda texts, places, *rest: dealt.append(places.count()) or find(texts, places, *rest))
+    assert {r.component for r in ngram_join.near_duplicates(docs).collect()} == {0}
+    assert len(dealt) == 1 and dealt[0] < 3 * 300  # not once for each of the 30 parts
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = ngram_join.keep_one_per_group(odd_docs)
     ids = {r.doc_id for r in kept.collect()}
