@@ -113,3 +113,38 @@ def test_each_text_is_tokenized_on_one_side_only(spark, small_root):
         filters = [line for line in plan.splitlines() if "Filter" in line]
         assert plan.count(tokenizer) == 2 and not any(tokenizer in line for line in filters)
         assert sum("(length(text#" in line and "8000" in line for line in filters) == 2
+
+
+def text_by_task(rows):
+    """The most distinct text, in bytes, that the rows of one partition repeat."""
+    texts = rows.select(F.spark_partition_id().alias("p"), "text").distinct()
+    return texts.groupBy("p").agg(F.sum(F.octet_length("text")).alias("n")).agg(F.max("n")).first()[0]
+
+
+def many_texts(spark, folder):
+    """Tables with 10 MB of made-up texts, some of them long, in one file."""
+    text = lambda times: F.repeat(F.concat(F.lit("bom "), F.repeat(F.lit("a"), 200), F.col("id"), F.lit(" ")), times).alias("text")
+    short, long = spark.range(1600).select("id", text(25)), spark.range(1600, 1800).select("id", text(45))
+    rows = short.union(long).select(
+        F.lit("2026-03-11").alias("date"), F.col("id").alias("doc_id"), F.lit("c").alias("cat"), F.lit("s").alias("sub_cat"), "text")
+    rows.coalesce(1).write.parquet(f"{folder}/clippings.parquet")
+    scores = "word string, valence_mean float, valence_sd float, arousal_mean float, arousal_sd float"
+    spark.createDataFrame([("bom", 7.0, 1.0, 4.0, 1.0)], scores).write.parquet(f"{folder}/affect_lexicon.parquet")
+    spark.createDataFrame([("bom", 0.0, 0.5)], "word string, negative float, positive float").write.parquet(f"{folder}/polarity_lexicon.parquet")
+    spark.createDataFrame([("de",)], "value string").write.parquet(f"{folder}/stop_words.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    annotation.affect_token_matches_job,
+    annotation.polarity_token_annotation_job,
+    annotation.text_annotation_normalized,
+    annotation.text_annotation,
+    annotation.clippings_annotation,
+    annotation.clippings_annotation_by_day,
+])
+def test_tasks_repeat_little_text_each(spark, scratch_dir, job):
+    rows = job(spark, many_texts(spark, scratch_dir))
+    assert rows.select("text").distinct().count() == 1800
+    # Beyond 1 MB a Parquet writer stores a copy of its text for every row.
+    assert text_by_task(rows) < 1 << 20
