@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,18 @@ def test_murmur3_counts_equal_java_counts_in_total(spark, small_root):
     j = features.hashing_tf_java(spark, small_root).agg(F.sum("tf")).collect()[0][0]
     m = features.hashing_tf_murmur3(spark, small_root).agg(F.sum("tf")).collect()[0][0]
     assert j == m
+
+
+def test_repeated_vectors_take_little_space(spark, scratch_dir):
+    # A made-up clipping of 3,001 different words, each in the lexicon.
+    words = [f"w{i * 7919}" for i in range(3001)]
+    spark.createDataFrame([("d", 1, "c", "s", " ".join(words))], "date string, doc_id bigint, cat string, sub_cat string, text string").write.parquet(
+        f"{scratch_dir}/clippings.parquet"
+    )
+    spark.createDataFrame([(w, 0.5, 0.5) for w in words], "word string, negative float, positive float").write.parquet(
+        f"{scratch_dir}/polarity_lexicon.parquet"
+    )
+    features.polarity_tf_features_job(spark, scratch_dir).write.parquet(f"{scratch_dir}/out")
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 3001
+    stored = sum(f.stat().st_size for f in Path(scratch_dir, "out").glob("*.parquet"))
+    assert stored < 3001 * 3001 / 2  # bytes; half a byte for each place of a vector
