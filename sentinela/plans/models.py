@@ -8,6 +8,10 @@ scoring, so what is scored is what is stored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
@@ -27,6 +31,9 @@ from sentinela.plans.reports import service_tokens
 from sentinela.session import fresh_folder
 from sentinela.sources.tables import read_lookup, read_table
 
+# Words whose neighbours are summed at once in a task (about 200 MB).
+TOKENS_AT_ONCE = 1 << 19
+
 
 class FoldedLowerText(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Pipeline stage: accent-folded (NFD, non-ASCII deleted), lower-cased
@@ -256,6 +263,45 @@ def embedding_tokens(clippings: DataFrame) -> DataFrame:
     return clippings.select(F.transform(letter_tokens(F.lower(fold_accents("text")), 1), F.lower).alias("tokens"))
 
 
+def context_sums(tokens: DataFrame, size: int, window: int) -> DataFrame:
+    """``word, place, s, n``: signs and number of the words near each word of the
+    token lists, by the place that their hash gives them; partial sums.  A word
+    alone in its list has a row without a place."""
+    hashed = lambda word: F.xxhash64(word)
+    sign = lambda word: F.when(F.pmod(F.shiftright(hashed(word), 32), F.lit(2)) == 0, 1).otherwise(-1)
+    signed_place = lambda word: (sign(word) * (F.pmod(hashed(word), F.lit(size)) + 1)).cast("int")
+    coded = tokens.where(F.size("tokens") > 0).select("tokens", F.transform("tokens", signed_place).alias("codes"))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch.column("tokens").value_lengths().to_numpy()
+            part = np.cumsum(lengths) // TOKENS_AT_ONCE
+            starts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+            for start, end in zip(starts, starts[1:]):
+                lists = batch.slice(start, end - start)
+                words = lists.column("tokens").flatten().dictionary_encode()
+                ids, codes = words.indices.to_numpy().astype(np.int64), lists.column("codes").flatten().to_numpy()
+                row = np.repeat(np.arange(end - start), lengths[start:end])
+                # Word, place and sign in one number.
+                other = 2 * (np.abs(codes).astype(np.int64) - 1) + (codes < 0)
+                keys = []
+                for distance in range(1, window + 1):
+                    near = row[distance:] == row[:-distance]
+                    keys.append((ids[distance:] * 2 * size + other[:-distance])[near])
+                    keys.append((ids[:-distance] * 2 * size + other[distance:])[near])
+                found, n = np.unique(np.concatenate(keys), return_counts=True)
+                alone = np.unique(ids[lengths[start:end][row] == 1])
+                columns = [
+                    words.dictionary.take(pa.array(np.concatenate([found // (2 * size), alone]))).cast(pa.string()),
+                    pa.array(np.concatenate([found // 2 % size, alone]), pa.int32(), mask=np.arange(len(found) + len(alone)) >= len(found)),
+                    pa.array(np.concatenate([np.where(found % 2, -n, n), 0 * alone]), pa.int64()),
+                    pa.array(np.concatenate([n, 0 * alone]), pa.int64()),
+                ]
+                yield from pa.Table.from_arrays(columns, ["word", "place", "s", "n"]).to_batches(max_chunksize=1 << 16)
+
+    return coded.mapInArrow(summed, "word string, place int, s bigint, n bigint")
+
+
 def context_vectors(tokens: DataFrame, size: int = 100, window: int = 4) -> DataFrame:
     """``word, vector`` for every word of the token lists.
 
@@ -266,22 +312,13 @@ def context_vectors(tokens: DataFrame, size: int = 100, window: int = 4) -> Data
     Sums are grouped by word and place, partly in every task; no vocabulary is
     held in one place.
     """
-    near = F.transform(
-        "tokens",
-        lambda word, i: F.struct(word.alias("word"), F.concat(
-            F.slice("tokens", F.greatest(i - window + 1, F.lit(1)), F.least(i, F.lit(window))),
-            F.slice("tokens", i + 2, F.lit(window)),
-        ).alias("near")),
-    )
-    words = tokens.select(F.explode(near).alias("o")).select("o.word", F.explode_outer("o.near").alias("other"))
-    hashed = F.xxhash64("other")
-    place = F.when(F.col("other").isNotNull(), F.pmod(hashed, F.lit(size))).cast("int")
-    sign = F.when(F.pmod(F.shiftright(hashed, 32), F.lit(2)) == 0, 1).otherwise(-1)
-    sums = words.groupBy("word", place.alias("place")).agg(F.sum(F.when(place.isNotNull(), sign)).alias("s"), F.count("other").alias("n"))
-    overall = sums.where("place IS NOT NULL").groupBy("place").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-    overall = overall.agg(F.map_from_entries(F.collect_list(F.struct("place", "s"))).alias("all"), F.sum("n").alias("total"))
+    sums = context_sums(tokens, size, window).groupBy("word", "place").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    # Both totals read the same sums, without a filter, so these are made once.
+    overall = sums.groupBy("place").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    placed = F.when(F.col("place").isNotNull(), F.struct("place", "s"))
+    overall = overall.agg(F.map_from_entries(F.collect_list(placed)).alias("all"), F.sum("n").alias("total"))
     by_word = sums.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "s")))).alias("sums"), F.sum("n").alias("n"))
+        F.map_from_entries(F.collect_list(placed)).alias("sums"), F.sum("n").alias("n"))
     # One row with at most `size` sums joins every word.
     joined = by_word.join(F.broadcast(overall))
     value = lambda sums, at: F.coalesce(F.try_element_at(sums, at), F.lit(0)).cast("double")

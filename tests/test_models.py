@@ -75,6 +75,30 @@ def test_embeddings_place_interchangeable_words_together(spark, scratch_dir):
     assert cos(vec["sol"], vec["lua"]) > cos(vec["sol"], vec["mar"])
 
 
+def test_context_sums_equal_a_plain_count(spark, monkeypatch):
+    monkeypatch.setattr(models, "TOKENS_AT_ONCE", 6)
+    # Made-up token lists: repeats, a word alone, an empty and a missing list.
+    lists = [["a", "b", "a", "c", "d", "e", "f"], ["z"], [], None, ["b", "a"], ["a"]]
+    df = spark.createDataFrame([(x,) for x in lists], "tokens array<string>").coalesce(1)
+    h = {r.w: r.h for r in spark.createDataFrame([(w,) for w in "abcdefz"], "w string").selectExpr("w", "xxhash64(w) h").collect()}
+    expected = {("z", None): (0, 0), ("a", None): (0, 0)}
+    for x in lists:
+        for i, word in enumerate(x or []):
+            for other in x[max(i - 4, 0) : i] + x[i + 1 : i + 5]:
+                s, n = expected.get((word, h[other] % 10), (0, 0))
+                expected[word, h[other] % 10] = (s + (-1 if (h[other] >> 32) % 2 else 1), n + 1)
+    rows = models.context_sums(df, 10, 4).groupBy("word", "place").sum("s", "n").collect()
+    assert {(r[0], r[1]): (r[2], r[3]) for r in rows} == expected
+
+
+def test_neighbours_are_summed_once_for_both_totals(spark):
+    df = spark.createDataFrame([(["a", "b", "c"],)], "tokens array<string>")
+    vectors = models.context_vectors(df)
+    assert vectors.count() == 3
+    vectors.collect()
+    assert "ReusedExchange" in vectors._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_word_has_a_vector(spark, small_root):
     vectors = {r.word: r.vector for r in models.word_embeddings(spark, small_root).collect()}
     tokens = models.embedding_tokens(spark.read.parquet(f"{small_root}/clippings.parquet"))
