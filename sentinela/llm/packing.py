@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sentinela.llm.common import WORD_CACHE, map_texts, prepare_session
+from sentinela.llm.token_files import LETTERS, MARKS, WRITTEN
 from sentinela.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -33,6 +36,9 @@ END_OF_DOCUMENT = 0
 WEIGHTS = (1.0, 0.001, 0.001)
 # Pieces packed by one task, about.
 GROUP_PIECES = 8192
+# The tokenizer does not split Latin letters, and takes the marks after them
+# (but for an apostrophe) as one piece.
+LETTERS_AND_MARKS = re.compile(f"([{LETTERS}]+)([{MARKS}]*)")
 
 
 class WordTokens(dict):
@@ -50,12 +56,14 @@ class WordTokens(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORD_CACHE:
             self.clear()
-        if len(word) > 1 and word[-1] in ".," and word[-2].isascii() and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]  # letters and a mark are split anyway
-        elif word.isascii() and word.isalpha() and word.islower():  # nothing to normalize or split
-            ids = np.array([token.id for token in self.model.tokenize(word)], "<u4").tobytes()
+        parts = LETTERS_AND_MARKS.fullmatch(word) if word.islower() else None  # nothing to normalize
+        if parts and parts[2]:
+            ids = self[parts[1]] + self[parts[2]]
+        elif parts:
+            written = word if word.isascii() else "".join(map(WRITTEN.__getitem__, word))
+            ids = array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 

@@ -43,12 +43,12 @@ STORED_BYTES = np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]
 # The tokenizer starts anew before the last space ahead of a word, and where
 # letters end and marks begin (but for an apostrophe), so texts are cut there:
 # into words, runs of marks, anything else up to white space, and white space.
-_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
-_MARKS = r"!-&(-/:-@\[-`{-~"
+LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+MARKS = r"!-&(-/:-@\[-`{-~"
 PIECES = re.compile(
-    rf" ?[{_LETTERS}]++(?=[{_MARKS} \t-\r]|\Z)|[{_MARKS}]++(?=[ \t-\r]|\Z)| ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]"
+    rf" ?[{LETTERS}]++(?=[{MARKS} \t-\r]|\Z)|[{MARKS}]++(?=[ \t-\r]|\Z)| ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]"
 )
-WORD = re.compile(f" ?[{_LETTERS}]+")
+WORD = re.compile(f" ?[{LETTERS}]+")
 # White space beyond ASCII, and strings that may be special tokens.
 UNCUTTABLE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u2064\u3000\ufeff]|<\\|")
 # Byte-level models write a byte as the character of that number if it can be

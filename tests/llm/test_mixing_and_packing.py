@@ -57,6 +57,19 @@ def test_packed_ids_are_those_of_the_tokenizer(odd_docs, odd_rows, no_docs):
     assert packing.pack_documents(no_docs, TOKENIZER).count() == 0
 
 
+def test_latin_words_with_marks_need_no_full_encoding():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        known = packing.WordTokens(file.read())
+    full = known.tokenizer
+    ids = lambda word: np.array(full.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    # Made-up words; a capital or an apostrophe may change where a word is split.
+    for word in ["d'água", "it's.", "İ!", "Ação?", "a<|endoftext|>", "x2!", "...", "%%%", "!?", "é\u0301."]:
+        assert known[word] == ids(word)
+    known.tokenizer = None
+    for word in ["ação", "größe...", "ƀçɏ%%%", "plain", "plain!?"]:
+        assert known[word] == ids(word)
+
+
 def test_every_capacity_holds():
     lengths = np.random.default_rng(0).integers(1, 100, 500)
     sequence, _ = packing.fit_sequences(lengths, np.array([200.0, 3.0, 15_000.0]), packing.WEIGHTS)
