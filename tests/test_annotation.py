@@ -1,3 +1,6 @@
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +151,17 @@ def test_tasks_repeat_little_text_each(spark, scratch_dir, job):
     assert rows.select("text").distinct().count() == 1800
     # Beyond 1 MB a Parquet writer stores a copy of its text for every row.
     assert text_by_task(rows) < 1 << 20
+
+
+@pytest.mark.parametrize("job", [
+    annotation.polarity_token_annotation_job,
+    annotation.affect_token_matches_job,
+])
+def test_repeated_texts_are_stored_small(spark, scratch_dir, small_root, job):
+    """The texts are compressed with Zstandard and have no smallest and largest one."""
+    job(spark, small_root).write.parquet(f"{scratch_dir}/rows")
+    footers = [pq.ParquetFile(path).metadata for path in glob.glob(f"{scratch_dir}/rows/*.parquet")]
+    columns = {c.path_in_schema: c for f in footers if f.num_row_groups for c in map(f.row_group(0).column, range(f.num_columns))}
+    assert columns["text"].compression == "ZSTD"
+    assert not (columns["text"].statistics and columns["text"].statistics.has_min_max)
+    assert columns["word"].statistics.has_min_max
