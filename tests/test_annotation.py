@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sentinela.operators import explode
 from sentinela.plans import annotation
 from sentinela.sources.tables import read_table
 from tests.oracle import assert_same_rows
@@ -156,6 +157,7 @@ def test_tasks_repeat_little_text_each(spark, scratch_dir, job):
 @pytest.mark.parametrize("job", [
     annotation.polarity_token_annotation_job,
     annotation.text_annotation_normalized,
+    annotation.clippings_annotation_by_day,
     annotation.affect_token_matches_job,
 ])
 def test_repeated_texts_are_stored_small(spark, scratch_dir, small_root, job):
@@ -166,3 +168,12 @@ def test_repeated_texts_are_stored_small(spark, scratch_dir, small_root, job):
     assert columns["text"].compression == "ZSTD"
     assert not (columns["text"].statistics and columns["text"].statistics.has_min_max)
     assert columns["word"].statistics.has_min_max
+
+
+def test_texts_are_moved_once_to_be_stored_by_day(spark, scratch_dir, monkeypatch):
+    """The amount of text is taken from the clippings as they are stored."""
+    counted = []
+    for module in (annotation, explode):
+        monkeypatch.setattr(module, "text_tasks", lambda df, *rest, f=explode.text_tasks: counted.append(df) or f(df, *rest))
+    annotation.clippings_annotation_by_day(spark, many_texts(spark, scratch_dir))
+    assert counted and not any("Repartition" in df._jdf.queryExecution().optimizedPlan().toString() for df in counted)
